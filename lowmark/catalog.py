@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lowmark.schemas import LEVEL_COLUMNS
@@ -38,6 +38,11 @@ class Catalog:
             raise ValueError("The catalog names a level column twice")
         return cls(supplies)
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The catalog as ``from_table`` reads it."""
+        entries = list(self.supplies.items())
+        return spark.createDataFrame(entries, "level_column string, goods_type string")
+
     @property
     def columns(self) -> list[str]:
         """The tracked level columns."""

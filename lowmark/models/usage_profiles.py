@@ -1,6 +1,7 @@
 """Devices grouped by how much black and colour toner they use, to plan service per group."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +41,7 @@ def cluster_device_usage(snapshots: DataFrame, catalog: Catalog, profiles: int =
     rates = materialize(toner_rates(snapshots, catalog), "toner-rates")
     if rates.isEmpty():
         return rates.withColumn("cluster", F.lit(0))
-    points = rates.withColumn("features", F.array(F.log1p("black_rate"), F.log1p("colour_rate")))
+    position = array_to_vector(F.array(F.log1p("black_rate"), F.log1p("colour_rate")))
+    points = rates.withColumn("features", position)
     model = KMeans(k=profiles, seed=1, maxIter=100, tol=1e-3, predictionCol="cluster").fit(points)
     return model.transform(points).drop("features")

@@ -5,11 +5,12 @@ Cells are bound to columns by position; what a sheet's own header says plays no
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lowmark.functions.cells import cell_at, cell_number, cell_text, is_filled
 from lowmark.operators.skew import lookup
 from lowmark.operators.snapshots import parse_report_date
-from lowmark.schemas import DELIVERY_LINE, SNAPSHOT, Layout
+from lowmark.schemas import DELIVERY_LINE, SNAPSHOT, Layout, ddl
 
 # A level sheet opens with the time it was printed, the time its data is from, and the header.
 BANNER_ROW = 1
@@ -20,6 +21,7 @@ MISSING_REPORT_TIME = "0"
 DELIVERY_HEADER = "序号"
 
 LEVEL_SHEET: Layout = {name: kind for name, kind in SNAPSHOT.items() if name != "report_time"}
+_PARSED: Layout = {"file_name": "string", "row_idx": "bigint", "report_date": "date", **SNAPSHOT}
 
 
 def level_data_rows(rows: DataFrame) -> DataFrame:
@@ -53,8 +55,9 @@ def normalize_cells(rows: DataFrame, layout: Layout) -> DataFrame:
     )
     sources = {at: f"_text[{slot}]" for slot, at in enumerate(text)}
     sources |= {at: f"_numbers[{slot}]" for slot, at in enumerate(numbers)}
-    kept = [f"`{name}`" for name in rows.columns if name != "cells"]
-    return typed.selectExpr(*kept, *[f"{sources[at]} AS `{name}`" for at, name in enumerate(layout)])
+    fields = ", ".join(f"{sources[at]} AS `{name}`" for at, name in enumerate(layout))
+    kept = [name for name in rows.columns if name != "cells"]
+    return typed.withColumn("_row", F.expr(f"struct({fields})")).select(*kept, "_row.*")
 
 
 def parse_level_sheets(rows: DataFrame) -> DataFrame:
@@ -67,11 +70,8 @@ def parse_level_sheets(rows: DataFrame) -> DataFrame:
     )
     devices = normalize_cells(level_data_rows(rows), LEVEL_SHEET)
     report_time = F.when(F.col("has_banner"), F.col("report_time")).otherwise(MISSING_REPORT_TIME)
-    return (
-        lookup(devices, parse_report_date(banners), ["file_name"])
-        .withColumn("report_time", report_time)
-        .selectExpr("file_name", "row_idx", "report_date", *SNAPSHOT)
-    )
+    stamped = lookup(devices, parse_report_date(banners), ["file_name"])
+    return stamped.withColumn("report_time", report_time).to(StructType.fromDDL(ddl(_PARSED)))
 
 
 def parse_delivery_sheets(rows: DataFrame) -> DataFrame:

@@ -5,9 +5,7 @@ of all reports, and black toner is on most delivery lines. The helpers either sp
 many tasks or reduce it to a small summary before anything is sorted.
 """
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,12 +27,12 @@ def lookup(
     a table that was just grouped by the key would be joined where it lies. Joining on a hash of
     the key as well gives the table a shuffle of its own.
     """
-    partners = [f"_lookup_{key}" for key in keys]
-    equal = Column.eqNullSafe if match_nulls else operator.eq
-    conditions = [equal(F.col(key), F.col(partner)) for key, partner in zip(keys, partners)]
-    conditions.append(F.xxhash64(*keys) == F.xxhash64(*partners))
-    renamed = table.withColumnsRenamed(dict(zip(keys, partners)))
-    return rows.join(renamed, reduce(operator.and_, conditions), how).drop(*partners)
+    partners = {key: f"_lookup_{key}" for key in keys}
+    ours, theirs = ([f"`{name}`" for name in side] for side in (keys, partners.values()))
+    conditions = [f"{a} {'<=>' if match_nulls else '='} {b}" for a, b in zip(ours, theirs)]
+    conditions.append(f"xxhash64({', '.join(ours)}) = xxhash64({', '.join(theirs)})")
+    joined = rows.join(table.withColumnsRenamed(partners), F.expr(" AND ".join(conditions)), how)
+    return joined.drop(*partners.values())
 
 
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,8 +4,8 @@ A snapshot frame has the report columns, a ``report_date`` and an ``ingest_order
 type. The *latest* snapshot has the greatest report date, undated ones ranking lowest, and among
 those was ingested last.
 
-History is reduced while it is still one row per snapshot, by aggregates that combine on the map
-side. It becomes one row per supply only afterwards, so the long form is never shuffled whole.
+History is reduced while it is still one row per snapshot, and in each task before any
+shuffle. It becomes one row per supply only afterwards, so the long form is never shuffled whole.
 """
 
 from collections.abc import Sequence
@@ -20,11 +20,6 @@ from lowmark.functions.levels import is_low, sanitized
 from lowmark.schemas import LEVEL_COLUMNS, SUPPLY_KEY
 
 
-def report_date() -> Column:
-    """The date in ``report_time``; null for an undated snapshot."""
-    return month_first_day("report_time")
-
-
 def recency() -> Column:
     """A value that sorts snapshots from the oldest to the latest."""
     return F.struct("report_date", "ingest_order")
@@ -37,8 +32,10 @@ def reading_bits(catalog: Catalog) -> Column:
 
 
 def parse_report_date(snapshots: DataFrame) -> DataFrame:
-    """Add ``report_date``."""
-    return snapshots.withColumn("report_date", report_date())
+    """Add ``report_date``: the date in ``report_time``, or null for an undated snapshot."""
+    # Through a generator the text is parsed once per row. Spark would copy a plain expression into
+    # every later filter on the date.
+    return snapshots.withColumn("report_date", F.explode(F.array(month_first_day("report_time"))))
 
 
 def visible_on(snapshots: DataFrame, run_date: date | None) -> DataFrame:
@@ -74,8 +71,12 @@ def latest_snapshots(
 
 
 def _latest_per(snapshots: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    latest = F.max_by(F.struct(*columns), recency()).alias("_latest")
-    return snapshots.groupBy(*keys).agg(latest).select(*keys, "_latest.*")
+    """A top-1 window. Spark applies it in every task before the shuffle, like a partial aggregate,
+    so a key sends one row per task however many it has.
+    """
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc("report_date"), F.desc("ingest_order"))
+    ranked = snapshots.withColumn("_age", F.row_number().over(newest_first))
+    return ranked.filter("_age = 1").selectExpr(*keys, *columns)
 
 
 def live_snapshots(

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lowmark.catalog import DEFAULT_CATALOG, Catalog
 from lowmark.operators.admission import describe_repeats, repeated_keys, split_repeats
 from lowmark.operators.deliveries import delivery_counts
 from lowmark.operators.skew import lookup
@@ -52,6 +53,22 @@ def adopt_tables(
             set_threshold(transaction, threshold)
 
 
+def export_tables(version: Version, target: Tables, catalog: Catalog = DEFAULT_CATALOG) -> None:
+    """Write the histories, the state and the catalog as a new folder of tables for the reports.
+
+    History rows are numbered afresh, in the order they were ingested.
+    """
+
+    def numbered(history: DataFrame, own_id: str) -> DataFrame:
+        return history.orderBy("ingest_order").withColumn(own_id, F.monotonically_increasing_id())
+
+    target.write("consumable_levels", numbered(level_history(version), "snapshot_id"))
+    target.write("past_delivery_data", numbered(delivery_history(version), "delivery_id"))
+    target.write("deliver_status", version.read(DELIVER_STATUS))
+    target.write("product_level", version.read(PRODUCT_LEVEL))
+    target.write("supply_catalog", catalog.to_table(version.spark))
+
+
 def reset_tables(store: Store, run_date: date, *, confirm: bool = False) -> dict[str, DataFrame]:
     """Start over with empty tables and threshold 0, and return the recreated views.
 

@@ -34,7 +34,7 @@ from lowmark.plans.service_tables import (
 )
 from lowmark.sources.dispatch_csv import export_report_csv
 from lowmark.sources.inbox import Inbox
-from lowmark.sources.store import Store, Transaction
+from lowmark.sources.store import Replace, Store, Transaction
 
 logger = logging.getLogger(__name__)
 
@@ -133,11 +133,12 @@ def save_state(
     run_date: date,
 ) -> DataFrame:
     """Write the judged status, the levels for the next run and the dispatch list; return the list."""
-    status = transaction.replace(DELIVER_STATUS, status)
-    stored = transaction.read(PRODUCT_LEVEL)
+    changes = [Replace(DELIVER_STATUS, status)]
     if kind is not RunKind.THRESHOLD_CHANGE:
-        levels = upsert_product_level(stored, snapshots, catalog, run_date)
-        stored = transaction.replace(PRODUCT_LEVEL, levels)
+        levels = upsert_product_level(transaction.read(PRODUCT_LEVEL), snapshots, catalog, run_date)
+        changes.append(Replace(PRODUCT_LEVEL, levels))
+    transaction.write(*changes)
+    status, stored = transaction.read(DELIVER_STATUS), transaction.read(PRODUCT_LEVEL)
     return transaction.replace(DISPATCH_LIST, dispatch_report(status, stored, snapshots, run_date))
 
 

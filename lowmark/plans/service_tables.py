@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lowmark import schemas
 from lowmark.catalog import DEFAULT_CATALOG, Catalog
 from lowmark.operators.report import LISTED_ATTRIBUTES, dispatch_report
-from lowmark.operators.snapshots import live_snapshots, report_date
+from lowmark.operators.snapshots import live_snapshots, parse_report_date
 from lowmark.sources.store import Table, Transaction, Version
 
 # Where a history row came from. Rows taken over from an existing table have an id of their own
@@ -18,7 +18,7 @@ _ORIGIN = {"load_date": "date", "load_id": "bigint", "file_name": "string", "row
 _SNAPSHOT = {"snapshot_id": "bigint", **_ORIGIN, **schemas.SNAPSHOT, "report_date": "date"}
 _DELIVERY = {"delivery_id": "bigint", **_ORIGIN, **schemas.DELIVERY_LINE}
 
-LEVEL_HISTORY = Table("consumable_levels", _SNAPSHOT, {"report_date": report_date})
+LEVEL_HISTORY = Table("consumable_levels", _SNAPSHOT, ("report_date",), parse_report_date)
 REFUSED_SNAPSHOTS = Table("refused_snapshots", {**_SNAPSHOT, "verdict": "string"})
 REPEATED_SNAPSHOTS = Table("repeated_snapshots", _SNAPSHOT)
 

@@ -121,7 +121,7 @@ def suggest_goods_name(spark: SparkSession, tables_dir: str) -> DataFrame:
 def match_unknown_serials(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The device that each mistyped serial on a delivery was probably meant for."""
     tables = Tables(spark, tables_dir)
-    return identity.match_unknown_serials(tables.deliveries(), tables.snapshots())
+    return identity.match_unknown_serials(tables.deliveries(), tables.read("consumable_levels"))
 
 
 def delivery_lead_times(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ def device_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_name_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The customer and company names that belong together, going by the devices they share."""
     tables = Tables(spark, tables_dir)
-    return identity.customer_name_groups(tables.snapshots(), tables.deliveries())
+    return identity.customer_name_groups(tables.read("consumable_levels"), tables.deliveries())
 
 
 def approx_active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,4 +66,4 @@ def approx_active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_level_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The spread of levels per model and goods type, as a basis for choosing thresholds."""
     tables = Tables(spark, tables_dir)
-    return fleet.level_quantiles(tables.snapshots(), tables.catalog)
+    return fleet.level_quantiles(tables.read("consumable_levels"), tables.catalog)

@@ -27,7 +27,8 @@ def scan_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_inbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every file in the inbox, whether it would load, and why not."""
     tables = Tables(spark, tables_dir)
-    return ingest.validate_inbox(unpacked_inbox(tables), tables.snapshots()).drop("error")
+    files = unpacked_inbox(tables).files(spark)
+    return ingest.validate_inbox(files, tables.snapshots()).drop("error")
 
 
 def import_levels(
@@ -38,8 +39,7 @@ def import_levels(
     store = store_with(tables, "consumable_levels")
     with store.transaction() as transaction:
         ingest.import_inbox(transaction, unpacked_inbox(tables, inbox.LEVELS), run_date, strict)
-    version = store.current()
-    appended = version.read(LEVEL_HISTORY, version.segments(LEVEL_HISTORY)[-1:])
+    appended = store.current().last_written(LEVEL_HISTORY)
     return appended.selectExpr("file_name", "row_idx", "report_date", *SNAPSHOT)
 
 
@@ -83,7 +83,7 @@ def append_levels(
     after = store.current()
     parts = {
         "rows_before": before.read(LEVEL_HISTORY),
-        "rows_added": after.read(LEVEL_HISTORY, after.segments(LEVEL_HISTORY)[-1:]),
+        "rows_added": after.last_written(LEVEL_HISTORY),
         "rows_refused": after.read(REFUSED_SNAPSHOTS),
         "rows_after": after.read(LEVEL_HISTORY),
     }

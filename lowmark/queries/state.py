@@ -177,6 +177,7 @@ def state_consistency_audit(
 ) -> DataFrame:
     """The supplies on which alert state, stored levels and level history disagree."""
     tables = Tables(spark, tables_dir)
+    tracked, stored, history = map(tables.read, (*STATE, "consumable_levels"))
     return quality.state_consistency_audit(
-        *map(tables.read, STATE), tables.snapshots(), tables.catalog, threshold, run_date
+        tracked, stored, history, tables.catalog, threshold, run_date
     )

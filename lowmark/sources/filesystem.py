@@ -6,6 +6,10 @@ They go through the session's Hadoop configuration, so a path means the same her
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -41,6 +45,16 @@ class SharedPath:
         """Create this folder and its parents, unless they exist."""
         self._fs.mkdirs(self._path)
 
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[SharedPath]:
+        """A new folder inside this one for the length of a block. Nothing else is ever removed."""
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        folder.make_folder()
+        try:
+            yield folder
+        finally:
+            self._fs.delete(folder._path, True)
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path)

@@ -15,12 +15,15 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass, field
-from functools import reduce
-from typing import Any
+from dataclasses import dataclass
+from functools import cached_property, reduce
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lowmark.schemas import Layout, ddl
 from lowmark.sources.filesystem import SharedPath
@@ -34,25 +37,45 @@ class ConcurrentCommit(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. ``partitions`` gives each partition column and how it is derived."""
+    """A stored table. ``complete`` derives the columns that attached files do not have."""
 
     name: str
     layout: Layout
-    partitions: dict[str, Callable[[], Column]] = field(default_factory=dict)
+    partition_by: tuple[str, ...] = ()
+    complete: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def with_columns(self, **extra: str) -> Table:
         """The same table with more columns. Whoever reads it without them does not see them."""
-        return Table(self.name, {**self.layout, **extra}, self.partitions)
+        return Table(self.name, {**self.layout, **extra}, self.partition_by, self.complete)
+
+    @cached_property
+    def schema(self) -> StructType:
+        """The layout as Spark types."""
+        return StructType.fromDDL(ddl(self.layout))
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, in a form that the optimizer removes from joins and unions."""
-        nulls = [f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in self.layout.items()]
-        return spark.range(0).selectExpr(*nulls).limit(0)
+        return spark.range(0).select().to(self.schema).limit(0)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the table's columns, in its order and with its types."""
-        casts = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.layout.items()]
-        return rows.selectExpr(*casts)
+        if missing := sorted(set(self.layout) - set(rows.columns)):
+            raise ValueError(f"Rows for {self.name} lack the columns {missing}")
+        return rows.to(self.schema)
+
+
+class Append(NamedTuple):
+    """Rows to add to a table, without touching the stored ones."""
+
+    table: Table
+    rows: DataFrame
+
+
+class Replace(NamedTuple):
+    """Rows that are to be the whole table."""
+
+    table: Table
+    rows: DataFrame
 
 
 class Version:
@@ -82,30 +105,38 @@ class Version:
         attached = [name for name in segments if not name.startswith(_SEGMENT_PREFIX)]
         scans = []
         if own:
-            reader = self.spark.read.schema(ddl(table.layout)).option("basePath", folder)
-            scans.append(reader.parquet(*own))
+            scan = self.spark.read.schema(table.schema).option("basePath", folder).parquet(*own)
+            scans.append(scan.to(table.schema))
         if attached:
-            scan = self.spark.read.schema(ddl(table.layout)).parquet(*attached)
-            derived = {name: derive() for name, derive in table.partitions.items()}
-            scans.append(scan.withColumns(derived) if derived else scan)
-        if not scans:
-            return table.empty(self.spark)
-        return reduce(DataFrame.union, map(table.conform, scans))
+            scans.append(table.complete(self.spark.read.schema(table.schema).parquet(*attached)))
+        return reduce(DataFrame.unionByName, scans) if scans else table.empty(self.spark)
+
+    def last_written(self, table: Table) -> DataFrame:
+        """The rows of a table's newest segment."""
+        return self.read(table, self.segments(table)[-1:])
 
 
 class Transaction(Version):
     """The next version while it is being written. It reads its own writes."""
 
+    def write(self, *changes: Append | Replace) -> None:
+        """Write to one or more tables. The Spark jobs for them run side by side."""
+        with ThreadPoolExecutor(len(changes) or 1) as pool:
+            in_this_job_group = inheritable_thread_target(self.spark)
+            writes = [pool.submit(in_this_job_group(self._write), *change) for change in changes]
+        for change, written in zip(changes, writes):
+            kept = self.segments(change.table) if isinstance(change, Append) else []
+            self._segments[change.table.name] = [*kept, written.result()]
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows without touching the stored ones, and return them as written."""
-        segment = self._write(table, rows)
-        self._segments.setdefault(table.name, []).append(segment)
-        return self.read(table, [segment])
+        """Add rows to a table, and return them as written."""
+        self.write(Append(table, rows))
+        return self.last_written(table)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table, and return them as written."""
-        self._segments[table.name] = [self._write(table, rows)]
-        return self.read(table)
+        self.write(Replace(table, rows))
+        return self.last_written(table)
 
     def attach(self, table: Table, path: str) -> None:
         """Take existing Parquet data into a table where it lies. Columns it lacks read as null."""
@@ -133,11 +164,11 @@ class Transaction(Version):
     def _write(self, table: Table, rows: DataFrame) -> str:
         segment = f"{_SEGMENT_PREFIX}{self.number}-{uuid.uuid4().hex}"
         rows = table.conform(rows)
-        if table.partitions:
+        if table.partition_by:
             # Few files per partition, while a partition that holds most rows is still split.
-            rows = rows.hint("rebalance", *table.partitions)
+            rows = rows.hint("rebalance", *table.partition_by)
         folder = f"{self.store.root}/{table.name}/{segment}"
-        rows.write.parquet(folder, partitionBy=list(table.partitions))
+        rows.write.parquet(folder, partitionBy=list(table.partition_by))
         return segment
 
 

@@ -43,6 +43,10 @@ class Tables:
         """A table exactly as it is stored."""
         return self.spark.read.schema(schemas.ddl(LAYOUTS[name])).parquet(self.path(name))
 
+    def write(self, name: str, rows: DataFrame) -> None:
+        """Add a table to the folder. It must not be there yet."""
+        rows.select(*LAYOUTS[name]).write.parquet(self.path(name))
+
     def snapshots(self) -> DataFrame:
         """The level history with the ``report_date`` and ``ingest_order`` that operators need."""
         history = parse_report_date(self.read("consumable_levels"))

@@ -3,10 +3,12 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lowmark.sources.filesystem import SharedPath
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -26,20 +28,28 @@ def workspace_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return f"{workspace_root(spark).rstrip('/')}/lowmark-{spark.sparkContext.applicationId}"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the workspace, below a folder of this application's own."""
-    application = spark.sparkContext.applicationId
-    return f"{workspace_root(spark).rstrip('/')}/lowmark-{application}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[SharedPath]:
+    """A new folder in the workspace that is removed again at the end of a block."""
+    return SharedPath(spark, _application_folder(spark)).temporary_folder("scratch")
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
-    """Write a result to the workspace and continue from the written table.
+def materialize(frame: DataFrame, name: str, scratch: SharedPath | None = None) -> DataFrame:
+    """Write a result to the workspace, or to a scratch folder, and go on from the written table.
 
     This cuts the lineage of loops and of results that are used several times. Unlike a checkpoint,
     a table can be read column by column and tells the optimizer its true size.
     """
     spark = frame.sparkSession
-    folder = new_folder(spark, purpose)
+    folder = f"{scratch}/{name}" if scratch else new_folder(spark, name)
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 

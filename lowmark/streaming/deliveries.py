@@ -9,7 +9,7 @@ from lowmark.operators.deliveries import as_shipments, known_goods_types
 from lowmark.operators.skew import lookup
 from lowmark.operators.snapshots import dated, of_devices, parse_report_date, unpivot_levels
 from lowmark.schemas import SUPPLY, SUPPLY_KEY
-from lowmark.sources.store import Store, Table, Transaction
+from lowmark.sources.store import Append, Replace, Store, Table, Transaction
 from lowmark.streaming.sink import start_job
 
 _LINE = {"delivery_id": "bigint", "serial": "string"}
@@ -61,8 +61,10 @@ def stream_delivery_repair(
                 "waited": F.col("typed_by") > F.col("delivery_id"),
             }
         )
-        transaction.append(REPAIRS, matched.filter(F.col("goods_type").isNotNull()))
-        transaction.replace(WAITING_LINES, matched.filter(F.col("goods_type").isNull()))
+        transaction.write(
+            Append(REPAIRS, matched.filter(F.col("goods_type").isNotNull())),
+            Replace(WAITING_LINES, matched.filter(F.col("goods_type").isNull())),
+        )
 
     named = deliveries.filter(F.col("goods_name").isNotNull())
     lines = named.select(*WAITING_LINES.layout, "goods_type")

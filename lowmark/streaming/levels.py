@@ -24,7 +24,7 @@ from lowmark.operators.snapshots import (
 )
 from lowmark.plans.service_tables import LEVEL_HISTORY, REPEATED_SNAPSHOTS
 from lowmark.schemas import SNAPSHOT_KEY, SUPPLY, SUPPLY_KEY
-from lowmark.sources.store import Store, Table, Transaction
+from lowmark.sources.store import Append, Replace, Store, Table, Transaction
 from lowmark.sources.workspace import cached
 from lowmark.streaming.sink import start_job
 
@@ -67,8 +67,10 @@ def stream_alerts(
                 accepted.filter(F.col("load_date").isNotNull()), catalog, "level", "previous_level"
             )
             is_alert = raises_alert(is_low("level", threshold), is_low("previous_level", threshold))
-            transaction.append(ALERTS, arrivals.filter(is_alert))
-            transaction.replace(state, accepted.filter("is_newest"))
+            transaction.write(
+                Append(ALERTS, arrivals.filter(is_alert)),
+                Replace(state, accepted.filter("is_newest")),
+            )
 
     usable = dated(of_devices(parse_report_date(snapshots))).select("load_date", *state.layout)
     return start_job(ALERTS.name, usable, store, apply_batch, every)
@@ -136,8 +138,7 @@ def stream_snapshot_dedup(
         taken = seen.withColumn("first_copy", F.lit(None))
         with cached(upsert(repeated_keys(rows), taken, SNAPSHOT_KEY)) as contested:
             accepted, rejected = split_repeats(rows, contested)
-            transaction.append(LEVEL_HISTORY, accepted)
-            transaction.append(REPEATED_SNAPSHOTS, rejected)
+            transaction.write(Append(LEVEL_HISTORY, accepted), Append(REPEATED_SNAPSHOTS, rejected))
 
     return start_job("snapshot_dedup", parse_report_date(snapshots), store, apply_batch, every)
 

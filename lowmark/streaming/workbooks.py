@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from lowmark.operators.sheets import delivery_data_rows, level_data_rows
 from lowmark.schemas import FILE_KEY, SHEET_ROW
 from lowmark.sources.inbox import DELIVERIES, LEVELS, Inbox, is_skipped, scan_workbooks
-from lowmark.sources.store import Store, Table, Transaction, Version
+from lowmark.sources.store import Append, Store, Table, Transaction, Version
+from lowmark.sources.workspace import scratch_folder
 from lowmark.streaming.sink import start_job
 
 LANDED_FILES = Table("landed_files", {"folder": "string", "file_name": "string", "error": "string"})
@@ -17,7 +18,6 @@ LANDED_ROWS = {
     LEVELS: Table("level_sheet_rows", SHEET_ROW),
     DELIVERIES: Table("delivery_sheet_rows", SHEET_ROW),
 }
-_DATA_ROWS = {LEVELS: level_data_rows, DELIVERIES: delivery_data_rows}
 
 # By default a file stream ignores files a week older than the newest; a copied file may well be.
 _ANY_AGE = "36500d"
@@ -48,11 +48,15 @@ def watch_inbox(spark: SparkSession, inbox: Inbox) -> DataFrame:
     return reduce(DataFrame.union, streams)
 
 
-def with_overlooked_files(arrivals: DataFrame, inbox: Inbox) -> DataFrame:
-    """Add the files that a file stream never reports: empty ones, and those with hidden names."""
+def files_of_batch(arrivals: DataFrame, inbox: Inbox) -> DataFrame:
+    """A batch of ``watch_inbox`` with each file once, and with the files that it overlooks.
+
+    A file stream never reports empty files or hidden names, and it repeats a folder's files when
+    one of their names has a wildcard character.
+    """
     overlooked = (F.col("size_bytes") == 0) | F.col("file_name").rlike(_HIDDEN_NAME)
-    listed = inbox.files(arrivals.sparkSession)
-    return arrivals.filter(~overlooked).unionByName(listed.filter(overlooked))
+    files = arrivals.unionByName(inbox.files(arrivals.sparkSession).filter(overlooked))
+    return files.groupBy(*FILE_KEY, "location").agg(F.max("size_bytes").alias("size_bytes"))
 
 
 def ingest_new_files(inbox: Inbox, store: Store, every: str | None = None) -> StreamingQuery:
@@ -62,13 +66,16 @@ def ingest_new_files(inbox: Inbox, store: Store, every: str | None = None) -> St
     """
 
     def land(transaction: Transaction, files: DataFrame) -> None:
-        workbooks = scan_workbooks(_not_landed(transaction, files)).saved()
-        transaction.append(LANDED_FILES, workbooks.files)
-        for folder, table in LANDED_ROWS.items():
-            transaction.append(table, _DATA_ROWS[folder](workbooks.rows_of(folder)))
+        with scratch_folder(store.spark) as scratch:
+            workbooks = scan_workbooks(_not_landed(transaction, files)).saved(scratch)
+            transaction.write(
+                Append(LANDED_FILES, workbooks.files),
+                Append(LANDED_ROWS[LEVELS], level_data_rows(workbooks.rows_of(LEVELS))),
+                Append(LANDED_ROWS[DELIVERIES], delivery_data_rows(workbooks.rows_of(DELIVERIES))),
+            )
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
-        land(transaction, with_overlooked_files(batch, inbox))
+        land(transaction, files_of_batch(batch, inbox))
 
     # A hidden name starts no batch, so those that came since the last one are taken now.
     hidden = inbox.files(store.spark).filter(F.col("file_name").rlike(_HIDDEN_NAME) & ~is_skipped())
