@@ -6,32 +6,32 @@ the terms that several definitions use; a definition refers to them like tables.
 """
 
 import re
+from functools import cache
 from importlib.resources import files
-from importlib.resources.abc import Traversable
 
 
 def sql_definitions() -> dict[str, str]:
     """One self-contained statement per query that SQL can express, by query name."""
-    folder = files("lowmark.queries") / "sql"
-    statements = _statements(folder)
-    terms = {**statements, **_statements(folder / "shared")}
-    return {name: _with_terms(name, terms) for name in statements}
+    return {name: with_terms(statement) for name, statement in _statements("sql").items()}
 
 
-def _statements(folder: Traversable) -> dict[str, str]:
-    scripts = sorted((entry for entry in folder.iterdir() if entry.name.endswith(".sql")), key=str)
-    return {script.name.removesuffix(".sql"): script.read_text("utf-8") for script in scripts}
-
-
-def _with_terms(name: str, terms: dict[str, str]) -> str:
-    """Put the terms that a statement reads, directly or not, in front of it."""
+def with_terms(statement: str) -> str:
+    """Put the shared terms and definitions that a statement reads in front of it."""
+    terms = {**_statements("sql"), **_statements("sql/shared")}
     needed: dict[str, str] = {}
 
-    def add(term: str) -> None:
-        for used in re.findall(r"(?:FROM|JOIN)\s+(\w+)", terms[term]):
+    def add(name: str, text: str) -> None:
+        for used in re.findall(r"(?:FROM|JOIN)\s+(\w+)", text):
             if used in terms and used not in needed:
-                add(used)
-        needed[term] = f"{term} AS (\n{terms[term]})"
+                add(used, terms[used])
+        needed[name] = f"{name} AS (\n{text}\n)"
 
-    add(name)
-    return "WITH " + ",\n".join(needed.values()) + f"\nSELECT * FROM {name}"
+    add("answer", statement)
+    return "WITH " + ",\n".join(needed.values()) + "\nSELECT * FROM answer"
+
+
+@cache
+def _statements(folder: str) -> dict[str, str]:
+    entries = sorted((files("lowmark.queries") / folder).iterdir(), key=lambda entry: entry.name)
+    scripts = (entry for entry in entries if entry.name.endswith(".sql"))
+    return {script.name.removesuffix(".sql"): script.read_text("utf-8") for script in scripts}
