@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lowmark.catalog import Catalog
 from lowmark.functions.levels import is_low
+from lowmark.operators.constants import one_row
 from lowmark.operators.replay import (
     date_of_day,
     devices_by_day,
@@ -80,7 +81,7 @@ def threshold_backtest(
         F.sum(F.when(is_day, F.col("empty"))).alias("empty_alerts"),
         F.max(F.when(is_day, F.col("n"))).alias("peak_alerts"),
     )
-    every_row = explode_supplies(snapshots.sparkSession.range(0, 1, 1, 1).select(candidates), catalog)
+    every_row = explode_supplies(one_row(snapshots.sparkSession).select(candidates), catalog)
     return every_row.join(totals, key, "left").fillna(0)
 
 

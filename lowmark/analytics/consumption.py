@@ -58,7 +58,8 @@ def customer_consumption(steps: DataFrame) -> DataFrame:
     discarded = F.when(is_replacement(), F.col("previous_level")).otherwise(0)
     return (
         steps.filter(F.col("previous_level").isNotNull())
-        .groupBy(*SUPPLY_KEY, "customer_name", F.trunc("report_date", "month").alias("report_month"))
+        .withColumn("report_month", F.trunc("report_date", "month"))
+        .groupBy(*SUPPLY_KEY, "customer_name", "report_month")
         .agg(
             F.sum(points_used()).alias("points_used"),
             F.count_if(is_replacement()).alias("replacements"),
@@ -132,7 +133,7 @@ def consumption_outliers(
         )
         .filter((F.col("peers") >= min_peers) & (F.col("median.points") > 0))
     )
-    drains = F.col("points") * F.col("median.days") > factor * F.col("median.points") * F.col("days")
+    drains = F.expr("points * median.days") > factor * F.expr("median.points * days")
     return (
         lookup(rates, medians, peer_key, "inner")
         .filter(drains)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lowmark.catalog import Catalog
 from lowmark.functions.dates import month_first_day, week_start
 from lowmark.functions.levels import is_low
+from lowmark.operators.constants import one_row
 from lowmark.operators.daily_levels import daily_snapshots
 from lowmark.operators.skew import cumulative_counts, lookup, quantile
 from lowmark.operators.snapshots import (
@@ -39,7 +40,7 @@ def fleet_low_rollup(
         F.size(F.filter(cells, lambda level: level < threshold)).alias("low"),
     )
     # A rollup of nothing has no total. A row that counts nowhere makes sure of one.
-    nothing = snapshots.sparkSession.range(0, 1, 1, 1).selectExpr("0 AS readings", "0 AS low")
+    nothing = one_row(snapshots.sparkSession).selectExpr("0 AS readings", "0 AS low")
     totals = (
         devices.unionByName(nothing, allowMissingColumns=True)
         .rollup(*hierarchy)
@@ -74,10 +75,15 @@ def customer_urgent_supplies(
     low = unpivot_levels(latest, catalog).filter(F.col("level").between(0, threshold - 1))
     by_urgency = Window.partitionBy("customer_name").orderBy("level", *SUPPLY_KEY)
     ranked = low.select(
-        "customer_name", F.row_number().over(by_urgency).alias("position"), *SUPPLY_KEY, "site", "level"
+        "customer_name",
+        F.row_number().over(by_urgency).alias("position"),
+        *SUPPLY_KEY,
+        "site",
+        "level",
     )
     counts = low.groupBy("customer_name").agg(F.count("*").alias("candidates"))
-    return lookup(ranked.filter(F.col("position") <= top), counts, ["customer_name"], match_nulls=True)
+    most_urgent = ranked.filter(F.col("position") <= top)
+    return lookup(most_urgent, counts, ["customer_name"], match_nulls=True)
 
 
 def untracked_supply_lows(
@@ -161,7 +167,7 @@ def weekly_device_sketches(snapshots: DataFrame) -> DataFrame:
 def active_devices(sketches: DataFrame) -> DataFrame:
     """Estimate distinct devices per week and region, per week, per region and overall."""
     scopes = F.lit(["week_region", "week", "region", "all"])
-    nothing = sketches.sparkSession.range(0, 1, 1, 1).selectExpr("0L AS snapshots")
+    nothing = one_row(sketches.sparkSession).selectExpr("0L AS snapshots")
     return (
         sketches.unionByName(nothing, allowMissingColumns=True)
         .cube("week_start", "region")

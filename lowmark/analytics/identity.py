@@ -34,6 +34,7 @@ def match_unknown_serials(deliveries: DataFrame, snapshots: DataFrame) -> DataFr
     )
     probes = _signatures(unknown, as_longer=_TYPED_IS_LONGER, as_shorter=_FLEET_IS_LONGER)
     equal = F.col("edit") == _NOWHERE
+    exact_match = F.min(F.when(equal, F.col("match")))
     exact, near = F.sum(F.when(equal, F.col("matches"))), F.sum("matches")
     return (
         lookup(probes, index, ["edit", "rest"])
@@ -41,13 +42,13 @@ def match_unknown_serials(deliveries: DataFrame, snapshots: DataFrame) -> DataFr
         .agg(
             F.when(exact > 0, 0).when(near > 0, 1).alias("distance"),
             F.coalesce(exact, near, F.lit(0)).alias("candidates"),
-            F.coalesce(F.min(F.when(equal, F.col("match"))), F.min("match")).alias("matched_serial"),
+            F.coalesce(exact_match, F.min("match")).alias("matched_serial"),
         )
     )
 
 
 def _signatures(serials: DataFrame, as_longer: int, as_shorter: int) -> DataFrame:
-    """One row per ``edit`` that a partner may have, with the ``rest`` that both then have in common.
+    """One row per ``edit`` that a partner may have, with the ``rest`` that both then share.
 
     Dropping any character of a run such as ``00`` leaves the same text, so only the first of a run
     stands for a missing character.
@@ -82,7 +83,10 @@ def device_lineage(snapshots: DataFrame) -> DataFrame:
         F.max_by("serial_number", "last_seen").alias("current_serial"),
     )
     return lookup(members, lineages, ["component"]).select(
-        "serial_number", F.col("component").alias("lineage_serial"), "lineage_size", "current_serial"
+        "serial_number",
+        F.col("component").alias("lineage_serial"),
+        "lineage_size",
+        "current_serial",
     )
 
 
@@ -100,6 +104,7 @@ def customer_name_groups(snapshots: DataFrame, deliveries: DataFrame) -> DataFra
     names = pairs.groupBy("name").agg(F.sum("reports").alias("reports"))
     members = with_component(names, pairs, "name", ["serial"])
     groups = members.groupBy("component").agg(
-        most_frequent(F.col("name"), "reports").alias("group_name"), F.count("*").alias("group_size")
+        most_frequent(F.col("name"), "reports").alias("group_name"),
+        F.count("*").alias("group_size"),
     )
     return lookup(members, groups, ["component"]).select("name", "group_name", "group_size")

@@ -9,6 +9,7 @@ from lowmark.catalog import Catalog
 from lowmark.functions.cells import cell_at, cell_number, cell_text
 from lowmark.functions.text import header_name
 from lowmark.operators.admission import keyed
+from lowmark.operators.constants import one_row
 from lowmark.operators.sheets import HEADER_ROW, LEVEL_SHEET, level_data_rows
 from lowmark.operators.skew import lookup, most_frequent
 from lowmark.operators.snapshots import reported_supplies
@@ -58,7 +59,7 @@ def level_cell_profile(rows: DataFrame) -> DataFrame:
         .count()
         .withColumn("level", cell_number(F.col("text")))
     )
-    every_column = rows.sparkSession.range(0, 1, 1, 1).select(columns).drop("index")
+    every_column = one_row(rows.sparkSession).select(columns).drop("index")
     text, level = F.col("text"), F.col("level")
     stray = text.isNotNull() & level.isNull()
     return (

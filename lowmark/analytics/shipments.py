@@ -49,7 +49,7 @@ def low_without_delivery(
 def site_pick_list(
     status: DataFrame, snapshots: DataFrame, deliveries: DataFrame, run_date: date
 ) -> DataFrame:
-    """One shipment per site with pending supplies, addressed to whoever was last delivered to there.
+    """One shipment per site with pending supplies, addressed to the site's last known contact.
 
     ``items`` is the packing list. It holds one short label per supply that is pending today, so it
     grows with the size of a site but not with its history.
@@ -91,7 +91,10 @@ def alert_fulfilment(
     orders = (
         shipments.filter("serial_number IS NOT NULL AND order_day IS NOT NULL")
         .groupBy(*SUPPLY_KEY, "order_day")
-        .agg(*[F.min_by(name, "ingest_order").alias(name) for name in ("delivery_id", "arrival_day")])
+        .agg(
+            F.min_by("delivery_id", "ingest_order").alias("delivery_id"),
+            F.min_by("arrival_day", "ingest_order").alias("arrival_day"),
+        )
     )
     days_to_order = F.datediff("order_day", "low_date")
     answer = {
@@ -101,7 +104,7 @@ def alert_fulfilment(
     }
     return as_of_join(lows, orders, SUPPLY_KEY, "low_date", "order_day", forward=True).select(
         *lows.columns,
-        *[F.when(days_to_order <= within_days, value).alias(name) for name, value in answer.items()],
+        *[F.when(days_to_order <= within_days, answer[name]).alias(name) for name in answer],
     )
 
 
@@ -128,7 +131,7 @@ def duplicate_shipments(
 
 
 def level_at_order(levels: DataFrame, shipments: DataFrame, threshold: int) -> DataFrame:
-    """Each line with its supply's last daily level when it was ordered, and whether that was early."""
+    """Each line with its supply's last daily level at the order, and whether that was too early."""
     timeline = levels.select(*SUPPLY_KEY, "level", F.col("report_date").alias("level_date"))
     lines = shipments.select("delivery_id", *SUPPLY_KEY, "order_day")
     return as_of_join(lines, timeline, SUPPLY_KEY, "order_day", "level_date").select(
@@ -175,7 +178,7 @@ def spare_stock_on_site(steps: DataFrame, shipments: DataFrame, run_date: date)
 
 
 def suggest_goods_name(status: DataFrame, shipments: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Propose a product for each supply without one: what its device got, else what its model gets."""
+    """Propose a product for each supply without one: its device's, or else its model's usual."""
     models = latest_snapshots(snapshots, ["product_model_name"])
     model_key = ["product_model_name", "goods_type"]
     products = (

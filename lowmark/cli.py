@@ -38,7 +38,7 @@ _ARGUMENTS = {
     "--single-file": {"action": "store_true", "help": "export one plain file instead of a folder"},
     "--every": {"help": "keep running at this interval, such as '5 minutes' (default: catch up)"},
     "--output": {"help": "write the result here as Parquet instead of showing its first rows"},
-    "--yes": {"action": "store_true", "required": True, "help": "confirm that all tables are emptied"},
+    "--yes": {"action": "store_true", "required": True, "help": "confirm emptying all tables"},
     "serial_number": {"help": "the device"},
     "goods_type": {"help": "the supply's label in the catalog"},
     "statement": {"help": "Spark SQL over the store's tables and need_deliver_report"},

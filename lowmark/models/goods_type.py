@@ -32,7 +32,8 @@ def predict_goods_type(deliveries: DataFrame, catalog: Catalog) -> DataFrame:
         .otherwise("train")
     )
     named = deliveries.filter(F.col("goods_name").isNotNull()).groupBy("goods_name")
-    products = materialize(named.agg(split.alias("split"), known_type.alias("known_type")), "products")
+    products = named.agg(split.alias("split"), known_type.alias("known_type"))
+    products = materialize(products, "products")
 
     labels = F.lit(catalog.goods_types)
     text = F.concat(F.lit(" "), F.trim("goods_name"), F.lit(" "))
@@ -50,7 +51,8 @@ def predict_goods_type(deliveries: DataFrame, catalog: Catalog) -> DataFrame:
     model = Pipeline(stages=[hashing, NaiveBayes(modelType="complement")]).fit(training)
     seen_types = F.lit([catalog.goods_types[label] for label in seen])
     predicted_type = F.get(seen_types, F.col("prediction").cast("int"))
-    return model.transform(examples).select(*products.columns, predicted_type.alias("predicted_type"))
+    scored = model.transform(examples)
+    return scored.select(*products.columns, predicted_type.alias("predicted_type"))
 
 
 def evaluate(predictions: DataFrame) -> dict[str, float | None]:

@@ -58,7 +58,7 @@ def evaluate(predictions: DataFrame, shipments: DataFrame, since: date) -> dict[
         "error": F.col("predicted_days"),
         "baseline_error": F.lit(_percentile(older, "days", 50)),
     }
-    errors = [F.avg(F.abs(F.col("actual_days") - guess)).alias(name) for name, guess in guesses.items()]
+    errors = [F.avg(F.abs(F.col("actual_days") - guesses[name])).alias(name) for name in guesses]
     return predictions.agg(F.count("actual_days").alias("lines"), *errors).first().asDict()
 
 

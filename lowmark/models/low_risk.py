@@ -35,7 +35,9 @@ def predict_low_next_week(steps: DataFrame, threshold: int, as_of: date) -> Data
 
     total, positives = training.agg(F.count("*"), F.count_if("went_low")).first()
     if 0 < positives < total:
-        regression = GeneralizedLinearRegression(family="binomial", regParam=1e-4, predictionCol="risk")
+        regression = GeneralizedLinearRegression(
+            family="binomial", regParam=1e-4, predictionCol="risk"
+        )
         scored = regression.fit(training).transform(wanted)
     else:
         scored = wanted.withColumn("risk", F.lit((positives + 1) / (total + 2)))
@@ -62,7 +64,8 @@ def _weekly_examples(steps: DataFrame, threshold: int, as_of: date) -> DataFrame
 
     def per(divisor: str, first_week: int) -> Column:
         span = timeline.rangeBetween(first_week, 0)
-        return F.coalesce(F.try_divide(F.sum("points").over(span), F.sum(divisor).over(span)), F.lit(0))
+        ratio = F.try_divide(F.sum("points").over(span), F.sum(divisor).over(span))
+        return F.coalesce(ratio, F.lit(0))
 
     rates = [per("days", first_week) for first_week in (Window.unboundedPreceding, -3, 0)]
     room = F.col("level") - threshold + 1

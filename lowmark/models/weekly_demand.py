@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lowmark.catalog import Catalog
 from lowmark.functions.dates import week_start
+from lowmark.operators.constants import one_row
 from lowmark.operators.snapshots import explode_supplies
 
 _HISTORY_WEEKS = 16
@@ -28,7 +29,8 @@ def forecast_weekly_demand(
     """
     week = (F.datediff(week_start("order_day"), F.lit(first_week)) / 7).cast("int")
     ordered = shipments.groupBy("goods_type", week.alias("week")).count()
-    calendar = shipments.sparkSession.range(-_HISTORY_WEEKS, weeks, 1, 1).selectExpr("int(id) AS week")
+    numbers = F.sequence(F.lit(-_HISTORY_WEEKS), F.lit(weeks - 1))
+    calendar = one_row(shipments.sparkSession).select(F.explode(numbers).alias("week"))
     demand = (
         explode_supplies(calendar, catalog)
         .join(ordered, ["goods_type", "week"], "left")

@@ -53,5 +53,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _is_settled(links: DataFrame) -> bool:
     """Whether every child has one parent and no children, so that parents are the roots."""
     roles = links.selectExpr("stack(2, child, 1, parent, 0) AS (item, is_child)")
-    counted = roles.groupBy("item").agg(F.max("is_child").alias("is_child"), F.count("*").alias("n"))
+    counted = roles.groupBy("item").agg(
+        F.max("is_child").alias("is_child"), F.count("*").alias("n")
+    )
     return counted.filter("is_child = 1 AND n > 1").isEmpty()

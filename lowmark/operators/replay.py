@@ -8,6 +8,7 @@ history however many runs it covers.
 Run days are numbered from 0 in ``day``.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -40,7 +41,7 @@ def with_first_day(rows: DataFrame, counts_from: Column, dates: Sequence[date])
     if not dates:
         return rows.withColumn("day", F.lit(0)).limit(0)
     borders = [(run_date - _UNIX_EPOCH).days + 0.5 for run_date in dates]
-    days = Bucketizer(splits=[-float("inf"), *borders, float("inf")], inputCol="_from", outputCol="day")
+    days = Bucketizer(splits=[-math.inf, *borders, math.inf], inputCol="_from", outputCol="day")
     known_from = F.coalesce(counts_from, F.lit(dates[0]))
     in_time = rows.filter(known_from <= F.lit(dates[-1]))
     bucketed = days.transform(in_time.withColumn("_from", F.unix_date(known_from)))
@@ -93,7 +94,7 @@ def devices_by_day(
 
     # Until its next news, every run day sees a device as it was.
     each_day = F.posexplode(F.sequence("day", F.col("until") - 1)).alias("age", "run_day")
-    previous_level = F.when(F.col("age") == 0, F.col("level_before")).otherwise(F.col("latest.level"))
+    previous_level = F.expr("IF(age = 0, level_before, latest.level)")
     return spans.select("*", each_day).select(
         "serial_number",
         F.col("run_day").alias("day"),
@@ -112,7 +113,7 @@ def with_delivered(devices: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def supplies_by_day(devices: DataFrame, deliveries: DataFrame, catalog: Catalog) -> DataFrame:
-    """Unpivot ``devices_by_day`` to the tracked supplies, marking those of ``delivered`` devices."""
+    """Unpivot ``devices_by_day`` to the tracked supplies, and add ``delivered``."""
     arrays = ("level", "previous_level", "last_reading", "since")
     supplies = explode_supplies(with_delivered(devices, deliveries), catalog, *arrays)
     return supplies.filter(F.col("since").isNotNull())

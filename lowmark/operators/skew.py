@@ -57,7 +57,8 @@ def as_of_join(
     """
     values = [name for name in timeline.columns if name not in keys]
     asked = rows.select(*keys, day).dropna().distinct()
-    entries = timeline.select(*keys, F.col(timeline_day).alias(day), F.struct(*values).alias("_hit"))
+    entry = F.struct(*values).alias("_hit")
+    entries = timeline.select(*keys, F.col(timeline_day).alias(day), entry)
     merged = asked.withColumn("_asked", F.lit(True)).unionByName(entries, allowMissingColumns=True)
     so_far = (
         Window.partitionBy(*keys)

@@ -34,7 +34,8 @@ def register_supplies(
     A new supply takes the product first delivered for it, so ``deliveries`` should have its types
     repaired. Tracked supplies stay as they are; their product is never filled in later.
     """
-    untracked = reported_supplies(snapshots, catalog, run_date).join(status, SUPPLY_KEY, "left_anti")
+    reported = reported_supplies(snapshots, catalog, run_date)
+    untracked = reported.join(status, SUPPLY_KEY, "left_anti")
     new = lookup_goods_name(untracked, deliveries).withColumns(_unjudged())
     return status.select(*STATUS, F.lit(False).alias("is_new")).unionByName(
         new.withColumn("is_new", F.lit(True))

@@ -10,8 +10,8 @@ from lowmark.operators.schedule_replay import Schedule, names_at_registration, r
 from lowmark.plans.service_tables import CONFIG, DELIVER_STATUS, PRODUCT_LEVEL
 from lowmark.schemas import DISPATCH, SCHEDULED_RUN, SUPPLY_KEY
 from lowmark.sources.dispatch_csv import export_daily_reports
-from lowmark.sources.store import Store, Table
-from lowmark.sources.workspace import materialize
+from lowmark.sources.store import Replace, Store, Table
+from lowmark.sources.workspace import materialize, scratch_folder
 
 ISSUED_LISTS = Table("issued_lists", {**SCHEDULED_RUN, **DISPATCH})
 
@@ -31,23 +31,20 @@ def replay_run_schedule(
     """
     schedule = Schedule.from_table(runs)
     states = replay_states(snapshots, deliveries, catalog, schedule)
-    states = materialize(states.filter(is_pending() | F.col("is_last")), "replayed-states")
-    final = states.filter("is_last")
-    names = names_at_registration(final, deliveries, schedule)
-
-    with store.transaction() as transaction:
-        named = final.join(names, SUPPLY_KEY, "left")
-        status = transaction.replace(
-            DELIVER_STATUS, named.withColumnRenamed("run_date", "last_update_date")
-        )
+    with scratch_folder(store.spark) as scratch, store.transaction() as transaction:
+        states = materialize(states.filter(is_pending() | F.col("is_last")), "states", scratch)
+        final = states.filter("is_last")
+        named = final.join(names_at_registration(final, deliveries, schedule), SUPPLY_KEY, "left")
         stored = final.filter(F.col("stored_on").isNotNull())
-        transaction.replace(PRODUCT_LEVEL, stored.withColumnRenamed("stored_on", "last_update_date"))
-        transaction.replace(CONFIG, schedule.runs.filter("is_last"))
-
+        transaction.write(
+            Replace(DELIVER_STATUS, named.withColumnRenamed("run_date", "last_update_date")),
+            Replace(PRODUCT_LEVEL, stored.withColumnRenamed("stored_on", "last_update_date")),
+            Replace(CONFIG, schedule.runs.filter("is_last")),
+        )
         lists = transaction.replace(
             ISSUED_LISTS,
             states.filter(is_pending())
-            .join(status.select(*SUPPLY_KEY, "goods_name"), SUPPLY_KEY)
+            .join(transaction.read(DELIVER_STATUS).select(*SUPPLY_KEY, "goods_name"), SUPPLY_KEY)
             .join(snapshots.select("ingest_order", *LISTED_ATTRIBUTES), "ingest_order"),
         )
         closing_runs = runs.groupBy("run_date").agg(F.max("run_id").alias("run_id"))

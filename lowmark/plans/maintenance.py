@@ -115,7 +115,8 @@ def saved_state(version: Version) -> DataFrame:
     """
     status = attach_stored_level(version.read(DELIVER_STATUS), version.read(PRODUCT_LEVEL))
     snapshots = version.read(LEVEL_HISTORY).groupBy("serial_number").count()
-    counted = delivery_counts(lookup(status, snapshots, ["serial_number"]), delivery_history(version))
+    counted = lookup(status, snapshots, ["serial_number"])
+    counted = delivery_counts(counted, delivery_history(version))
     return counted.select(
         *status.columns,
         F.coalesce("count", F.lit(0)).alias("snapshots"),

@@ -132,7 +132,7 @@ def save_state(
     catalog: Catalog,
     run_date: date,
 ) -> DataFrame:
-    """Write the judged status, the levels for the next run and the dispatch list; return the list."""
+    """Write the judged status and the levels for the next run; write and return the day's list."""
     changes = [Replace(DELIVER_STATUS, status)]
     if kind is not RunKind.THRESHOLD_CHANGE:
         levels = upsert_product_level(transaction.read(PRODUCT_LEVEL), snapshots, catalog, run_date)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lowmark import schemas
 from lowmark.catalog import DEFAULT_CATALOG, Catalog
+from lowmark.operators.constants import one_row
 from lowmark.operators.report import LISTED_ATTRIBUTES, dispatch_report
 from lowmark.operators.snapshots import live_snapshots, parse_report_date
 from lowmark.sources.store import Table, Transaction, Version
@@ -79,7 +80,7 @@ def set_threshold(transaction: Transaction, threshold: int) -> bool:
     """Store the threshold, and say whether it differs from the one stored before."""
     changed = threshold != stored_threshold(transaction)
     if changed or not transaction.segments(CONFIG):
-        row = transaction.spark.range(0, 1, 1, 1).select(F.lit(threshold).alias("threshold"))
+        row = one_row(transaction.spark).select(F.lit(threshold).alias("threshold"))
         transaction.replace(CONFIG, row)
     return changed
 

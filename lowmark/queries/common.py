@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from lowmark.functions.levels import DEFAULT_THRESHOLD
@@ -42,5 +42,6 @@ def unpacked_inbox(tables: Tables, only: str | None = None) -> Inbox:
     archive = tables.read("inbox_files")
     if only is None:
         return restore_inbox(archive, new_folder(tables.spark, "inbox"))
-    inbox = restore_inbox(archive.filter(F.col("folder") == only), new_folder(tables.spark, "inbox"))
+    archive = archive.filter(F.col("folder") == only)
+    inbox = restore_inbox(archive, new_folder(tables.spark, "inbox"))
     return Inbox(**{only: getattr(inbox, only)})

@@ -58,7 +58,7 @@ def customer_name_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store a sketch of the reporting devices per week and region, and estimate totals from them."""
+    """Store a sketch of the reporting devices per week and region, and merge them into totals."""
     sketches = fleet.weekly_device_sketches(Tables(spark, tables_dir).snapshots())
     return fleet.active_devices(materialize(sketches, "device-sketches"))
 

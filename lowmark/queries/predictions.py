@@ -40,7 +40,7 @@ def predict_low_next_week(
     threshold: int = THRESHOLD,
     as_of: date = date(2024, 3, 15),
 ) -> DataFrame:
-    """The risk that each supply that is healthy on a day falls below the threshold within a week."""
+    """For each supply that is healthy on a day, the risk of going low within a week."""
     tables = Tables(spark, tables_dir)
     steps = level_steps(tables.snapshots(), tables.catalog)
     predictions = low_risk.predict_low_next_week(steps, threshold, as_of)

@@ -31,7 +31,7 @@ class _Cancelled(Exception):
 def first_run(
     spark: SparkSession, tables_dir: str, threshold: int = THRESHOLD, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Start from empty state: load the inbox, and list low supplies of devices never delivered to."""
+    """Start from empty state, and list the low supplies of devices that never had a delivery."""
     tables = Tables(spark, tables_dir)
     store, inbox = store_with(tables, *HISTORIES), unpacked_inbox(tables)
     options = runs.RunOptions(tables.catalog)

@@ -1,6 +1,7 @@
 WITH gaps AS (
     SELECT serial_number, report_date,
-           report_date - lag(report_date) OVER (PARTITION BY serial_number ORDER BY report_date) AS gap
+           report_date - lag(report_date) OVER (PARTITION BY serial_number ORDER BY report_date)
+               AS gap
     FROM snapshots
     WHERE serial_number IS NOT NULL AND report_date IS NOT NULL
 ), numbered AS (

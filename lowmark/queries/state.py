@@ -11,7 +11,7 @@ from lowmark.operators import deliveries, report, status, transitions
 from lowmark.plans import maintenance, service_tables
 from lowmark.plans.service_tables import DELIVER_STATUS, PRODUCT_LEVEL
 from lowmark.queries.common import RUN_DATE, STATE, THRESHOLD, store_with
-from lowmark.schemas import STATUS, SUPPLY_KEY
+from lowmark.schemas import STATUS
 from lowmark.sources.tables import Tables
 
 
@@ -56,7 +56,8 @@ def daily_transition(
 ) -> DataFrame:
     """Advance every supply's flag and count by one day."""
     tables = Tables(spark, tables_dir)
-    advanced = transitions.daily_transition(_with_both_levels(tables, run_date), threshold, run_date)
+    supplies = _with_both_levels(tables, run_date)
+    advanced = transitions.daily_transition(supplies, threshold, run_date)
     return _update_status(tables, advanced)
 
 

@@ -106,8 +106,9 @@ def stream_product_level(
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
         arrived = latest_readings(batch, catalog).withColumnRenamed("ingest_order", "snapshot_id")
-        both = transaction.read(LATEST_LEVELS).union(LATEST_LEVELS.conform(sanitize_levels(arrived)))
-        latest = both.groupBy(*SUPPLY_KEY).agg(F.max(F.struct(*_SOURCE, "product_level")).alias("row"))
+        arrived = LATEST_LEVELS.conform(sanitize_levels(arrived))
+        both = transaction.read(LATEST_LEVELS).union(arrived).groupBy(*SUPPLY_KEY)
+        latest = both.agg(F.max(F.struct(*_SOURCE, "product_level")).alias("row"))
         transaction.replace(LATEST_LEVELS, latest.select(*SUPPLY_KEY, "row.*"))
 
     needed = parse_report_date(snapshots).select(

@@ -34,6 +34,7 @@ PRODUCTS = ["Black Toner"] * 5 + ["black toner", "藍色碳粉匣", "Roller", "K
 BAD_TIMES = ["0", None, "3/5/2024 8:00", "02/30/2024", "01/01/0000", "０1/01/2024", "01/01/0001"]
 BAD_DAYS = [None, "pending", "2024/03/01", "2024-02-30", "2024-3-1", "0000-01-01", "2025-01-01"]
 BAD_LEVELS = [None, None, None, -1, -2, 0, 255, 101, 2**31 - 1, -(2**31)]
+BAD_HEADINGS = [None, "", "Floor", " CYAN-level "]
 BAD_NUMBERS = [
     *("N/A", "", None, "low", "45%", " 12 ", "29.5", "29.0", "-0.5", "-1.5", "1e2", "+5", "5."),
     *(".5", "１２", "7\n", "\t7", "2147483647.1", "-2147483648.9", "000000000000030", "100.01"),
@@ -76,7 +77,8 @@ def write_tables(folder: Path, seed: int) -> None:
 
 def write_empty_tables(folder: Path, seed: int) -> None:
     for name in LAYOUTS:
-        write_table(folder, name, DEFAULT_CATALOG.supplies.items() if name == "supply_catalog" else [])
+        rows = DEFAULT_CATALOG.supplies.items() if name == "supply_catalog" else []
+        write_table(folder, name, rows)
 
 
 def _number(rng: random.Random, rows: list[dict], column: str) -> None:
@@ -114,7 +116,8 @@ def _snapshots(rng: random.Random) -> list[dict]:
                         "usage_count_date": min(day, offline_from).strftime("%m/%d/%Y 06:00"),
                     }
                 )
-    rows.append({"serial_number": "UNDATED", "report_time": "0", "black_level": 3, "load_date": TODAY})
+    rows.append({"serial_number": "UNDATED", "report_time": "0", "black_level": 3})
+    rows[-1]["load_date"] = TODAY
     return rows + [dict(rows[-2]) for _ in range(60)]
 
 
@@ -147,7 +150,7 @@ def _delivery(rng: random.Random) -> dict:
         "goods_receiver_phone": rng.choice(["000-555-0100", None]),
         "goods_name": product,
         "quantity": rng.choice([1, 1, 1, 2, 0, -1, None, 2**31 - 1]),
-        "goods_type": None if product == "New" else _sometimes(rng, 0.35, [None], rng.choice(TYPES)),
+        "goods_type": None if product == "New" or rng.random() < 0.35 else rng.choice(TYPES),
     }
 
 
@@ -172,7 +175,7 @@ def _schedule(rng: random.Random) -> list[tuple]:
 
 def _level_sheets(rng: random.Random, history: list[dict]) -> dict[str, list]:
     def device_row(serial: str | None) -> list:
-        cells = {name: _sometimes(rng, 0.5, BAD_NUMBERS, str(rng.randint(0, 60))) for name in LEVEL_SHEET}
+        cells = {n: _sometimes(rng, 0.5, BAD_NUMBERS, str(rng.randint(0, 60))) for n in LEVEL_SHEET}
         cells |= _place(rng) | {"serial_number": serial}
         cells["customer_name"] = _sometimes(rng, 0.1, ["", None, "N/A", " "], "Acme")
         return [*cells.values(), "extra"][: rng.choice([9, 12, 46, 46, 47])]
@@ -182,7 +185,7 @@ def _level_sheets(rng: random.Random, history: list[dict]) -> dict[str, list]:
         old = rng.choice(history)
         time = f"03/{rng.choice([20, 29, 29, 30])}/2024 {rng.choice([8, 9, 10, 11])}:00"
         banner = ["Data as of", _sometimes(rng, 0.2, [old["report_time"]], time)]
-        header = [_sometimes(rng, 0.02, [None, "", "Floor", " CYAN-level "], n) for n in LEVEL_HEADER]
+        header = [_sometimes(rng, 0.02, BAD_HEADINGS, heading) for heading in LEVEL_HEADER]
         serials = [old["serial_number"], *rng.choices([*SERIALS, "NEW1", "NEW2", "N/A"], k=3)]
         sheets[f"{rng.choice(['a', 'B', 'ｚ', '𠀀', '_', '.', 'Imported_'])} [{number}]%20#.xlsx"] = [
             ["Printed", "today"],
@@ -215,7 +218,8 @@ def _sheet_rows(sheets: dict[str, list]) -> list[tuple]:
 
 def _inbox(rng: random.Random, history: list[dict]) -> list[tuple]:
     files = []
-    for folder, sheets in (("levels", _level_sheets(rng, history)), ("deliveries", _delivery_sheets(rng))):
+    folders = {"levels": _level_sheets(rng, history), "deliveries": _delivery_sheets(rng)}
+    for folder, sheets in folders.items():
         contents = {name: workbook(rows) for name, rows in sheets.items()}
         sample = next(iter(contents.values()))
         contents |= {

@@ -30,7 +30,8 @@ def test_from_workbooks_to_a_list_and_a_report(spark, lowmark, tmp_path):
     assert "replaced" in lowmark("rearm", *store, "A", "黑")
 
     drop(inbox.levels, "a second.xlsx", level_report("03/28/2024 18:00", {"B": 7}))
-    assert "daily run: 2 to send" in lowmark("daily-run", *folders, *exports, "--date", "2024-03-29")
+    said = lowmark("daily-run", *folders, *exports, "--date", "2024-03-29")
+    assert "daily run: 2 to send" in said
     lowmark("export", *store, *exports, "--date", "2024-03-29")
     lines = (tmp_path / "exports/2024-03-29_need_refill.csv").read_text("utf-8").splitlines()
     assert sorted(lines[1:]) == [",A,,,黑,35,,,Acme,,,", ",B,,,黑,7,,,Acme,,,"]

@@ -65,7 +65,8 @@ def test_goods_types_beat_the_commonest_label_however_the_lines_are_partitioned(
 def test_lead_times_cover_every_recent_line(spark, tables_dir):
     predicted = predictions.predict_lead_time(spark, tables_dir)
     expected = """
-        SELECT delivery_id, if(arrival_day >= order_day, arrival_day - order_day, NULL) AS actual_days
+        SELECT delivery_id,
+               if(arrival_day >= order_day, arrival_day - order_day, NULL) AS actual_days
         FROM shipments WHERE order_day >= DATE '2024-03-01'"""
     assert_same_rows(predicted.drop("predicted_days"), stated(tables_dir, expected))
     assert all(row["predicted_days"] >= 0 for row in records(predicted))
@@ -124,7 +125,8 @@ def test_the_forecast_covers_every_type_and_week(spark, tables_dir):
         SELECT w.goods_type, week_start, count(delivery_id) AS actual_lines
         FROM (SELECT goods_type, DATE '2024-02-26' + unnest([0, 7, 14, 21]) AS week_start
               FROM supply_catalog) w
-        LEFT JOIN shipments s ON s.goods_type = w.goods_type AND order_day - week_start BETWEEN 0 AND 6
+        LEFT JOIN shipments s
+          ON s.goods_type = w.goods_type AND order_day - week_start BETWEEN 0 AND 6
         GROUP BY ALL"""
     assert_same_rows(forecast.drop("forecast_lines"), stated(tables_dir, expected))
     assert all(row["forecast_lines"] >= 0 for row in records(forecast))
@@ -159,7 +161,8 @@ def test_toner_rates_cover_every_device_with_a_step(spark, tables_dir):
     expected = """
         SELECT serial_number,
                coalesce(sum(fall) FILTER (black) / sum(span) FILTER (black), 0) AS black_rate,
-               coalesce(sum(fall) FILTER (NOT black) / sum(span) FILTER (NOT black), 0) AS colour_rate
+               coalesce(sum(fall) FILTER (NOT black) / sum(span) FILTER (NOT black), 0)
+                   AS colour_rate
         FROM (SELECT serial_number, goods_type = '黑' AS black, report_date - previous_date AS span,
                      greatest(previous_level - level, 0) AS fall
               FROM daily_levels
@@ -177,7 +180,8 @@ def test_usage_profiles_are_tight_and_settled(spark, tables):
     means = np.array([points[clusters == cluster].mean(axis=0) for cluster in range(4)])
     nearest = ((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1)
     assert (nearest == clusters).mean() >= 0.98
-    assert ((points - means[clusters]) ** 2).sum() <= ((points - points.mean(axis=0)) ** 2).sum() / 2
+    spread = ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - means[clusters]) ** 2).sum() <= spread / 2
 
 
 def test_active_devices_are_close_to_the_exact_counts(spark, tables_dir):

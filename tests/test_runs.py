@@ -48,7 +48,8 @@ def test_first_run_daily_run_and_an_interrupted_threshold_change(spark, store, t
     inbox, exports = make_inbox(tmp_path), str(tmp_path / "exports")
     maintenance.reset_tables(store, MONDAY, confirm=True)
     drop(inbox.deliveries, "sent.xlsx", delivery_list({"serial": "D", "goods_name": "Toner"}))
-    drop(inbox.deliveries, "x.xlsx", delivery_list(dict(serial="X", goods_name="Toner", goods_type="黑")))
+    typed_line = {"serial": "X", "goods_name": "Toner", "goods_type": "黑"}
+    drop(inbox.deliveries, "typed.xlsx", delivery_list(typed_line))
     drop(inbox.levels, "monday.xlsx", level_report("03/25/2024", {"A": 10, "D": 10, "E": 50}))
     drop(inbox.levels, "early.xlsx", level_report("03/26/2024", {"E": 29}))
     drop(inbox.levels, "~$open.xlsx", b"")

@@ -65,7 +65,8 @@ def test_as_of_join_agrees_with_a_search(spark, forward):
     rng = random.Random(3)
     days = [START + timedelta(days=n) for n in range(20)]
     entries = [(key, day) for key in ("a", "b", None) for day in rng.sample(days, 5)]
-    asked = [(rng.choice(["a", "a", "b", "c", None]), rng.choice([*days, None])) for _ in range(200)]
+    keys = ["a", "a", "b", "c", None]
+    asked = [(rng.choice(keys), rng.choice([*days, None])) for _ in range(200)]
 
     def nearest(key, day):
         own = [at for owner, at in entries if owner == key and None not in (key, day)]

@@ -80,7 +80,7 @@ def test_alerts_keep_their_state_through_a_failure(snapshots, store, monkeypatch
 
     snapshots.send(reading(10, 50), reading(12, 20))
     run_and_fail(start, monkeypatch, after_commit=True)
-    snapshots.send(reading(11, 5), reading(13, 19), reading(14, None), reading(15, 18), reading(16, 25))
+    snapshots.send(*map(reading, (11, 13, 14, 15, 16), (5, 19, None, 18, 25)))
     start().awaitTermination()
     assert tuples(store.read(levels.ALERTS), "level") == [(18,), (20,), (25,)]
 
@@ -123,10 +123,12 @@ def test_the_service_issues_withdraws_and_rearms(spark, store, tmp_path):
         service.stream_dispatch_service(
             inbox, settings.stream, requests.stream, store, BLACK, lambda: day
         ).awaitTermination()
-        return tuples(store.current().last_written(service.DISPATCH_EVENTS), "serial_number", "action")
+        events = store.current().last_written(service.DISPATCH_EVENTS)
+        return tuples(events, "serial_number", "action")
 
     settings.send((1, TODAY, 30))
-    drop(inbox.levels, "morning.xlsx", level_report("03/29/2024", {"A": 5, "B": 25, "C": 50, "D": 9}))
+    morning = {"A": 5, "B": 25, "C": 50, "D": 9}
+    drop(inbox.levels, "morning.xlsx", level_report("03/29/2024", morning))
     assert new_events(TODAY) == [("A", "issued"), ("B", "issued"), ("D", "issued")]
 
     rearm = (1, datetime(2024, 3, 29, 9), "rearm", "A", "黑")

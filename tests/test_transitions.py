@@ -45,7 +45,7 @@ SCENARIO = {
 
 
 def states(rows: list[dict]) -> dict[str, str | None]:
-    found = {row["serial_number"]: f"{row['need_refill']}{row['need_refill_count']}" for row in rows}
+    found = {r["serial_number"]: f"{r['need_refill']}{r['need_refill_count']}" for r in rows}
     return {device: found.get(device) for device in SCENARIO}
 
 
@@ -71,9 +71,10 @@ def after_each_day(spark, snapshots, deliveries):
     history, status, stored = [], frame(spark, STATUS, []), frame(spark, STORED_LEVEL, [])
     for day in DAYS:
         supplies = register_supplies(status, snapshots, deliveries, BLACK, day)
-        supplies = attach_stored_level(attach_current_level(supplies, snapshots, BLACK, day), stored)
+        supplies = attach_current_level(supplies, snapshots, BLACK, day)
+        supplies = delivery_counts(attach_stored_level(supplies, stored), deliveries)
         if day == DAYS[0]:
-            judged = transitions.first_run_transition(delivery_counts(supplies, deliveries), 30, day)
+            judged = transitions.first_run_transition(supplies, 30, day)
         else:
             judged = transitions.daily_transition(supplies, 30, day)
         status = frame(spark, STATUS, records(judged))
