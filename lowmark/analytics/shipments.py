@@ -13,9 +13,10 @@ from lowmark.catalog import Catalog
 from lowmark.functions.levels import is_low, is_replacement
 from lowmark.operators.daily_levels import so_far, supply_timeline
 from lowmark.operators.report import pending_dispatch
-from lowmark.operators.skew import as_of_join, lookup, most_frequent, with_predecessor
+from lowmark.operators.skew import as_of_entries, lookup, most_frequent, with_predecessor
 from lowmark.operators.snapshots import latest_snapshots, unpivot_levels
 from lowmark.schemas import SUPPLY_KEY
+from lowmark.sources.workspace import materialize
 
 # For how many days an order counts as the answer to a low supply.
 COVER_DAYS = 60
@@ -102,7 +103,7 @@ def alert_fulfilment(
         "days_to_order": days_to_order,
         "days_to_arrival": F.datediff("arrival_day", "low_date"),
     }
-    return as_of_join(lows, orders, SUPPLY_KEY, "low_date", "order_day", forward=True).select(
+    return as_of_entries(lows, orders, SUPPLY_KEY, "low_date", "order_day", forward=True).select(
         *lows.columns,
         *[F.when(days_to_order <= within_days, answer[name]).alias(name) for name in answer],
     )
@@ -113,12 +114,13 @@ def duplicate_shipments(
 ) -> DataFrame:
     """Lines that were ordered while the supply's previous shipment had not been fitted yet."""
     lines = shipments.select("delivery_id", *SUPPLY_KEY, "order_day").dropna()
+    lines = materialize(lines, "orders")
+    fitted = steps.filter(is_replacement()).select(*SUPPLY_KEY, "report_date")
+    last_fitted = as_of_entries(lines, fitted, SUPPLY_KEY, "order_day", "report_date")
     days_apart = F.datediff("order_day", "previous.order_day")
     repeats = with_predecessor(lines, SUPPLY_KEY, "order_day", "delivery_id")
-    repeats = repeats.filter(days_apart <= cover_days)
-    fitted = steps.filter(is_replacement()).select(*SUPPLY_KEY, "report_date")
     return (
-        as_of_join(repeats, fitted, SUPPLY_KEY, "order_day", "report_date")
+        lookup(repeats.filter(days_apart <= cover_days), last_fitted, [*SUPPLY_KEY, "order_day"])
         .filter("report_date IS NULL OR report_date <= previous.order_day")
         .select(
             "delivery_id",
@@ -134,7 +136,8 @@ def level_at_order(levels: DataFrame, shipments: DataFrame, threshold: int) -> D
     """Each line with its supply's last daily level at the order, and whether that was too early."""
     timeline = levels.select(*SUPPLY_KEY, "level", F.col("report_date").alias("level_date"))
     lines = shipments.select("delivery_id", *SUPPLY_KEY, "order_day")
-    return as_of_join(lines, timeline, SUPPLY_KEY, "order_day", "level_date").select(
+    at_order = as_of_entries(lines, timeline, SUPPLY_KEY, "order_day", "level_date")
+    return lookup(lines, at_order, [*SUPPLY_KEY, "order_day"]).select(
         "delivery_id",
         F.col("serial_number").alias("serial"),
         "goods_type",

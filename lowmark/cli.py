@@ -118,8 +118,8 @@ def adopt(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the level history into few files, laid out by report date."""
-    maintenance.compact_level_history(Store(spark, args.store))
+    """Rewrite the histories into few files, the levels laid out by report date."""
+    maintenance.compact(Store(spark, args.store))
 
 
 def dedupe(spark: SparkSession, args: Namespace) -> DataFrame:

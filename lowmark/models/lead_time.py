@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from lowmark.functions.dates import calendar_days_for, working_days_in
 from lowmark.operators.deliveries import lead_days
-from lowmark.operators.skew import cumulative_counts, quantile
 from lowmark.operators.status import attach_device
 from lowmark.sources.workspace import materialize
 
@@ -62,7 +61,6 @@ def evaluate(predictions: DataFrame, shipments: DataFrame, since: date) -> dict[
     return predictions.agg(F.count("actual_days").alias("lines"), *errors).first().asDict()
 
 
-def _percentile(rows: DataFrame, column: str, percent: int) -> int | None:
-    histogram = rows.groupBy(F.col(column).isNull().alias("missing"), column).count()
-    ranked = cumulative_counts(histogram, ["missing"], column)
-    return ranked.agg(quantile(F.col(column), percent)).first()[0]
+def _percentile(rows: DataFrame, days: str, percent: int) -> float | None:
+    """Exact. Spark works it out from counts per value, and a number of days has few values."""
+    return rows.agg(F.percentile(days, percent / 100)).first()[0]

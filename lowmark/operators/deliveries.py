@@ -44,16 +44,15 @@ def known_goods_types(deliveries: DataFrame) -> DataFrame:
 def fill_goods_type(deliveries: DataFrame, known_types: DataFrame | None = None) -> DataFrame:
     """Give untyped lines the type of their product, and mark them as ``repaired``.
 
-    Types that are present never change. ``known_types`` defaults to those of the lines themselves.
+    ``known_types`` defaults to those of the lines themselves. Types that are present never change,
+    so those lines, which are most, go past the join and are not shuffled.
     """
     known = known_goods_types(deliveries) if known_types is None else known_types
-    matched = lookup(deliveries, known.select("goods_name", "known_type"), ["goods_name"])
-    return matched.withColumns(
-        {
-            "goods_type": F.coalesce("goods_type", "known_type"),
-            "repaired": F.col("goods_type").isNull() & F.col("known_type").isNotNull(),
-        }
-    ).drop("known_type")
+    types = known.select("goods_name", F.col("known_type").alias("goods_type"))
+    has_type = F.col("goods_type").isNotNull()
+    typed = deliveries.filter(has_type).withColumn("repaired", F.lit(False))
+    filled = lookup(deliveries.filter(~has_type).drop("goods_type"), types, ["goods_name"])
+    return typed.unionByName(filled.withColumn("repaired", has_type))
 
 
 def as_shipments(deliveries: DataFrame) -> DataFrame:

@@ -8,17 +8,16 @@ history however many runs it covers.
 Run days are numbered from 0 in ``day``.
 """
 
-import math
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lowmark.catalog import Catalog
 from lowmark.functions.levels import has_risen, is_low, raises_alert, sanitized
 from lowmark.operators.daily_levels import so_far
+from lowmark.operators.skew import with_range_number
 from lowmark.operators.snapshots import explode_supplies, of_devices, recency
 from lowmark.schemas import SUPPLY_KEY
 
@@ -40,12 +39,10 @@ def with_first_day(rows: DataFrame, counts_from: Column, dates: Sequence[date])
     """Add ``day``: the first run day on or after a row's date. Rows after the last one drop out."""
     if not dates:
         return rows.withColumn("day", F.lit(0)).limit(0)
-    borders = [(run_date - _UNIX_EPOCH).days + 0.5 for run_date in dates]
-    days = Bucketizer(splits=[-math.inf, *borders, math.inf], inputCol="_from", outputCol="day")
     known_from = F.coalesce(counts_from, F.lit(dates[0]))
     in_time = rows.filter(known_from <= F.lit(dates[-1]))
-    bucketed = days.transform(in_time.withColumn("_from", F.unix_date(known_from)))
-    return bucketed.withColumn("day", F.col("day").cast("int")).drop("_from")
+    days_after = [(run_date - _UNIX_EPOCH).days + 1 for run_date in dates]
+    return with_range_number(in_time, "day", F.unix_date(known_from), days_after)
 
 
 def devices_by_day(

@@ -14,6 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,41 +22,57 @@ from lowmark.catalog import Catalog
 from lowmark.functions.levels import has_risen, is_low, sanitized
 from lowmark.operators.daily_levels import so_far
 from lowmark.operators.deliveries import typed_products
-from lowmark.operators.replay import devices_by_day, run_dates, supplies_by_day, with_first_day
+from lowmark.operators.replay import devices_by_day, supplies_by_day, with_first_day
 from lowmark.operators.skew import lookup
-from lowmark.schemas import SCHEDULED_RUN, SUPPLY_KEY
+from lowmark.schemas import SCHEDULED_RUN, SUPPLY_KEY, Layout, ddl
+
+
+# A schedule has a few runs a day whatever the size of the fleet. This is centuries of them.
+MAX_RUNS = 500_000
+
+_RUN: Layout = {
+    **SCHEDULED_RUN,
+    "day": "int",
+    "is_last": "boolean",
+    "stores_levels": "boolean",
+    "judges": "boolean",
+    "judgements": "int",
+    "judgements_by_night": "int",
+}
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """The runs that an operator asked for, with what follows from their order."""
+    """The runs that an operator asked for, with what follows from their order.
+
+    ``judgements`` counts the judging runs up to a run, ``judgements_by_night`` up to its day's end.
+    """
 
     runs: DataFrame
     dates: list[date]
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Schedule:
-        """Order a table of ``run_id``, ``run_date`` and ``threshold``.
-
-        A schedule has a few rows per day whatever the size of the fleet, so one task sorts it.
-        """
-        in_order = Window.partitionBy(F.col("run_date").isNull()).orderBy("run_date", "run_id")
-        by_date = Window.partitionBy(F.col("run_date").isNull()).orderBy("run_date")
-        same_day = F.col("run_date").eqNullSafe(F.lag("run_date").over(in_order))
-        threshold_before = F.coalesce(F.lag("threshold").over(in_order), "threshold")
-        runs = (
-            table.select(
-                *SCHEDULED_RUN,
-                (F.dense_rank().over(by_date) - 1).alias("day"),
-                F.lead("run_id").over(in_order).isNull().alias("is_last"),
-                (F.col("threshold") == threshold_before).alias("stores_levels"),
-                same_day.alias("same_day"),
-            )
-            .withColumn("judges", ~(F.col("same_day") & F.col("stores_levels")))
-            .withColumn("judgements", F.count_if("judges").over(in_order))
-            .withColumn("judgements_by_night", F.count_if("judges").over(by_date))
-        )
-        return cls(runs.drop("same_day"), run_dates(table))
+        """Order a table of ``run_id``, ``run_date`` and ``threshold``."""
+        runs = [row.asDict() for row in table.select(*SCHEDULED_RUN).take(MAX_RUNS + 1)]
+        if len(runs) > MAX_RUNS:
+            raise ValueError(f"A schedule cannot have more than {MAX_RUNS} runs")
+        runs.sort(key=lambda run: (run["run_date"], run["run_id"]))
+
+        by_night: dict[date, int] = {}
+        judgements = 0
+        for previous, run in zip(runs[:1] + runs, runs):
+            changed = run["threshold"] != previous["threshold"]
+            judges = changed or run["run_date"] not in by_night
+            judgements += judges
+            by_night[run["run_date"]] = judgements
+            run.update(stores_levels=not changed, judges=judges, judgements=judgements)
+            run.update(day=len(by_night) - 1, is_last=run is runs[-1])
+        for run in runs:
+            run["judgements_by_night"] = by_night[run["run_date"]]
+
+        columns = pa.table({name: [run[name] for run in runs] for name in _RUN})
+        return cls(table.sparkSession.createDataFrame(columns, ddl(_RUN)), list(by_night))
 
 
 def replay_states(
@@ -68,7 +85,7 @@ def replay_states(
     """
     devices = devices_by_day(snapshots, catalog, schedule.dates, as_loaded=True)
     at_start = with_first_day(deliveries, F.col("load_date"), schedule.dates[:1])
-    rows = supplies_by_day(devices, at_start, catalog).join(schedule.runs, "day", "left")
+    rows = supplies_by_day(devices, at_start, catalog).join(F.broadcast(schedule.runs), "day")
 
     runs = Window.partitionBy(*SUPPLY_KEY).orderBy("day", "run_id")
     spared = F.col("delivered") & (F.col("judgements") == 1)

@@ -5,13 +5,13 @@ of all reports, and black toner is on most delivery lines. The helpers either sp
 many tasks or reduce it to a small summary before anything is sorted.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_IDS_PER_BLOCK = 1 << 18
-
 
 def lookup(
     rows: DataFrame,
@@ -41,7 +41,7 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
     return untouched.unionByName(changes)
 
 
-def as_of_join(
+def as_of_entries(
     rows: DataFrame,
     timeline: DataFrame,
     keys: Sequence[str],
@@ -49,43 +49,57 @@ def as_of_join(
     timeline_day: str,
     forward: bool = False,
 ) -> DataFrame:
-    """Give each row its key's last timeline entry on or before its day; null if there is none.
+    """Per key and day among the rows, the key's last timeline entry up to that day, or nulls.
 
-    With ``forward`` it is the first entry on or after that day. The timeline has at most one entry
-    per key and day. Rows are reduced to their distinct days before they are merged with it, so the
-    calendar bounds what is sorted for one key, and no pairs are formed.
+    With ``forward`` it is the first entry on or after it. The timeline has at most one entry per
+    key and day, and rows are reduced to their distinct days before they are merged with it. So the
+    calendar bounds what is sorted for one key, and no pairs are formed. ``lookup`` on the keys and
+    the day completes an as-of join.
     """
-    values = [name for name in timeline.columns if name not in keys]
-    asked = rows.select(*keys, day).dropna().distinct()
-    entry = F.struct(*values).alias("_hit")
+    entry = F.struct(*[name for name in timeline.columns if name not in keys]).alias("_hit")
     entries = timeline.select(*keys, F.col(timeline_day).alias(day), entry)
-    merged = asked.withColumn("_asked", F.lit(True)).unionByName(entries, allowMissingColumns=True)
+    asked = rows.select(*keys, day).dropna().distinct().withColumn("_asked", F.lit(True))
     so_far = (
         Window.partitionBy(*keys)
         .orderBy(F.desc(day) if forward else F.asc(day), F.asc_nulls_first("_asked"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    answers = merged.withColumn("_hit", F.last("_hit", ignorenulls=True).over(so_far))
-    return lookup(rows, answers.filter("_asked").select(*keys, day, "_hit.*"), [*keys, day])
+    return (
+        asked.unionByName(entries, allowMissingColumns=True)
+        .withColumn("_hit", F.last("_hit", ignorenulls=True).over(so_far))
+        .filter("_asked")
+        .select(*keys, day, "_hit.*")
+    )
+
+
+def with_range_number(
+    rows: DataFrame, name: str, value: Column, borders: Iterable[float]
+) -> DataFrame:
+    """Add how many of the borders a non-null number has reached, found by binary search."""
+    splits = [-math.inf, *sorted(set(borders)), math.inf]
+    if len(splits) == 2:
+        return rows.withColumn(name, F.lit(0))
+    ranges = Bucketizer(splits=splits, inputCol="_value", outputCol=name)
+    numbered = ranges.transform(rows.withColumn("_value", value))
+    return numbered.withColumn(name, F.col(name).cast("int")).drop("_value")
 
 
 def with_predecessor(
-    rows: DataFrame,
-    keys: Sequence[str],
-    day: str,
-    unique_id: str,
-    ids_per_block: int = _IDS_PER_BLOCK,
+    rows: DataFrame, keys: Sequence[str], day: str, unique_id: str, id_ranges: int | None = None
 ) -> DataFrame:
     """Add ``previous``: the day and id of the row before, among a key's rows by day and id.
 
-    A plain ``lag`` would sort a hot key in one task. Here a key is cut into blocks of one day and
-    a range of ids. Each block is sorted on its own, and its first row is stitched to the last row
-    of the block before.
+    A plain ``lag`` would sort a hot key in one task. Here the ids are cut at their quantiles, by
+    default into a range per shuffle partition, and a key is cut into blocks of one day and one
+    range. No block can then outgrow an average task. Each is sorted on its own, and its first row
+    is stitched to the last row of the block before.
     """
-    block_key = [*keys, day, "_block"]
-    blocks = rows.withColumn("_block", F.expr(f"`{unique_id}` div {ids_per_block}"))
+    ranges = id_ranges or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    borders = rows.approxQuantile(unique_id, [n / ranges for n in range(ranges)], 0.25 / ranges)
+    blocks = with_range_number(rows, "_range", F.col(unique_id), borders)
+    block_key = [*keys, day, "_range"]
     before = F.lag(F.struct(day, unique_id))
-    across_blocks = Window.partitionBy(*keys).orderBy(day, "_block")
+    across_blocks = Window.partitionBy(*keys).orderBy(day, "_range")
     seams = (
         blocks.groupBy(*block_key)
         .agg(F.max(unique_id).alias(unique_id))

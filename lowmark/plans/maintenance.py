@@ -13,19 +13,22 @@ from lowmark.operators.skew import lookup
 from lowmark.operators.status import attach_stored_level, replace_status
 from lowmark.plans.service_tables import (
     DELIVER_STATUS,
+    FILE_LEDGER,
     INITIAL_THRESHOLD,
+    KNOWN_TYPES,
     LEVEL_HISTORY,
     OPEN_DELIVERIES,
     PRODUCT_LEVEL,
     REPEATED_SNAPSHOTS,
+    TYPED_DELIVERIES,
     delivery_history,
     level_history,
     register_views,
     set_threshold,
 )
-from lowmark.sources.store import Store, Version
+from lowmark.sources.store import Append, Replace, Store, Table, Version
 from lowmark.sources.tables import Tables
-from lowmark.sources.workspace import materialize
+from lowmark.sources.workspace import materialize, scratch_folder
 
 # Exported table -> where it belongs in a store. Deliveries count as open until they are repaired.
 _ADOPTABLE = {
@@ -35,6 +38,9 @@ _ADOPTABLE = {
     "product_level": PRODUCT_LEVEL,
 }
 
+# The tables to which every run adds a segment.
+_GROWING = (LEVEL_HISTORY, TYPED_DELIVERIES, KNOWN_TYPES, FILE_LEDGER)
+
 
 def adopt_tables(
     store: Store,
@@ -85,20 +91,22 @@ def reset_tables(store: Store, run_date: date, *, confirm: bool = False) -> dict
     return register_views(store.current(), run_date)
 
 
-def compact_level_history(store: Store) -> None:
-    """Rewrite the level history, adopted files included, as one segment laid out by report date."""
+def compact(store: Store, tables: Iterable[Table] = _GROWING) -> None:
+    """Rewrite each table, adopted files included, as one segment with few files."""
     with store.transaction() as transaction:
-        transaction.replace(LEVEL_HISTORY, transaction.read(LEVEL_HISTORY))
+        for table in tables:
+            rows = transaction.read(table)
+            merged = rows if table.partition_by else rows.hint("rebalance")
+            transaction.write(Replace(table, merged))
 
 
 def dedupe_level_history(store: Store) -> DataFrame:
     """Keep the first snapshot of each key, set the other copies aside, and describe those keys."""
-    with store.transaction() as transaction:
+    with scratch_folder(store.spark) as scratch, store.transaction() as transaction:
         history = level_history(transaction)
-        kept, repeats = split_repeats(history, materialize(repeated_keys(history), "repeated-keys"))
-        kept = transaction.replace(LEVEL_HISTORY, kept)
-        repeats = transaction.append(REPEATED_SNAPSHOTS, repeats)
-    return describe_repeats(kept, repeats)
+        kept, repeats = split_repeats(history, materialize(repeated_keys(history), "keys", scratch))
+        transaction.write(Replace(LEVEL_HISTORY, kept), Append(REPEATED_SNAPSHOTS, repeats))
+    return describe_repeats(*map(transaction.last_written, (LEVEL_HISTORY, REPEATED_SNAPSHOTS)))
 
 
 def rearm_supplies(store: Store, supplies: DataFrame) -> DataFrame:

@@ -23,10 +23,11 @@ LEVEL_HISTORY = Table("consumable_levels", _SNAPSHOT, ("report_date",), parse_re
 REFUSED_SNAPSHOTS = Table("refused_snapshots", {**_SNAPSHOT, "verdict": "string"})
 REPEATED_SNAPSHOTS = Table("repeated_snapshots", _SNAPSHOT)
 
-# The delivery history is kept in two parts. A line with a type never changes again, so a repair
-# rewrites only the small part that is still open.
+# The delivery history is kept in two parts. A line with a type never changes again, and neither
+# does a product's known type, so a repair reads and rewrites only the part that is still open.
 TYPED_DELIVERIES = Table("typed_deliveries", _DELIVERY)
 OPEN_DELIVERIES = Table("open_deliveries", _DELIVERY)
+KNOWN_TYPES = Table("known_types", {"goods_name": "string", "known_type": "string"})
 
 DELIVER_STATUS = Table("deliver_status", schemas.STATUS)
 PRODUCT_LEVEL = Table("product_level", schemas.STORED_LEVEL)

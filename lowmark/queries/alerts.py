@@ -8,7 +8,7 @@ from lowmark.analytics import alerts
 from lowmark.operators import daily_levels, replay
 from lowmark.queries.common import THRESHOLD
 from lowmark.sources.tables import Tables
-from lowmark.sources.workspace import materialize
+from lowmark.sources.workspace import new_folder, write_table
 
 CANDIDATE_THRESHOLDS = tuple(range(10, 55, 5))
 
@@ -20,10 +20,12 @@ def _on_each_run_date(
     return job(tables.snapshots(), tables.deliveries(), tables.catalog, threshold, dates)
 
 
-def replay_alerts(spark: SparkSession, tables_dir: str, threshold: int = THRESHOLD) -> DataFrame:
+def replay_alerts(
+    spark: SparkSession, tables_dir: str, threshold: int = THRESHOLD, output: str | None = None
+) -> DataFrame:
     """Backfill a table with every supply's state after every run day, at one threshold."""
     states = _on_each_run_date(replay.replay_alerts, Tables(spark, tables_dir), threshold)
-    return materialize(states, "alert-states")
+    return write_table(states, output or new_folder(spark, "alert-states"))
 
 
 def alert_causes(spark: SparkSession, tables_dir: str, threshold: int = THRESHOLD) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lowmark.analytics import fleet, identity
 from lowmark.queries.common import RUN_DATE, THRESHOLD
 from lowmark.sources.tables import Tables
-from lowmark.sources.workspace import materialize
+from lowmark.sources.workspace import new_folder, write_table
 
 
 def fleet_low_rollup(
@@ -34,10 +34,12 @@ def untracked_supply_lows(
     return fleet.untracked_supply_lows(tables.snapshots(), tables.catalog, threshold, run_date)
 
 
-def device_location_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def device_location_history(
+    spark: SparkSession, tables_dir: str, output: str | None = None
+) -> DataFrame:
     """Write a dated history of each device's customer, place and asset tag."""
     history = fleet.device_location_history(Tables(spark, tables_dir).snapshots())
-    return materialize(history, "device-history")
+    return write_table(history, output or new_folder(spark, "device-history"))
 
 
 def silent_devices(spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -57,10 +59,12 @@ def customer_name_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identity.customer_name_groups(tables.read("consumable_levels"), tables.deliveries())
 
 
-def approx_active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_active_devices(
+    spark: SparkSession, tables_dir: str, sketch_dir: str | None = None
+) -> DataFrame:
     """Store a sketch of the reporting devices per week and region, and merge them into totals."""
     sketches = fleet.weekly_device_sketches(Tables(spark, tables_dir).snapshots())
-    return fleet.active_devices(materialize(sketches, "device-sketches"))
+    return fleet.active_devices(write_table(sketches, sketch_dir or new_folder(spark, "sketches")))
 
 
 def approx_level_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

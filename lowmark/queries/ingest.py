@@ -76,7 +76,7 @@ def append_levels(
 ) -> DataFrame:
     """Append decoded sheets to a history stored by report date, and reconcile the rows per date."""
     store = store_with(Tables(spark, tables_dir), "consumable_levels")
-    maintenance.compact_level_history(store)
+    maintenance.compact(store, [LEVEL_HISTORY])
     before = store.current()
     with store.transaction() as transaction:
         ingest.append_levels(transaction, parse_level_sheets(spark, tables_dir), run_date, strict)

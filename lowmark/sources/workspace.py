@@ -48,10 +48,14 @@ def materialize(frame: DataFrame, name: str, scratch: SharedPath | None = None)
     This cuts the lineage of loops and of results that are used several times. Unlike a checkpoint,
     a table can be read column by column and tells the optimizer its true size.
     """
-    spark = frame.sparkSession
-    folder = f"{scratch}/{name}" if scratch else new_folder(spark, name)
+    folder = f"{scratch}/{name}" if scratch else new_folder(frame.sparkSession, name)
+    return write_table(frame, folder)
+
+
+def write_table(frame: DataFrame, folder: str) -> DataFrame:
+    """Write a result to a folder that does not exist yet, and return it as written."""
     frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 @contextmanager

@@ -29,14 +29,20 @@ REPAIRS = Table(
 )
 
 # Arrivals of goods, and days on which a supply read full. The latter have no ``delivery_id``.
-FITTING_EVENTS = Table("fitting_events", {**SUPPLY, "day": "date", "delivery_id": "bigint"})
+# The calendar is cut into periods as long as the time allowed for fitting.
+FITTING_EVENTS = Table(
+    "fitting_events",
+    {**SUPPLY, "day": "date", "delivery_id": "bigint", "period": "bigint"},
+    partition_by=("period",),
+)
 CONFIRMATIONS = Table(
     "delivery_confirmations",
     {**_LINE, "goods_type": "string", "confirmed_date": "date", "days_to_fit": "int"},
 )
 
-# The levels at which a supply counts as newly fitted.
-_FULL = (90, 100)
+# A delivery counts as fitted if its supply reads in this range within so many days of its arrival.
+FULL_LEVELS = (90, 100)
+FITTING_DAYS = 30
 
 
 def stream_delivery_repair(
@@ -76,13 +82,12 @@ def stream_delivery_confirmation(
     snapshots: DataFrame,
     store: Store,
     catalog: Catalog,
-    within_days: int = 30,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep in ``CONFIRMATIONS`` the first day on which each delivered supply read full.
 
     Either side may come first, however late, and a late report can move a confirmation forward.
-    Both sides are therefore remembered, and each batch is matched with all of the other side.
+    Both sides are therefore remembered, and a batch reads back the periods around its own days.
     """
     arrivals = (
         as_shipments(deliveries)
@@ -92,14 +97,18 @@ def stream_delivery_confirmation(
     )
     full_days = (
         unpivot_levels(dated(of_devices(parse_report_date(snapshots))), catalog)
-        .filter(F.col("level").between(*_FULL))
+        .filter(F.col("level").between(*FULL_LEVELS))
         .select(*SUPPLY_KEY, F.col("report_date").alias("day"))
     )
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
+        distinct = batch.distinct().withColumn("period", _period(F.col("day")))
         old = transaction.read(FITTING_EVENTS)
-        new = transaction.append(FITTING_EVENTS, batch.distinct())
-        found = _confirm(new, old.union(new), within_days).union(_confirm(old, new, within_days))
+        new = transaction.append(FITTING_EVENTS, distinct)
+        touched = new.agg(F.collect_set("period")).first()[0]
+        nearby = {period + step for period in touched for step in (-1, 0, 1)}
+        old = old.filter(F.col("period").isin(nearby))
+        found = _confirm(new, old.union(new)).union(_confirm(old, new))
         earliest = (
             transaction.read(CONFIRMATIONS)
             .unionByName(found)
@@ -112,25 +121,24 @@ def stream_delivery_confirmation(
     return start_job(CONFIRMATIONS.name, events, store, apply_batch, every)
 
 
-def _confirm(arrival_events: DataFrame, level_events: DataFrame, within_days: int) -> DataFrame:
-    """Match arrivals with the full days that follow them, giving at most two rows per line.
+def _period(day: Column) -> Column:
+    return F.floor(F.unix_date(day) / (FITTING_DAYS + 1))
 
-    The calendar is cut into periods as long as the window. A window then touches two periods at
-    most, and a line looks up one short list of days for each instead of being paired with rows.
-    """
 
-    def period(day: Column) -> Column:
-        return F.floor(F.unix_date(day) / (within_days + 1))
+def _confirm(arrival_events: DataFrame, level_events: DataFrame) -> DataFrame:
+    """Match arrivals with the full days that follow them, giving at most two rows per line.
 
+    A line looks up one short list of days for each period it touches, and is not paired with rows.
+    """
     day = F.col("day")
-    last_day = F.date_add(day, within_days)
+    last_day = F.date_add(day, FITTING_DAYS)
     full_days = (
         level_events.filter(F.col("delivery_id").isNull())
-        .groupBy(*SUPPLY_KEY, period(day).alias("period"))
+        .groupBy(*SUPPLY_KEY, "period")
         .agg(F.collect_set(day).alias("full_days"))
     )
     lines = arrival_events.filter(F.col("delivery_id").isNotNull()).withColumn(
-        "period", F.explode(F.sequence(period(day), period(last_day)))
+        "period", F.explode(F.sequence(_period(day), _period(last_day)))
     )
     confirmed = F.array_min(F.filter("full_days", lambda full: full.between(day, last_day)))
     return (

@@ -114,7 +114,7 @@ def test_live_snapshots_are_not_used_where_they_could_be_wrong(store):
     assert not reads_whole_history(black, MONDAY)
     assert reads_whole_history(black, MONDAY - timedelta(days=1))
     assert reads_whole_history(DEFAULT_CATALOG, MONDAY)
-    maintenance.compact_level_history(store)
+    maintenance.compact(store)
     assert reads_whole_history(black, MONDAY)
 
 

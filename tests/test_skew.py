@@ -12,8 +12,8 @@ from lowmark.analytics.identity import match_unknown_serials
 from lowmark.operators.admission import keys_in_history
 from lowmark.operators.deliveries import fill_goods_type
 from lowmark.operators.graph import with_component
-from lowmark.operators.skew import as_of_join, lookup, with_predecessor
-from lowmark.plans.maintenance import adopt_tables, compact_level_history
+from lowmark.operators.skew import as_of_entries, lookup, with_predecessor
+from lowmark.plans.maintenance import adopt_tables, compact
 from lowmark.plans.service_tables import LEVEL_HISTORY
 from lowmark.queries import alerts, deliveries, fleet, levels, state
 from lowmark.sources.tables import Tables
@@ -76,13 +76,14 @@ def test_as_of_join_agrees_with_a_search(spark, forward):
 
     rows = frame(spark, {"key": "string", "day": "date"}, asked)
     timeline = frame(spark, {"key": "string", "at": "date"}, entries)
-    found = tuples(as_of_join(rows, timeline, ["key"], "day", "at", forward))
+    nearest_entries = as_of_entries(rows, timeline, ["key"], "day", "at", forward)
+    found = tuples(lookup(rows, nearest_entries, ["key", "day"]))
     assert len(found) == len(asked)
     assert all(at == nearest(key, day) for key, day, at in found)
 
 
-@pytest.mark.parametrize("ids_per_block", [1, 7, 10_000])
-def test_predecessors_do_not_depend_on_the_block_size(spark, ids_per_block):
+@pytest.mark.parametrize("id_ranges", [1, 7, 300])
+def test_predecessors_do_not_depend_on_the_block_size(spark, id_ranges):
     rng = random.Random(4)
     lines = sorted(
         (rng.choice("aab"), START + timedelta(days=rng.choice([0, 0, 0, 1, 9])), number)
@@ -90,7 +91,7 @@ def test_predecessors_do_not_depend_on_the_block_size(spark, ids_per_block):
     )
     expected = {b[2]: a[2] if a[0] == b[0] else None for a, b in zip([(None,) * 3, *lines], lines)}
     rows = frame(spark, {"key": "string", "day": "date", "id": "bigint"}, lines)
-    found = with_predecessor(rows, ["key"], "day", "id", ids_per_block)
+    found = with_predecessor(rows, ["key"], "day", "id", id_ranges)
     assert dict(tuples(found, "id", "previous.id")) == expected
 
 
@@ -159,7 +160,7 @@ def test_filters_reach_the_scan(spark, exported):
 
 def test_the_key_check_reads_only_the_dates_of_the_new_rows(spark, exported, store):
     adopt_tables(store, Tables(spark, exported))
-    compact_level_history(store)
+    compact(store)
     incoming = levels.previous_day_snapshot(spark, exported)
     checked = plan(keys_in_history(incoming, store.read(LEVEL_HISTORY)))
     assert re.search(r"PartitionFilters: .*report_date#\d+ = 2024-03-28", checked)
