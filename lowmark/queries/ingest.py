@@ -12,7 +12,7 @@ from lowmark.operators.deliveries import parse_arrive_date
 from lowmark.plans import ingest, maintenance
 from lowmark.plans.service_tables import LEVEL_HISTORY, REFUSED_SNAPSHOTS, delivery_history
 from lowmark.queries.common import RUN_DATE, store_with, unpacked_inbox
-from lowmark.schemas import DELIVERY_LINE, SNAPSHOT
+from lowmark.schemas import DELIVERIES, DELIVERY_LINE, LEVELS, SNAPSHOT
 from lowmark.sources import inbox
 from lowmark.sources.tables import Tables
 
@@ -38,7 +38,7 @@ def import_levels(
     tables = Tables(spark, tables_dir)
     store = store_with(tables, "consumable_levels")
     with store.transaction() as transaction:
-        ingest.import_inbox(transaction, unpacked_inbox(tables, inbox.LEVELS), run_date, strict)
+        ingest.import_inbox(transaction, unpacked_inbox(tables, LEVELS), run_date, strict)
     appended = store.current().last_written(LEVEL_HISTORY)
     return appended.selectExpr("file_name", "row_idx", "report_date", *SNAPSHOT)
 
@@ -50,7 +50,7 @@ def import_deliveries(
     tables = Tables(spark, tables_dir)
     store = store_with(tables, "past_delivery_data")
     with store.transaction() as transaction:
-        ingest.import_inbox(transaction, unpacked_inbox(tables, inbox.DELIVERIES), run_date, strict)
+        ingest.import_inbox(transaction, unpacked_inbox(tables, DELIVERIES), run_date, strict)
     return delivery_history(store.current()).select(*_DELIVERY_COLUMNS)
 
 

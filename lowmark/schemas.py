@@ -133,6 +133,10 @@ SUPPLY_KEY = list(SUPPLY)
 SNAPSHOT_KEY = ["report_time", "serial_number"]
 FILE_KEY = ["folder", "file_name"]
 
+# The two values of ``folder``.
+LEVELS = "levels"
+DELIVERIES = "deliveries"
+
 
 def ddl(layout: Layout) -> str:
     """Spell a layout as a schema string."""

@@ -17,8 +17,8 @@ from lowmark.sources import xlsx
 
 _ROWS_PER_BATCH = 10_000
 
-# A file gives its sheet rows and then one receipt: a row without ``row_idx`` that holds the file's
-# size and, if it could not be read, the reason.
+# A share of a file gives its sheet rows and then one receipt: a row without ``row_idx`` that holds
+# the file's size and, if it could not be read, the reason.
 DECODED = pa.schema(
     [
         ("folder", pa.string()),
@@ -39,7 +39,7 @@ def open_folder(location: str) -> tuple[FileSystem, str]:
 
 
 def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn ``folder``, ``location`` and ``file_name`` into ``DECODED`` rows."""
+    """Turn listed files, each with a ``share`` out of ``shares``, into ``DECODED`` rows."""
     ready, ready_rows = [], 0
     for file, filesystem, path in _locate(batches):
         for chunk in _decode_file(file, filesystem, path):
@@ -76,12 +76,12 @@ def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, FileSyste
 
 
 def _decode_file(file: dict, filesystem: FileSystem, path: str) -> list[pa.RecordBatch]:
-    """All of a file or none of it: damage may show only at the end of the sheet."""
+    """All of a share or none of it: damage may show only at the end of the sheet."""
     source = {"folder": file["folder"], "file_name": file["file_name"]}
     chunks, error = [], None
     try:
         with filesystem.open_input_file(path) as stream:
-            sheet = xlsx.active_sheet_rows(stream.read())
+            sheet = xlsx.active_sheet_rows(stream.read(), file["share"], file["shares"])
         rows = ({**source, "row_idx": index, "cells": cells} for index, cells in sheet)
         while chunk := list(islice(rows, _ROWS_PER_BATCH)):
             chunks.append(pa.RecordBatch.from_pylist(chunk, DECODED))

@@ -15,17 +15,16 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from typing import Any, NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lowmark.schemas import Layout, ddl
+from lowmark.sources.concurrency import side_by_side
 from lowmark.sources.filesystem import SharedPath
 
 _SEGMENT_PREFIX = "segment="
@@ -117,26 +116,28 @@ class Version:
 
 
 class Transaction(Version):
-    """The next version while it is being written. It reads its own writes."""
+    """The next version while it is being written.
 
-    def write(self, *changes: Append | Replace) -> None:
-        """Write to one or more tables. The Spark jobs for them run side by side."""
-        with ThreadPoolExecutor(len(changes) or 1) as pool:
-            in_this_job_group = inheritable_thread_target(self.spark)
-            writes = [pool.submit(in_this_job_group(self._write), *change) for change in changes]
-        for change, written in zip(changes, writes):
-            kept = self.segments(change.table) if isinstance(change, Append) else []
-            self._segments[change.table.name] = [*kept, written.result()]
+    It reads its own writes. Several threads may append to one table or write to different ones.
+    """
+
+    def write(self, *changes: Append | Replace) -> list[str]:
+        """Write to one or more tables at the same time, and return the new segments."""
+        segments = side_by_side(self.spark, [partial(self._write, *change) for change in changes])
+        for change, segment in zip(changes, segments):
+            if isinstance(change, Replace):
+                self._segments[change.table.name] = [segment]
+            else:
+                self._segments.setdefault(change.table.name, []).append(segment)
+        return segments
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as written."""
-        self.write(Append(table, rows))
-        return self.last_written(table)
+        return self.read(table, self.write(Append(table, rows)))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table, and return them as written."""
-        self.write(Replace(table, rows))
-        return self.last_written(table)
+        return self.read(table, self.write(Replace(table, rows)))
 
     def attach(self, table: Table, path: str) -> None:
         """Take existing Parquet data into a table where it lies. Columns it lacks read as null."""

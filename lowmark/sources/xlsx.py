@@ -6,16 +6,20 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
-# The size limits of a sheet in the file format. They bound what one task has to decode.
+# The size limits of a sheet in the file format.
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
 
+_BLOCK_BYTES = 128 * 1024
+_STRIPE_ROWS = 2_000
+_NUMBERED_ROW = re.compile(rb'<row r="(\d+)"')
+
 # Built-in number formats that show a date or a time, the East Asian ones included.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
@@ -40,17 +44,27 @@ class UnreadableWorkbook(Exception):
     """The bytes are not a complete XLSX workbook."""
 
 
-def active_sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
-    """Yield the position from 0 and the cells of each row that is not blank."""
+def active_sheet_rows(
+    content: bytes, share: int = 0, shares: int = 1
+) -> Iterator[tuple[int, list[str | None]]]:
+    """Yield the position from 0 and the cells of each row that is not blank.
+
+    Stripes of rows are dealt out in turn to ``shares`` readers, and only one share is yielded.
+    """
+
+    def wanted(first: int, last: int) -> bool:
+        stripes = range(first // _STRIPE_ROWS, last // _STRIPE_ROWS + 1)
+        return not stripes or any(stripe % shares == share for stripe in stripes)
+
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             sheet_part, reader = _open_active_sheet(archive)
             number = 0
-            for row in _elements(archive, sheet_part, "row"):
+            for row in _elements(_skimmed(_blocks(archive, sheet_part), wanted), "row"):
                 previous, number = number, int(row.get("r", number + 1))
                 if not previous < number <= MAX_ROWS:
                     raise ValueError(f"row {number} is out of place")
-                if cells := reader.cells(row):
+                if wanted(number, number) and (cells := reader.cells(row)):
                     yield number - 1, cells
     except _DAMAGE as error:
         raise UnreadableWorkbook(f"{type(error).__name__}: {error}") from error
@@ -105,7 +119,8 @@ def _open_active_sheet(archive: zipfile.ZipFile) -> tuple[str, _CellReader]:
     sheet = book.findall("{*}sheets/{*}sheet")[0 if view is None else int(view.get("activeTab"))]
     (link,) = (value for name, value in sheet.items() if name.endswith("}id"))
 
-    strings = _elements(archive, parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
+    strings_part = parts.get("sharedStrings")
+    strings = _elements(_blocks(archive, strings_part), "si") if strings_part else ()
     from_1904 = any(item.get("date1904") in ("1", "true") for item in book.findall("{*}workbookPr"))
     return parts[link], _CellReader(
         shared_strings=[_joined_text(item) for item in strings],
@@ -135,21 +150,52 @@ def _date_styles(xml: bytes) -> set[str]:
     return {str(index) for index, format_id in enumerate(formats) if shows_date.get(format_id)}
 
 
-def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[Element]:
-    """Stream the elements of one name, dropping the content of each after use."""
-    suffix = "}" + name
+def _blocks(archive: zipfile.ZipFile, part: str) -> Iterator[bytes]:
     with archive.open(part) as xml:
-        for _, element in ElementTree.iterparse(xml):
+        while block := xml.read(_BLOCK_BYTES):
+            yield block
+
+
+def _skimmed(blocks: Iterable[bytes], wanted: Callable[[int, int], bool]) -> Iterator[bytes]:
+    """Cut stretches of unwanted rows out of sheet XML. Inflating is cheap, parsing is not.
+
+    A cut runs from the start of one numbered row to the start of another, so what is left is well
+    formed. After a comment or CDATA section, which could hold anything, nothing more is cut.
+    """
+    is_plain, last_byte = True, b""
+    for block in blocks:
+        is_plain, last_byte = is_plain and b"<!" not in last_byte + block, block[-1:]
+        starts = list(_NUMBERED_ROW.finditer(block)) if is_plain else []
+        if starts and not wanted(int(starts[0][1]), int(starts[-1][1])):
+            block = block[: starts[0].start()] + block[starts[-1].start() :]
+        yield block
+
+
+def _elements(blocks: Iterable[bytes], name: str) -> Iterator[Element]:
+    """Stream the elements of one name, dropping the content of each after use."""
+    parser, suffix = ElementTree.XMLPullParser(), "}" + name
+
+    def finished() -> Iterator[Element]:
+        for _, element in parser.read_events():
             if element.tag.endswith(suffix):
                 yield element
                 element.clear()
 
+    for block in blocks:
+        parser.feed(block)
+        yield from finished()
+    parser.close()
+    yield from finished()
+
 
 def _joined_text(item: Element) -> str:
     """Plain text and formatted pieces as one string, without phonetic guides."""
     namespace = item.tag[:-2]
-    pieces = (item, *item.findall(namespace + "r"))
-    text = "".join(piece.findtext(namespace + "t", "") for piece in pieces)
+    text = item.findtext(namespace + "t", "")
+    for piece in item.findall(namespace + "r"):
+        text += piece.findtext(namespace + "t", "")
+    if "_x" not in text:
+        return text
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
 
 

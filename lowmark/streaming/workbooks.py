@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lowmark.operators.sheets import delivery_data_rows, level_data_rows
-from lowmark.schemas import FILE_KEY, SHEET_ROW
-from lowmark.sources.inbox import DELIVERIES, LEVELS, Inbox, is_skipped, scan_workbooks
+from lowmark.schemas import DELIVERIES, FILE_KEY, LEVELS, SHEET_ROW
+from lowmark.sources.inbox import Inbox, is_skipped, scan_workbooks
 from lowmark.sources.store import Append, Store, Table, Transaction, Version
 from lowmark.sources.workspace import scratch_folder
 from lowmark.streaming.sink import start_job
@@ -67,7 +67,7 @@ def ingest_new_files(inbox: Inbox, store: Store, every: str | None = None) -> St
 
     def land(transaction: Transaction, files: DataFrame) -> None:
         with scratch_folder(store.spark) as scratch:
-            workbooks = scan_workbooks(_not_landed(transaction, files)).saved(scratch)
+            workbooks = scan_workbooks(_not_landed(transaction, files), scratch)
             transaction.write(
                 Append(LANDED_FILES, workbooks.files),
                 Append(LANDED_ROWS[LEVELS], level_data_rows(workbooks.rows_of(LEVELS))),

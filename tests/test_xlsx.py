@@ -1,5 +1,7 @@
 """Decoding single workbooks. The damaged files are made up for the tests."""
 
+import re
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -85,6 +87,24 @@ def test_damage_is_reported_as_unreadable(content):
         decode(content)
 
 
+@pytest.mark.parametrize(
+    ("pattern", "replacement"),
+    [
+        ("^", ""),
+        (r'<row r="\d+"', "<row"),
+        (r'<row r="\d*[1-8]"', "<row"),
+        ("<t>", '<t><![CDATA[<row r="1">]]>'),
+    ],
+    ids=["numbered", "unnumbered", "partly numbered", "markup in text"],
+)
+def test_the_shares_of_a_sheet_add_up_to_it(pattern, replacement):
+    rows = [[f"row {number}", number] for number in range(9_000)]
+    content = package([re.sub(pattern, replacement, sheet_xml(rows))])
+    shares = [list(active_sheet_rows(content, share, 3)) for share in range(3)]
+    assert sorted(row for share in shares for row in share) == decode(content)
+    assert [len(share) for share in shares] == [3_999, 3_001, 2_000]
+
+
 @given(st.data())
 def test_one_changed_byte_never_raises_anything_else(data):
     content = bytearray(workbook([["a", 1], ["b", 2]]))
