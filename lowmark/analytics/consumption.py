@@ -11,6 +11,7 @@ from lowmark.functions.levels import is_low, is_replacement, points_used
 from lowmark.operators.daily_levels import so_far, supply_timeline
 from lowmark.operators.skew import cumulative_counts, lookup, quantile
 from lowmark.schemas import SUPPLY_KEY
+from lowmark.sources.workspace import materialize
 
 _MIN_READINGS_FOR_SLOPE = 3
 
@@ -121,6 +122,7 @@ def consumption_outliers(
         .filter((F.col("readings") >= min_readings) & F.col("product_model_name").isNotNull())
         .withColumn("rate", F.try_divide("points", "days"))
     )
+    rates = materialize(rates, "consumption-rates")
     histogram = rates.groupBy(*peer_key, "rate").agg(
         F.count("*").alias("count"), F.min("points").alias("points"), F.min("days").alias("days")
     )

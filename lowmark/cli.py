@@ -20,6 +20,7 @@ from lowmark.sources.inbox import Inbox
 from lowmark.sources.store import ConcurrentCommit, Store
 from lowmark.sources.tables import Tables
 from lowmark.streaming.service import stream_dispatch_service
+from lowmark.streaming.workbooks import few_listing_tasks
 
 _ROWS_SHOWN = 50
 
@@ -62,15 +63,16 @@ def serve(spark: SparkSession, args: Namespace) -> None:
     """Issue supplies continuously as workbooks, settings and requests arrive."""
     settings = spark.readStream.schema(schemas.ddl(schemas.SCHEDULED_RUN)).parquet(args.settings)
     requests = spark.readStream.schema(schemas.ddl(schemas.REQUEST)).parquet(args.requests)
-    stream_dispatch_service(
-        Inbox(args.levels, args.deliveries),
-        settings,
-        requests,
-        Store(spark, args.store),
-        _catalog(spark, args),
-        today=lambda: _run_date(args),
-        every=args.every,
-    ).awaitTermination()
+    with few_listing_tasks(spark):
+        stream_dispatch_service(
+            Inbox(args.levels, args.deliveries),
+            settings,
+            requests,
+            Store(spark, args.store),
+            _catalog(spark, args),
+            today=lambda: _run_date(args),
+            every=args.every,
+        ).awaitTermination()
 
 
 def validate(spark: SparkSession, args: Namespace) -> DataFrame:

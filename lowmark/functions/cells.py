@@ -51,4 +51,6 @@ def cell_number(cell: Column) -> Column:
     digits = F.trim(cell)
     whole = F.substring_index(digits, ".", 1).try_cast("int")
     carry = digits.rlike(r"^\d++\.0*+[1-9]").cast("int")
-    return F.when(digits.rlike(r"^-?\d++(\.\d++)?\z"), F.try_add(whole, carry))
+    # Most level cells spell "no value", which is much quicker to look up than to match.
+    is_number = ~cell.isin(*NULL_TOKENS) & digits.rlike(r"^-?\d++(\.\d++)?\z")
+    return F.when(is_number, F.try_add(whole, carry))

@@ -15,6 +15,8 @@ from lowmark.functions.levels import percentage
 from lowmark.operators.snapshots import dated, explode_supplies, filter_applicable, of_devices
 from lowmark.schemas import SUPPLY_KEY
 
+_STEP = ("level", "previous_level", "previous_date")
+
 
 def supply_timeline() -> WindowSpec:
     """A supply's rows by report date."""
@@ -46,17 +48,40 @@ def with_previous_reading(days: DataFrame, catalog: Catalog) -> DataFrame:
     The previous reading is the supply's, however many days back. It is found before the snapshots
     are unpivoted, so one row per device and day is shuffled and sorted, not one per supply.
     """
-    earlier_days = (
-        "OVER (PARTITION BY serial_number ORDER BY report_date "
-        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    steps = _with_earlier_readings(days, catalog, "report_date")
+    return filter_applicable(explode_supplies(steps, catalog, *_STEP))
+
+
+def levels_as_of(days: DataFrame, asked: DataFrame, catalog: Catalog) -> DataFrame:
+    """Each supply's last ``level`` and its ``level_date``, for the devices and days asked about.
+
+    ``asked`` has a ``serial_number`` and a ``day``. Each distinct pair joins the device's daily
+    snapshots as an empty one at the end of that day, whose previous readings are the answer.
+    """
+    questions = asked.select("serial_number", "day").dropna().distinct()
+    merged = days.unionByName(
+        questions.withColumn("report_date", F.col("day")), allowMissingColumns=True
+    )
+    answers = _with_earlier_readings(merged, catalog, "report_date, day NULLS FIRST")
+    return (
+        explode_supplies(answers.filter(F.col("day").isNotNull()), catalog, *_STEP)
+        .filter(F.col("previous_level").isNotNull())
+        .selectExpr(*SUPPLY_KEY, "day", "previous_level AS level", "previous_date AS level_date")
+    )
+
+
+def _with_earlier_readings(days: DataFrame, catalog: Catalog, order: str) -> DataFrame:
+    """Replace the level columns by the arrays that ``_STEP`` names."""
+    earlier = (
+        f" OVER (PARTITION BY serial_number ORDER BY {order}"
+        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     )
     arrays = {
-        "level": "{cell}",
-        "previous_level": "last({cell}, true) " + earlier_days,
-        "previous_date": "max(IF({cell} IS NULL, NULL, report_date)) " + earlier_days,
+        "level": catalog.array("{cell}"),
+        "previous_level": catalog.array("last({cell}, true)" + earlier),
+        "previous_date": catalog.array("max(IF({cell} IS NULL, NULL, report_date))" + earlier),
     }
-    packed = days.withColumns({name: catalog.array(item) for name, item in arrays.items()})
-    return filter_applicable(explode_supplies(packed.drop(*catalog.columns), catalog, *arrays))
+    return days.withColumns(arrays).drop(*catalog.columns)
 
 
 def level_steps(

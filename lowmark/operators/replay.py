@@ -111,7 +111,7 @@ def with_delivered(devices: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def supplies_by_day(devices: DataFrame, deliveries: DataFrame, catalog: Catalog) -> DataFrame:
     """Unpivot ``devices_by_day`` to the tracked supplies, and add ``delivered``."""
-    arrays = ("level", "previous_level", "last_reading", "since")
+    arrays = ("level", "previous_level", "since")
     supplies = explode_supplies(with_delivered(devices, deliveries), catalog, *arrays)
     return supplies.filter(F.col("since").isNotNull())
 

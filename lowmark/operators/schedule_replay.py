@@ -15,15 +15,16 @@ from dataclasses import dataclass
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lowmark.catalog import Catalog
-from lowmark.functions.levels import has_risen, is_low, sanitized
+from lowmark.functions.levels import has_risen, is_low, is_pending, sanitized
 from lowmark.operators.daily_levels import so_far
 from lowmark.operators.deliveries import typed_products
-from lowmark.operators.replay import devices_by_day, supplies_by_day, with_first_day
+from lowmark.operators.replay import devices_by_day, with_delivered, with_first_day
 from lowmark.operators.skew import lookup
+from lowmark.operators.snapshots import explode_supplies
 from lowmark.schemas import SCHEDULED_RUN, SUPPLY_KEY, Layout, ddl
 
 
@@ -78,38 +79,64 @@ class Schedule:
 def replay_states(
     snapshots: DataFrame, deliveries: DataFrame, catalog: Catalog, schedule: Schedule
 ) -> DataFrame:
-    """Every tracked supply after every run, each run seeing only what was loaded by its date.
+    """The supplies that each run lists, and all tracked supplies after the run that ``is_last``.
 
-    A row has the flag and count, the ``product_level`` with the day it was ``stored_on``, the day
-    the supply is tracked ``since``, and the ``ingest_order`` of the snapshot that the run saw.
+    A run sees only what was loaded by its date. A row has the flag and count, the ``product_level``
+    with the day it was ``stored_on``, the day the supply is tracked ``since``, and the
+    ``ingest_order`` of the snapshot that the run saw.
     """
-    devices = devices_by_day(snapshots, catalog, schedule.dates, as_loaded=True)
-    at_start = with_first_day(deliveries, F.col("load_date"), schedule.dates[:1])
-    rows = supplies_by_day(devices, at_start, catalog).join(F.broadcast(schedule.runs), "day")
-
-    runs = Window.partitionBy(*SUPPLY_KEY).orderBy("day", "run_id")
-    spared = F.col("delivered") & (F.col("judgements") == 1)
-    to_store = F.struct(F.col("run_date").alias("on"), sanitized("last_reading").alias("level"))
-    judged = rows.withColumns(
-        {
-            "flag": is_low("level", F.col("threshold")) & ~spared,
-            "stored": F.last(F.when(F.col("stores_levels"), to_store), True).over(so_far(runs)),
-        }
+    arrays = ("since", "level", "previous_level", "stored", "previous_stored")
+    devices = _devices_by_run(snapshots, deliveries, catalog, schedule)
+    flag = is_low("level", F.col("flags_below"))
+    was_flagged = is_low("previous_level", F.col("previous_flags_below"))
+    resets = (F.col("judges") & ~was_flagged) | has_risen("level", sanitized("previous_stored"))
+
+    # A stretch of flagged runs opens with a reset, so the runs before it need not be sorted.
+    supplies = explode_supplies(devices, catalog, *arrays).filter(
+        F.col("since").isNotNull() & (flag | (F.col("day") == len(schedule.dates) - 1))
     )
-    was_clear = ~F.lag("flag", default=False).over(runs)
-    resets = (F.col("judges") & was_clear) | has_risen("level", F.lag("stored.level").over(runs))
-    counted_from = F.max(F.when(F.col("resets"), F.col("judgements_by_night"))).over(so_far(runs))
-    count = F.greatest(F.col("judgements") - counted_from, F.lit(0))
-    return judged.withColumn("resets", resets).select(
+    runs = so_far(Window.partitionBy(*SUPPLY_KEY).orderBy("day", "run_id"))
+    counted_from = F.max(F.when(resets, F.col("judgements_by_night"))).over(runs)
+    return supplies.select(
         *SCHEDULED_RUN,
         "is_last",
         *SUPPLY_KEY,
         "since",
         "ingest_order",
-        F.col("flag").cast("int").alias("need_refill"),
-        count.cast("int").alias("need_refill_count"),
-        F.col("stored.level").alias("product_level"),
-        F.col("stored.on").alias("stored_on"),
+        flag.cast("int").alias("need_refill"),
+        F.greatest(F.col("judgements") - counted_from, F.lit(0)).alias("need_refill_count"),
+        sanitized("stored").alias("product_level"),
+        F.when(F.col("stored").isNotNull(), F.col("stored_on")).alias("stored_on"),
+    ).filter(is_pending() | F.col("is_last"))
+
+
+def _devices_by_run(
+    snapshots: DataFrame, deliveries: DataFrame, catalog: Catalog, schedule: Schedule
+) -> DataFrame:
+    """Each device at each run, with the levels ``stored`` after it and the run before's values.
+
+    ``flags_below`` is the run's threshold, or null while the first run's rule spares the device.
+    """
+    devices = devices_by_day(snapshots, catalog, schedule.dates, as_loaded=True)
+    at_start = with_first_day(deliveries, F.col("load_date"), schedule.dates[:1])
+    runs = Window.partitionBy("serial_number").orderBy("day", "run_id")
+    spared = F.col("delivered") & (F.col("judgements") == 1)
+
+    def when_last_stored(name: str) -> Column:
+        return F.last(F.when(F.col("stores_levels"), F.col(name)), True).over(so_far(runs))
+
+    compared = ("level", "stored", "flags_below")
+    return (
+        with_delivered(devices, at_start)
+        .join(F.broadcast(schedule.runs), "day")
+        .withColumns(
+            {
+                "flags_below": F.when(~spared, F.col("threshold")),
+                "stored": when_last_stored("last_reading"),
+                "stored_on": when_last_stored("run_date"),
+            }
+        )
+        .withColumns({f"previous_{name}": F.lag(name).over(runs) for name in compared})
     )
 
 

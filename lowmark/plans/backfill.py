@@ -32,7 +32,7 @@ def replay_run_schedule(
     schedule = Schedule.from_table(runs)
     states = replay_states(snapshots, deliveries, catalog, schedule)
     with scratch_folder(store.spark) as scratch, store.transaction() as transaction:
-        states = materialize(states.filter(is_pending() | F.col("is_last")), "states", scratch)
+        states = materialize(states, "states", scratch)
         final = states.filter("is_last")
         named = final.join(names_at_registration(final, deliveries, schedule), SUPPLY_KEY, "left")
         stored = final.filter(F.col("stored_on").isNotNull())

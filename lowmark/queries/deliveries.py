@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lowmark.analytics import demand, identity, shipments
 from lowmark.operators import deliveries
-from lowmark.operators.daily_levels import daily_percentages, level_steps
-from lowmark.operators.snapshots import readings
+from lowmark.operators.daily_levels import level_steps
 from lowmark.operators.status import tracked_devices
 from lowmark.plans.ingest import repair_deliveries
 from lowmark.queries.common import RUN_DATE, THRESHOLD, store_with
@@ -99,8 +98,8 @@ def duplicate_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def level_at_order(spark: SparkSession, tables_dir: str, threshold: int = THRESHOLD) -> DataFrame:
     """Each line with its supply's level on the order day, to spot shipments sent too early."""
     tables = Tables(spark, tables_dir)
-    levels = readings(daily_percentages(tables.snapshots(), tables.catalog), tables.catalog)
-    return shipments.level_at_order(levels, _shipments(tables), threshold)
+    lines = _shipments(tables)
+    return shipments.level_at_order(tables.snapshots(), lines, tables.catalog, threshold)
 
 
 def spare_stock_on_site(

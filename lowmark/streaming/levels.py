@@ -25,7 +25,7 @@ from lowmark.operators.snapshots import (
 from lowmark.plans.service_tables import LEVEL_HISTORY, REPEATED_SNAPSHOTS
 from lowmark.schemas import SNAPSHOT_KEY, SUPPLY, SUPPLY_KEY
 from lowmark.sources.store import Append, Replace, Store, Table, Transaction
-from lowmark.sources.workspace import cached
+from lowmark.sources.workspace import cached, materialize, scratch_folder
 from lowmark.streaming.sink import start_job
 
 _SOURCE = {"report_date": "date", "snapshot_id": "bigint"}
@@ -135,10 +135,14 @@ def stream_snapshot_dedup(
                 "row_idx": F.lit(None),
             }
         )
-        seen = keys_in_history(rows, transaction.read(LEVEL_HISTORY))
-        taken = seen.withColumn("first_copy", F.lit(None))
-        with cached(upsert(repeated_keys(rows), taken, SNAPSHOT_KEY)) as contested:
-            accepted, rejected = split_repeats(rows, contested)
+        with scratch_folder(store.spark) as scratch:
+            # Spark cannot prune the columns of a batch, so its keys are set apart once.
+            keys = rows.select("report_date", "ingest_order", *SNAPSHOT_KEY)
+            keys = materialize(keys, "keys", scratch)
+            seen = keys_in_history(keys, transaction.read(LEVEL_HISTORY))
+            taken = seen.withColumn("first_copy", F.lit(None))
+            contested = upsert(repeated_keys(keys), taken, SNAPSHOT_KEY)
+            accepted, rejected = split_repeats(rows, materialize(contested, "contested", scratch))
             transaction.write(Append(LEVEL_HISTORY, accepted), Append(REPEATED_SNAPSHOTS, rejected))
 
     return start_job("snapshot_dedup", parse_report_date(snapshots), store, apply_batch, every)

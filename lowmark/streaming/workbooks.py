@@ -1,5 +1,7 @@
 """The input folders as a stream of files."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,20 @@ _ANY_AGE = "36500d"
 # The names that Spark's file sources take for their own bookkeeping and never list.
 _HIDDEN_NAME = r"^[._]|\._COPYING_$"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within this block, Spark looks a batch's files up in one task per core, not one per file."""
+    before = spark.conf.get(_LISTING_TASKS, None)
+    spark.conf.set(_LISTING_TASKS, before or spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_LISTING_TASKS)
+
 
 def watch_inbox(spark: SparkSession, inbox: Inbox) -> DataFrame:
     """A stream of new files, shaped like ``Inbox.files``. Their content is not read here."""
