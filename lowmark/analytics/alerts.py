@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lowmark.catalog import Catalog
-from lowmark.functions.levels import is_low
+from lowmark.functions.levels import is_low, is_pending
 from lowmark.operators.constants import one_row
 from lowmark.operators.replay import (
     date_of_day,
@@ -18,6 +18,7 @@ from lowmark.operators.replay import (
     with_delivered,
 )
 from lowmark.operators.snapshots import explode_supplies
+from lowmark.operators.transitions import rethreshold_transition
 from lowmark.schemas import SUPPLY_KEY
 
 
@@ -85,6 +86,27 @@ def threshold_backtest(
     return every_row.join(totals, key, "left").fillna(0)
 
 
+def threshold_change_preview(
+    supplies: DataFrame, thresholds: Sequence[int], run_date: date
+) -> DataFrame:
+    """Per candidate threshold and goods type, how changing to it would change the pending supplies.
+
+    ``supplies`` are status rows with their current and their stored level.
+    """
+    candidates = F.explode(F.lit(sorted(set(thresholds)))).alias("threshold")
+    trials = supplies.select("*", is_pending().alias("was_pending"), candidates)
+    was_pending = F.col("was_pending")
+    return (
+        rethreshold_transition(trials, F.col("threshold"), run_date)
+        .groupBy("threshold", "goods_type")
+        .agg(
+            F.count_if(is_pending()).alias("pending"),
+            F.count_if(is_pending() & ~was_pending).alias("added"),
+            F.count_if(was_pending & ~is_pending()).alias("dropped"),
+        )
+    )
+
+
 def late_data_corrections(
     snapshots: DataFrame,
     deliveries: DataFrame,

@@ -1,7 +1,7 @@
 """How supplies are used up and replaced, read from their daily levels.
 
-Each function takes the rows of ``lowmark.operators.daily_levels.level_steps``. Those are
-partitioned by device, so the windows and aggregates per supply below add no shuffle.
+``steps`` are the rows of ``lowmark.operators.daily_levels.level_steps``. Those are partitioned by
+device, so the windows and aggregates per supply below add no shuffle.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -13,6 +13,9 @@ from lowmark.operators.skew import cumulative_counts, lookup, quantile
 from lowmark.schemas import SUPPLY_KEY
 from lowmark.sources.workspace import materialize
 
+# Supplies that should wear at about the same pace.
+PEERS = ["product_model_name", "goods_type"]
+
 _MIN_READINGS_FOR_SLOPE = 3
 
 
@@ -95,16 +98,13 @@ def days_to_empty(steps: DataFrame) -> DataFrame:
     return trends.withColumn("days_left", F.when(F.col("slope") < 0, y / -F.col("slope")))
 
 
-def consumption_outliers(
-    steps: DataFrame, factor: int = 3, min_readings: int = 7, min_peers: int = 5
-) -> DataFrame:
-    """Supplies that drain more than ``factor`` times as fast as the median of their model and type.
+def consumption_rates(steps: DataFrame, min_readings: int = 7) -> DataFrame:
+    """Each supply's ``rate``: the ``points`` it used over the ``days`` it was watched.
 
-    The steps must carry ``product_model_name``. The median is read off a histogram of rates, so a
-    very common model is never sorted supply by supply, and rates are compared as exact fractions.
+    The steps must carry ``product_model_name``; a supply counts under that of its last level. Those
+    with few readings or no model are left out.
     """
-    peer_key = ["product_model_name", "goods_type"]
-    rates = (
+    return (
         steps.groupBy(*SUPPLY_KEY, "product_model_name")
         .agg(
             F.count("*").alias("readings"),
@@ -122,13 +122,21 @@ def consumption_outliers(
         .filter((F.col("readings") >= min_readings) & F.col("product_model_name").isNotNull())
         .withColumn("rate", F.try_divide("points", "days"))
     )
+
+
+def consumption_outliers(rates: DataFrame, factor: int = 3, min_peers: int = 5) -> DataFrame:
+    """Supplies that drain more than ``factor`` times as fast as the median of their model and type.
+
+    The median is read off a histogram of the ``consumption_rates``, so a very common model is never
+    sorted supply by supply. Rates are compared as exact fractions.
+    """
     rates = materialize(rates, "consumption-rates")
-    histogram = rates.groupBy(*peer_key, "rate").agg(
+    histogram = rates.groupBy(*PEERS, "rate").agg(
         F.count("*").alias("count"), F.min("points").alias("points"), F.min("days").alias("days")
     )
     medians = (
-        cumulative_counts(histogram, peer_key, "rate")
-        .groupBy(*peer_key)
+        cumulative_counts(histogram, PEERS, "rate")
+        .groupBy(*PEERS)
         .agg(
             quantile(F.struct("rate", "points", "days"), 50).alias("median"),
             F.sum("count").alias("peers"),
@@ -137,7 +145,7 @@ def consumption_outliers(
     )
     drains = F.expr("points * median.days") > factor * F.expr("median.points * days")
     return (
-        lookup(rates, medians, peer_key, "inner")
+        lookup(rates, medians, PEERS, "inner")
         .filter(drains)
         .select(
             *SUPPLY_KEY,

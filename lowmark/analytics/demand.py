@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lowmark.analytics.consumption import PEERS
 from lowmark.operators.deliveries import as_shipments, lead_days
 from lowmark.operators.skew import cumulative_counts, lookup, quantile
 from lowmark.operators.status import attach_device
@@ -26,6 +27,28 @@ def delivery_lead_times(shipments: DataFrame, snapshots: DataFrame) -> DataFrame
     )
 
 
+def reorder_points(rates: DataFrame, shipments: DataFrame, percent: int = 90) -> DataFrame:
+    """Per model and goods type, the level at which a supply must be ordered so as not to run empty.
+
+    That is what a heavy user gets through during a slow delivery, both taken at the given
+    percentile of the ``consumption_rates`` and of the type's lead times. It is null for a type that
+    has no usable delivery.
+    """
+    paces = (
+        cumulative_counts(rates.groupBy(*PEERS, "rate").count(), PEERS, "rate")
+        .groupBy(*PEERS)
+        .agg(F.sum("count").alias("supplies"), quantile(F.col("rate"), percent).alias("rate"))
+    )
+    lead_times = shipments.groupBy("goods_type", lead_days().alias("days")).count()
+    waits = (
+        cumulative_counts(lead_times, ["goods_type"], "days")
+        .groupBy("goods_type")
+        .agg(quantile(F.col("days"), percent).alias("lead_days"))
+    )
+    reorder_level = F.ceil(F.col("rate") * F.col("lead_days"))
+    return lookup(paces, waits, ["goods_type"]).withColumn("reorder_level", reorder_level)
+
+
 def monthly_product_demand(deliveries: DataFrame) -> DataFrame:
     """Units ordered per product and month, with their rank and the change on the month before.
 

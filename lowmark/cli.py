@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lowmark import schemas
 from lowmark.catalog import DEFAULT_CATALOG, Catalog
-from lowmark.functions.levels import DEFAULT_THRESHOLD
 from lowmark.operators.status import lookup_refill_flag
 from lowmark.plans import ingest, maintenance, runs, service_tables
 from lowmark.queries.index import queries_by_name
@@ -39,6 +38,7 @@ _ARGUMENTS = {
     "--single-file": {"action": "store_true", "help": "export one plain file instead of a folder"},
     "--every": {"help": "keep running at this interval, such as '5 minutes' (default: catch up)"},
     "--output": {"help": "write the result here as Parquet instead of showing its first rows"},
+    "--keep": {"type": int, "default": 30, "help": "versions to keep readable (default: 30)"},
     "--yes": {"action": "store_true", "required": True, "help": "confirm emptying all tables"},
     "serial_number": {"help": "the device"},
     "goods_type": {"help": "the supply's label in the catalog"},
@@ -78,7 +78,7 @@ def serve(spark: SparkSession, args: Namespace) -> None:
 def validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Say of each waiting file whether it would load, without loading anything."""
     version = Store(spark, args.store).current()
-    waiting = ingest.not_loaded(version, Inbox(args.levels, args.deliveries).files(spark))
+    waiting = ingest.waiting_files(version, Inbox(args.levels, args.deliveries))
     return ingest.validate_inbox(waiting, service_tables.level_history(version))
 
 
@@ -129,6 +129,12 @@ def dedupe(spark: SparkSession, args: Namespace) -> DataFrame:
     return maintenance.dedupe_level_history(Store(spark, args.store))
 
 
+def stale(spark: SparkSession, args: Namespace) -> None:
+    """List the store's folders that recent versions no longer need. Nothing is removed."""
+    for folder in Store(spark, args.store).stale_folders(args.keep):
+        print(folder)
+
+
 def dump(spark: SparkSession, args: Namespace) -> None:
     """Export the store as a folder of tables for the query command."""
     version = Store(spark, args.store).current()
@@ -158,6 +164,7 @@ _COMMANDS = {
     adopt: ("--store", "--tables", "--threshold"),
     compact: ("--store",),
     dedupe: ("--store", "--output"),
+    stale: ("--store", "--keep"),
     dump: ("--store", "--tables", "--catalog"),
     query: ("name", "--tables", "--threshold", "--date", "--output"),
 }
@@ -212,7 +219,7 @@ def _threshold(store: Store, args: Namespace) -> int:
     """Leaving the option out must never count as a change of threshold."""
     if args.threshold is not None:
         return args.threshold
-    return service_tables.stored_threshold(store.current()) or DEFAULT_THRESHOLD
+    return service_tables.threshold_in_force(store.current())
 
 
 def _run_date(args: Namespace) -> date:

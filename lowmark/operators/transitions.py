@@ -87,7 +87,7 @@ def first_run_transition(status: DataFrame, threshold: int, run_date: date) -> D
     return _judge(marked, due, low & never_delivered, run_date)
 
 
-def rethreshold_transition(status: DataFrame, threshold: int, run_date: date) -> DataFrame:
+def rethreshold_transition(status: DataFrame, threshold: Column | int, run_date: date) -> DataFrame:
     """Withdraw today's alerts and judge every supply at a new threshold, whatever its date."""
     withdrawn = retract_pending(status, run_date)
     judged = _judge(withdrawn, F.lit(True), is_low("level", threshold), run_date)

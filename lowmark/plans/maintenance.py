@@ -54,7 +54,10 @@ def adopt_tables(
     """
     with store.transaction() as transaction:
         for name in names:
-            transaction.attach(_ADOPTABLE[name], tables.path(name))
+            table = _ADOPTABLE[name]
+            if transaction.segments(table) and not transaction.read(table).isEmpty():
+                raise ValueError(f"{store.root} holds rows of {name} already")
+            transaction.attach(table, tables.path(name))
         if threshold is not None:
             set_threshold(transaction, threshold)
 

@@ -32,6 +32,7 @@ from lowmark.plans.service_tables import (
     refresh_live_snapshots,
     set_threshold,
 )
+from lowmark.schemas import FILE_KEY
 from lowmark.sources.dispatch_csv import export_report_csv
 from lowmark.sources.inbox import Inbox
 from lowmark.sources.store import Replace, Store, Transaction
@@ -175,4 +176,5 @@ def _run(
         export_path = export_report_csv(report, export_dir, run_date, options.single_file)
         options.progress(Step.LIST_EXPORTED)
     options.progress(Step.COMMITTED)
-    return RunResult(kind, report, export_path, refused(verdicts))
+    refused_files = refused(verdicts).select(*FILE_KEY, "verdict", "error")
+    return RunResult(kind, report, export_path, refused_files)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lowmark import schemas
 from lowmark.catalog import DEFAULT_CATALOG, Catalog
+from lowmark.functions.levels import DEFAULT_THRESHOLD
 from lowmark.operators.constants import one_row
 from lowmark.operators.report import LISTED_ATTRIBUTES, dispatch_report
 from lowmark.operators.snapshots import live_snapshots, parse_report_date
@@ -42,6 +43,9 @@ FILE_LEDGER = Table(
         "verdict": "string",
         "data_rows": "bigint",
         "error": "string",
+        "size_bytes": "bigint",
+        "modified_ns": "bigint",
+        "digest": "string",
     },
 )
 
@@ -77,6 +81,12 @@ def stored_threshold(version: Version) -> int:
     return INITIAL_THRESHOLD if row is None else row.threshold
 
 
+def threshold_in_force(version: Version) -> int:
+    """The threshold for a run that names none: the stored one, or the default in a new store."""
+    stored = stored_threshold(version)
+    return DEFAULT_THRESHOLD if stored == INITIAL_THRESHOLD else stored
+
+
 def set_threshold(transaction: Transaction, threshold: int) -> bool:
     """Store the threshold, and say whether it differs from the one stored before."""
     changed = threshold != stored_threshold(transaction)

@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lowmark.analytics import alerts
 from lowmark.operators import daily_levels, replay
-from lowmark.queries.common import THRESHOLD
+from lowmark.queries.common import CANDIDATE_THRESHOLDS, THRESHOLD
 from lowmark.sources.tables import Tables
 from lowmark.sources.workspace import new_folder, write_table
 
-CANDIDATE_THRESHOLDS = tuple(range(10, 55, 5))
-
 
 def _on_each_run_date(
     job: Callable[..., DataFrame], tables: Tables, threshold: int | Sequence[int]

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lowmark.analytics import demand, identity, shipments
+from lowmark.analytics import consumption, demand, identity, shipments
 from lowmark.operators import deliveries
 from lowmark.operators.daily_levels import level_steps
 from lowmark.operators.status import tracked_devices
@@ -129,6 +129,13 @@ def delivery_lead_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return demand.delivery_lead_times(_shipments(tables), tables.snapshots())
 
 
+def reorder_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The level at which each model's supplies must be ordered to arrive before they run empty."""
+    tables = Tables(spark, tables_dir)
+    steps = level_steps(tables.snapshots(), tables.catalog, ["product_model_name"])
+    return demand.reorder_points(consumption.consumption_rates(steps), _shipments(tables))
+
+
 def monthly_product_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units ordered per product and month, with rank and change."""
     return demand.monthly_product_demand(Tables(spark, tables_dir).deliveries())

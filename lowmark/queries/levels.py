@@ -84,4 +84,5 @@ def days_to_empty(spark: SparkSession, tables_dir: str, run_date: date = RUN_DAT
 
 def consumption_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The supplies that drain far faster than on other devices of the same model."""
-    return consumption.consumption_outliers(_steps(spark, tables_dir, "product_model_name"))
+    rates = consumption.consumption_rates(_steps(spark, tables_dir, "product_model_name"))
+    return consumption.consumption_outliers(rates)

@@ -1,12 +1,4 @@
-WITH rates AS (
-    SELECT serial_number, goods_type,
-           arg_max_null(product_model_name, report_date) AS product_model_name,
-           sum(greatest(previous_level - level, 0)) AS points,
-           max(report_date) - min(report_date) AS span
-    FROM daily_levels
-    GROUP BY serial_number, goods_type
-    HAVING count(*) >= 7
-), medians AS (
+WITH medians AS (
     SELECT *, count(*) OVER (PARTITION BY product_model_name, goods_type) AS peers
     FROM rates
     QUALIFY row_number() OVER (PARTITION BY product_model_name, goods_type ORDER BY points / span)

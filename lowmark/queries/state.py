@@ -1,16 +1,17 @@
 """The single steps of a run, applied to the saved alert state, and views of that state."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lowmark.analytics import quality
+from lowmark.analytics import alerts, quality
 from lowmark.functions.levels import is_pending
 from lowmark.operators import deliveries, report, status, transitions
 from lowmark.plans import maintenance, service_tables
 from lowmark.plans.service_tables import DELIVER_STATUS, PRODUCT_LEVEL
-from lowmark.queries.common import RUN_DATE, STATE, THRESHOLD, store_with
+from lowmark.queries.common import CANDIDATE_THRESHOLDS, RUN_DATE, STATE, THRESHOLD, store_with
 from lowmark.schemas import STATUS
 from lowmark.sources.tables import Tables
 
@@ -103,6 +104,17 @@ def set_threshold(
     )
 
 
+def threshold_change_preview(
+    spark: SparkSession,
+    tables_dir: str,
+    thresholds: Sequence[int] = CANDIDATE_THRESHOLDS,
+    run_date: date = RUN_DATE,
+) -> DataFrame:
+    """What a change to each candidate threshold would add to today's list and drop from it."""
+    supplies = _with_both_levels(Tables(spark, tables_dir), run_date)
+    return alerts.threshold_change_preview(supplies, thresholds, run_date)
+
+
 def reset_on_refill(spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The saved state with the count zeroed wherever the level is above the stored one."""
     supplies = _with_both_levels(Tables(spark, tables_dir), run_date)

@@ -4,6 +4,7 @@ Spark's own file sources pass over empty files and names that start with ``_`` o
 told by a table which files to open, and have no sink for raw bytes. These functions fill the gaps.
 """
 
+import hashlib
 import sys
 from collections.abc import Iterator
 from itertools import islice
@@ -18,7 +19,7 @@ from lowmark.sources import xlsx
 _ROWS_PER_BATCH = 10_000
 
 # A share of a file gives its sheet rows and then one receipt: a row without ``row_idx`` that holds
-# the file's size and, if it could not be read, the reason.
+# what identifies the file's content and, if it could not be read, the reason.
 DECODED = pa.schema(
     [
         ("folder", pa.string()),
@@ -26,6 +27,8 @@ DECODED = pa.schema(
         ("row_idx", pa.int64()),
         ("cells", pa.list_(pa.string())),
         ("size_bytes", pa.int64()),
+        ("modified_ns", pa.int64()),
+        ("digest", pa.string()),
         ("error", pa.string()),
     ]
 )
@@ -78,16 +81,18 @@ def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, FileSyste
 def _decode_file(file: dict, filesystem: FileSystem, path: str) -> list[pa.RecordBatch]:
     """All of a share or none of it: damage may show only at the end of the sheet."""
     source = {"folder": file["folder"], "file_name": file["file_name"]}
-    chunks, error = [], None
+    receipt = {**source, "size_bytes": file["size_bytes"], "modified_ns": file["modified_ns"]}
+    chunks = []
     try:
         with filesystem.open_input_file(path) as stream:
-            sheet = xlsx.active_sheet_rows(stream.read(), file["share"], file["shares"])
+            content = stream.read()
+        receipt["digest"] = hashlib.sha256(content).hexdigest()
+        sheet = xlsx.active_sheet_rows(content, file["share"], file["shares"])
         rows = ({**source, "row_idx": index, "cells": cells} for index, cells in sheet)
         while chunk := list(islice(rows, _ROWS_PER_BATCH)):
             chunks.append(pa.RecordBatch.from_pylist(chunk, DECODED))
     except (xlsx.UnreadableWorkbook, FileNotFoundError) as failure:
-        chunks, error = [], str(failure)
-    receipt = {**source, "size_bytes": file["size_bytes"], "error": error}
+        chunks, receipt["error"] = [], str(failure)
     return [*chunks, pa.RecordBatch.from_pylist([receipt], DECODED)]
 
 

@@ -12,6 +12,7 @@ unlisted folders behind, and nothing is overwritten or removed::
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
@@ -27,7 +28,7 @@ from lowmark.schemas import Layout, ddl
 from lowmark.sources.concurrency import side_by_side
 from lowmark.sources.filesystem import SharedPath
 
-_SEGMENT_PREFIX = "segment="
+_SEGMENT = re.compile(r"segment=(\d+)-[0-9a-f]+")
 
 
 class ConcurrentCommit(RuntimeError):
@@ -100,8 +101,8 @@ class Version:
         """The rows of a table, or of some of its segments. An unwritten table is empty."""
         segments = self.segments(table) if segments is None else segments
         folder = f"{self.store.root}/{table.name}"
-        own = [f"{folder}/{name}" for name in segments if name.startswith(_SEGMENT_PREFIX)]
-        attached = [name for name in segments if not name.startswith(_SEGMENT_PREFIX)]
+        own = [f"{folder}/{name}" for name in segments if _SEGMENT.fullmatch(name)]
+        attached = [name for name in segments if not _SEGMENT.fullmatch(name)]
         scans = []
         if own:
             scan = self.spark.read.schema(table.schema).option("basePath", folder).parquet(*own)
@@ -163,7 +164,7 @@ class Transaction(Version):
             raise ConcurrentCommit(f"Version {self.number} of {self.store.root} exists") from error
 
     def _write(self, table: Table, rows: DataFrame) -> str:
-        segment = f"{_SEGMENT_PREFIX}{self.number}-{uuid.uuid4().hex}"
+        segment = f"segment={self.number}-{uuid.uuid4().hex}"
         rows = table.conform(rows)
         if table.partition_by:
             # Few files per partition, while a partition that holds most rows is still split.
@@ -204,6 +205,25 @@ class Store:
         yield transaction
         transaction.commit()
 
+    def stale_folders(self, keep_versions: int) -> list[str]:
+        """The segments that none of the newest versions lists and no running job can commit."""
+        if keep_versions < 1:
+            raise ValueError("At least the current version must be kept")
+        newest = self._newest()
+        kept = range(max(newest - keep_versions, 0) + 1, newest + 1)
+        in_use = set()
+        for number in kept:
+            in_use.update(*self._manifest(number)["segments"].values())
+        folders = [self.root / name for name in self.root.names() if not name.startswith("_")]
+        return [
+            f"{folder}/{name}"
+            for folder in folders
+            for name in folder.names()
+            if (written_for := _SEGMENT.fullmatch(name))
+            and int(written_for[1]) <= newest
+            and name not in in_use
+        ]
+
     def _manifest(self, number: int) -> dict[str, Any]:
         if number == 0:
             return {"segments": {}, "properties": {}}

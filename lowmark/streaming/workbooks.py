@@ -58,13 +58,14 @@ def watch_inbox(spark: SparkSession, inbox: Inbox) -> DataFrame:
             F.lit(location).alias("location"),
             name.alias("file_name"),
             F.col("length").alias("size_bytes"),
+            (F.unix_micros("modificationTime") * 1000).alias("modified_ns"),
         )
         for folder, location in inbox.locations(spark).items()
     ]
     return reduce(DataFrame.union, streams)
 
 
-def files_of_batch(arrivals: DataFrame, inbox: Inbox) -> DataFrame:
+def _files_of_batch(arrivals: DataFrame, inbox: Inbox) -> DataFrame:
     """A batch of ``watch_inbox`` with each file once, and with the files that it overlooks.
 
     A file stream never reports empty files or hidden names, and it repeats a folder's files when
@@ -72,7 +73,7 @@ def files_of_batch(arrivals: DataFrame, inbox: Inbox) -> DataFrame:
     """
     overlooked = (F.col("size_bytes") == 0) | F.col("file_name").rlike(_HIDDEN_NAME)
     files = arrivals.unionByName(inbox.files(arrivals.sparkSession).filter(overlooked))
-    return files.groupBy(*FILE_KEY, "location").agg(F.max("size_bytes").alias("size_bytes"))
+    return files.dropDuplicates(FILE_KEY)
 
 
 def ingest_new_files(inbox: Inbox, store: Store, every: str | None = None) -> StreamingQuery:
@@ -91,7 +92,7 @@ def ingest_new_files(inbox: Inbox, store: Store, every: str | None = None) -> St
             )
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
-        land(transaction, files_of_batch(batch, inbox))
+        land(transaction, _files_of_batch(batch, inbox))
 
     # A hidden name starts no batch, so those that came since the last one are taken now.
     hidden = inbox.files(store.spark).filter(F.col("file_name").rlike(_HIDDEN_NAME) & ~is_skipped())

@@ -42,7 +42,10 @@ def test_from_workbooks_to_a_list_and_a_report(spark, lowmark, tmp_path):
     lowmark("query", "low_without_delivery", *tables, "--threshold", 10, "--output", output)
     assert tuples(spark.read.parquet(str(output)), "serial_number", "level") == [("B", 7)]
 
+    with pytest.raises(SystemExit):
+        lowmark("adopt", *store, *tables)
     lowmark("reset", *store, "--yes")
+    assert "/deliver_status/segment=" in lowmark("stale", *store, "--keep", 1)
     assert "|0  " in lowmark("sql", *store, "SELECT count(*) FROM deliver_status")
     lowmark("adopt", *store, *tables)
     assert "|2  " in lowmark("sql", *store, "SELECT count(*) FROM deliver_status")

@@ -62,6 +62,22 @@ def test_the_slower_of_two_writers_fails(store, numbers):
     assert tuples(store.read(NUMBERS)) == [(2,)]
 
 
+def test_only_replaced_and_abandoned_segments_are_stale(store, numbers):
+    def stale(keep_versions: int) -> set[str]:
+        return {Path(folder).name for folder in store.stale_folders(keep_versions)}
+
+    with pytest.raises(InterruptedError), store.transaction() as transaction:
+        (abandoned,) = transaction.write(Append(NUMBERS, numbers(0)))
+        raise InterruptedError
+    with store.transaction() as transaction:
+        _, replaced = transaction.write(Append(NUMBERS, numbers(1)), Replace(OTHERS, numbers(1)))
+    with store.transaction() as transaction:
+        transaction.write(Replace(OTHERS, numbers(2)))
+        assert stale(1) == {abandoned}
+    assert stale(2) == {abandoned}
+    assert stale(1) == {abandoned, replaced}
+
+
 def test_the_newest_version_is_found_at_any_count(store):
     for number in range(1, 19):
         with store.transaction():
