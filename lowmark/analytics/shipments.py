@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lowmark.catalog import Catalog
 from lowmark.functions.levels import is_low, is_replacement
-from lowmark.operators.daily_levels import daily_percentages, levels_as_of, so_far, supply_timeline
+from lowmark.operators.daily_levels import levels_as_of, so_far, supply_timeline
 from lowmark.operators.report import pending_dispatch
 from lowmark.operators.skew import as_of_entries, lookup, most_frequent, with_predecessor
 from lowmark.operators.snapshots import latest_snapshots, unpivot_levels
@@ -138,7 +138,7 @@ def level_at_order(
     """Each line with its supply's last daily level at the order, and whether that was too early."""
     lines = shipments.select("delivery_id", *SUPPLY_KEY, "order_day")
     asked = lines.withColumnRenamed("order_day", "day")
-    levels = levels_as_of(daily_percentages(snapshots, catalog), asked, catalog)
+    levels = levels_as_of(snapshots, asked, catalog)
     at_order = levels.withColumnRenamed("day", "order_day")
     return lookup(lines, at_order, [*SUPPLY_KEY, "order_day"]).select(
         "delivery_id",

@@ -31,11 +31,6 @@ def sanitized(level: str) -> Column:
     return F.when(value >= 0, value)
 
 
-def percentage(level: str) -> Column:
-    """The level if it is a true percentage, leaving out error codes such as -2 and 255."""
-    return F.expr(f"CASE WHEN `{level}` >= 0 AND `{level}` <= 100 THEN `{level}` END")
-
-
 def is_replacement() -> Column:
     """Whether ``level`` jumped far enough above ``previous_level`` to mean a new cartridge."""
     return _holds(F.col("level") - F.col("previous_level") >= REPLACEMENT_RISE)

@@ -63,7 +63,8 @@ def _levels(history: DataFrame, horizon: int) -> DataFrame:
         .agg(
             F.max_by("level", "week").alias("level"),
             F.avg("miss").alias("error"),
-            (F.stddev("miss") / F.sqrt(F.count("miss"))).alias("doubt"),
+            # Trials less than a horizon apart share weeks, so they are not independent.
+            (F.stddev("miss") / F.sqrt(F.count("miss") / horizon)).alias("doubt"),
         )
     )
     good_enough = F.min_by(F.col("error") + F.col("doubt"), "error")

@@ -1,8 +1,12 @@
 """The level history as one time series per supply.
 
-A device's *daily snapshot* is the last one ingested for a report date. Reducing to it comes first
-and is keyed by device and date, so a device with very many rows is spread over many tasks. After
-that the calendar bounds the rows of any one device, and windows over a device are safe.
+A device's *daily snapshot* is the last one ingested for a report date, and a *daily level* is a
+reading in it that is a true percentage, not an error code such as -2 or 255.
+
+Reducing to daily snapshots comes first and is keyed by device and date, so a device with very many
+rows is spread over many tasks. After that the calendar bounds the rows of any one device, and
+windows over a device are safe. Earlier readings are found before the snapshots are unpivoted, so
+one row per device and day is shuffled and sorted, not one per supply.
 """
 
 from collections.abc import Sequence
@@ -11,11 +15,11 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lowmark.catalog import Catalog
-from lowmark.functions.levels import percentage
 from lowmark.operators.snapshots import dated, explode_supplies, filter_applicable, of_devices
 from lowmark.schemas import SUPPLY_KEY
 
 _STEP = ("level", "previous_level", "previous_date")
+_LEVELS_PER_WORD = 8
 
 
 def supply_timeline() -> WindowSpec:
@@ -34,35 +38,30 @@ def daily_snapshots(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
     return days.agg(*[F.expr(f"max_by(`{name}`, ingest_order) AS `{name}`") for name in columns])
 
 
-def daily_percentages(
+def level_steps(
     snapshots: DataFrame, catalog: Catalog, attributes: Sequence[str] = ()
 ) -> DataFrame:
-    """Daily snapshots in which only true percentages are left: the *daily levels*."""
-    days = daily_snapshots(snapshots, [*attributes, *catalog.columns])
-    return days.withColumns({name: percentage(name) for name in catalog.columns})
-
-
-def with_previous_reading(days: DataFrame, catalog: Catalog) -> DataFrame:
-    """One row per reading in daily snapshots: ``level``, ``previous_level`` and ``previous_date``.
+    """Every daily ``level`` with the given attributes of its snapshot.
 
-    The previous reading is the supply's, however many days back. It is found before the snapshots
-    are unpivoted, so one row per device and day is shuffled and sorted, not one per supply.
+    ``previous_level`` and ``previous_date`` are those of the supply's daily level before, however
+    many days back. The result is partitioned by device.
     """
-    steps = _with_earlier_readings(days, catalog, "report_date")
-    return filter_applicable(explode_supplies(steps, catalog, *_STEP))
+    days = _unpacked_by_device(_packed_daily_levels(snapshots, catalog, attributes), catalog)
+    return _steps(days, catalog)
 
 
-def levels_as_of(days: DataFrame, asked: DataFrame, catalog: Catalog) -> DataFrame:
-    """Each supply's last ``level`` and its ``level_date``, for the devices and days asked about.
+def levels_as_of(snapshots: DataFrame, asked: DataFrame, catalog: Catalog) -> DataFrame:
+    """Each supply's last daily ``level`` and its ``level_date``, for the devices and days asked.
 
     ``asked`` has a ``serial_number`` and a ``day``. Each distinct pair joins the device's daily
     snapshots as an empty one at the end of that day, whose previous readings are the answer.
     """
     questions = asked.select("serial_number", "day").dropna().distinct()
-    merged = days.unionByName(
+    merged = _packed_daily_levels(snapshots, catalog).unionByName(
         questions.withColumn("report_date", F.col("day")), allowMissingColumns=True
     )
-    answers = _with_earlier_readings(merged, catalog, "report_date, day NULLS FIRST")
+    days = _unpacked_by_device(merged, catalog)
+    answers = _with_earlier_readings(days, catalog, "report_date, day NULLS FIRST")
     return (
         explode_supplies(answers.filter(F.col("day").isNotNull()), catalog, *_STEP)
         .filter(F.col("previous_level").isNotNull())
@@ -70,6 +69,32 @@ def levels_as_of(days: DataFrame, asked: DataFrame, catalog: Catalog) -> DataFra
     )
 
 
+def falling_level_alerts(snapshots: DataFrame, catalog: Catalog, threshold: int) -> DataFrame:
+    """Judge every raw daily reading by the older alert rule.
+
+    That rule flags a level that is at most the threshold and has fallen, unless the reading before
+    was flagged. Within an unbroken stretch of such readings it therefore flags every other one.
+    """
+    steps = _steps(daily_snapshots(snapshots, catalog.columns), catalog)
+    numbered = steps.withColumns(
+        {
+            "delta": F.col("level").cast("bigint") - F.col("previous_level"),
+            "position": F.row_number().over(supply_timeline()),
+        }
+    )
+    falling = (F.col("level") <= threshold) & (F.col("delta") < 0)
+    breaks = F.when(falling, None).otherwise(F.col("position"))
+    place_in_stretch = F.col("position") - F.max(breaks).over(so_far(supply_timeline()))
+    return numbered.select(
+        *SUPPLY_KEY, "report_date", "level", "delta", (place_in_stretch % 2).alias("need_refill")
+    )
+
+
+def _steps(days: DataFrame, catalog: Catalog) -> DataFrame:
+    steps = _with_earlier_readings(days, catalog, "report_date")
+    return filter_applicable(explode_supplies(steps, catalog, *_STEP))
+
+
 def _with_earlier_readings(days: DataFrame, catalog: Catalog, order: str) -> DataFrame:
     """Replace the level columns by the arrays that ``_STEP`` names."""
     earlier = (
@@ -84,29 +109,33 @@ def _with_earlier_readings(days: DataFrame, catalog: Catalog, order: str) -> Dat
     return days.withColumns(arrays).drop(*catalog.columns)
 
 
-def level_steps(
+def _words(catalog: Catalog) -> dict[str, list[str]]:
+    """The level columns that share each packed column, lowest byte first."""
+    starts = range(0, len(catalog.columns), _LEVELS_PER_WORD)
+    return {f"_word{at}": catalog.columns[at : at + _LEVELS_PER_WORD] for at in starts}
+
+
+def _packed_daily_levels(
     snapshots: DataFrame, catalog: Catalog, attributes: Sequence[str] = ()
 ) -> DataFrame:
-    """Every daily level with the one before it, and the given attributes of its snapshot."""
-    return with_previous_reading(daily_percentages(snapshots, catalog, attributes), catalog)
+    """Daily snapshots with a byte per cell: 0 for no daily level, else the level plus 1.
 
+    Spark spends eight bytes on any column, and as many again in the buffer of a ``max_by``. Packing
+    makes the two shuffles of the whole history a fraction as wide.
+    """
+    byte = "IF({cell} >= 0 AND {cell} <= 100, shiftleft({cell} + 1L, {bit}), 0L)"
+    words = {
+        word: F.expr(" | ".join(byte.format(cell=cell, bit=8 * n) for n, cell in enumerate(cells)))
+        for word, cells in _words(catalog).items()
+    }
+    return daily_snapshots(snapshots.withColumns(words), [*attributes, *words])
 
-def falling_level_alerts(snapshots: DataFrame, catalog: Catalog, threshold: int) -> DataFrame:
-    """Judge every raw daily reading by the older alert rule.
 
-    That rule flags a level that is at most the threshold and has fallen, unless the reading before
-    was flagged. Within an unbroken stretch of such readings it therefore flags every other one.
-    """
-    steps = with_previous_reading(daily_snapshots(snapshots, catalog.columns), catalog)
-    numbered = steps.withColumns(
-        {
-            "delta": F.col("level").cast("bigint") - F.col("previous_level"),
-            "position": F.row_number().over(supply_timeline()),
-        }
-    )
-    falling = (F.col("level") <= threshold) & (F.col("delta") < 0)
-    breaks = F.when(falling, None).otherwise(F.col("position"))
-    place_in_stretch = F.col("position") - F.max(breaks).over(so_far(supply_timeline()))
-    return numbered.select(
-        *SUPPLY_KEY, "report_date", "level", "delta", (place_in_stretch % 2).alias("need_refill")
-    )
+def _unpacked_by_device(packed: DataFrame, catalog: Catalog) -> DataFrame:
+    """Bring each device's rows together, and only then restore the level columns."""
+    levels = {
+        cell: F.expr(f"nullif(int(shiftright({word}, {8 * n}) & 255), 0) - 1")
+        for word, cells in _words(catalog).items()
+        for n, cell in enumerate(cells)
+    }
+    return packed.repartition("serial_number").withColumns(levels).drop(*_words(catalog))

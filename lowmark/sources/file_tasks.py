@@ -5,7 +5,9 @@ told by a table which files to open, and have no sink for raw bytes. These funct
 """
 
 import hashlib
+import posixpath
 import sys
+import uuid
 from collections.abc import Iterator
 from itertools import islice
 from urllib.parse import quote
@@ -56,11 +58,16 @@ def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write each ``content`` to its ``location`` and ``file_name``. A retry writes the same."""
+    """Write each ``content`` to its ``location`` and ``file_name``.
+
+    A file is written beside its folder and then moved in, so a lost task leaves no half file.
+    """
     written = 0
     for file, filesystem, path in _locate(batches):
-        with filesystem.open_output_stream(path, compression=None) as stream:
+        draft = f"{posixpath.dirname(path)}-{uuid.uuid4().hex}.part"
+        with filesystem.open_output_stream(draft) as stream:
             stream.write(file["content"])
+        filesystem.move(draft, path)
         written += 1
     yield pa.record_batch({"files": [written]})
 
