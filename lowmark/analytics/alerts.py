@@ -125,7 +125,8 @@ def late_data_corrections(
     known = devices_by_day(snapshots, catalog, dates, as_loaded=True).select(
         "serial_number", "day", *[F.col(a).alias(b) for a, b in zip(arrays, known_arrays)]
     )
-    differing = hindsight.join(known, ["serial_number", "day"], "left").filter(
+    # Spark's estimate leaves out the arrays and the run days, and would have a history broadcast.
+    differing = hindsight.join(known.hint("merge"), ["serial_number", "day"], "left").filter(
         "NOT (level <=> known_level AND previous_level <=> known_previous_level)"
     )
     return (

@@ -27,10 +27,12 @@ def match_unknown_serials(deliveries: DataFrame, snapshots: DataFrame) -> DataFr
     typed = deliveries.filter(F.col("serial").isNotNull()).groupBy("serial")
     unknown = typed.agg(F.count("*").alias("lines")).join(fleet, "serial", "left_anti")
 
+    # The index is some twenty times the size that Spark estimates, so it must not be broadcast.
     index = (
         _signatures(fleet, as_longer=_FLEET_IS_LONGER, as_shorter=_TYPED_IS_LONGER)
         .groupBy("edit", "rest")
         .agg(F.count("*").alias("matches"), F.min("serial").alias("match"))
+        .hint("merge")
     )
     probes = _signatures(unknown, as_longer=_TYPED_IS_LONGER, as_shorter=_FLEET_IS_LONGER)
     equal = F.col("edit") == _NOWHERE

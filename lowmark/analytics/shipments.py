@@ -139,7 +139,8 @@ def level_at_order(
     lines = shipments.select("delivery_id", *SUPPLY_KEY, "order_day")
     asked = lines.withColumnRenamed("order_day", "day")
     levels = levels_as_of(snapshots, asked, catalog)
-    at_order = levels.withColumnRenamed("day", "order_day")
+    # Spark underestimates the size of unpivoted rows, so they must not be broadcast on its word.
+    at_order = levels.withColumnRenamed("day", "order_day").hint("merge")
     return lookup(lines, at_order, [*SUPPLY_KEY, "order_day"]).select(
         "delivery_id",
         F.col("serial_number").alias("serial"),

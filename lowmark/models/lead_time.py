@@ -40,7 +40,7 @@ def predict_lead_time(shipments: DataFrame, snapshots: DataFrame, since: date) -
     if longest_usual is None:
         return wanted.select("delivery_id", "actual_days", F.lit(0.0).alias("predicted_days"))
     hasher = FeatureHasher(inputCols=_FACTORS, outputCol="features", numFeatures=_FEATURES)
-    regression = LinearRegression(solver="normal", regParam=0.002, standardization=False)
+    regression = LinearRegression(solver="normal", regParam=0.01)
     model = Pipeline(stages=[hasher, regression]).fit(
         training.withColumn("label", F.least("label", F.lit(longest_usual)))
     )

@@ -44,8 +44,8 @@ def replay_run_schedule(
         lists = transaction.replace(
             ISSUED_LISTS,
             states.filter(is_pending())
-            .join(transaction.read(DELIVER_STATUS).select(*SUPPLY_KEY, "goods_name"), SUPPLY_KEY)
-            .join(snapshots.select("ingest_order", *LISTED_ATTRIBUTES), "ingest_order"),
+            .join(snapshots.select("ingest_order", *LISTED_ATTRIBUTES), "ingest_order")
+            .join(transaction.read(DELIVER_STATUS).select(*SUPPLY_KEY, "goods_name"), SUPPLY_KEY),
         )
         closing_runs = runs.groupBy("run_date").agg(F.max("run_id").alias("run_id"))
         closing_lists = lists.join(closing_runs.select("run_id"), "run_id", "left_semi")

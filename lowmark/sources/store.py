@@ -55,7 +55,7 @@ class Table:
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, in a form that the optimizer removes from joins and unions."""
-        return spark.range(0).select().to(self.schema).limit(0)
+        return spark.range(0).select().to(self.schema).filter("false")
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the table's columns, in its order and with its types."""

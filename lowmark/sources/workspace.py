@@ -2,8 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,12 +55,3 @@ def write_table(frame: DataFrame, folder: str) -> DataFrame:
     """Write a result to a folder that does not exist yet, and return it as written."""
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
-
-
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Hold a result on the executors for one block. What is lost is recomputed from its lineage."""
-    try:
-        yield frame.persist()
-    finally:
-        frame.unpersist()

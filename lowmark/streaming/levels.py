@@ -25,7 +25,7 @@ from lowmark.operators.snapshots import (
 from lowmark.plans.service_tables import LEVEL_HISTORY, REPEATED_SNAPSHOTS
 from lowmark.schemas import SNAPSHOT_KEY, SUPPLY, SUPPLY_KEY
 from lowmark.sources.store import Append, Replace, Store, Table, Transaction
-from lowmark.sources.workspace import cached, materialize, scratch_folder
+from lowmark.sources.workspace import materialize, scratch_folder
 from lowmark.streaming.sink import start_job
 
 _SOURCE = {"report_date": "date", "snapshot_id": "bigint"}
@@ -62,23 +62,23 @@ def stream_alerts(
     state = Table("alert_state", {"serial_number": "string", **_SOURCE, **cells})
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
-        with cached(_advancing(batch, transaction.read(state), catalog)) as accepted:
-            arrivals = explode_supplies(
-                accepted.filter(F.col("load_date").isNotNull()), catalog, "level", "previous_level"
-            )
-            is_alert = raises_alert(is_low("level", threshold), is_low("previous_level", threshold))
-            transaction.write(
-                Append(ALERTS, arrivals.filter(is_alert)),
-                Replace(state, accepted.filter("is_newest")),
-            )
+        # The saved snapshots have no load date, which puts them before every arrival.
+        snapshots_so_far = transaction.read(state).unionByName(batch, allowMissingColumns=True)
+        steps = explode_supplies(
+            _advancing(snapshots_so_far, catalog), catalog, "level", "previous_level"
+        )
+        is_alert = raises_alert(is_low("level", threshold), is_low("previous_level", threshold))
+        transaction.write(
+            Append(ALERTS, steps.filter(is_alert)), Replace(state, _last_counted(snapshots_so_far))
+        )
 
     usable = dated(of_devices(parse_report_date(snapshots))).select("load_date", *state.layout)
     return start_job(ALERTS.name, usable, store, apply_batch, every)
 
 
-def _advancing(batch: DataFrame, state: DataFrame, catalog: Catalog) -> DataFrame:
-    """The saved snapshots, which have no ``load_date``, and the arrivals that move a device on."""
-    first_arrivals = batch.groupBy("serial_number", "load_date", "report_date").agg(
+def _advancing(snapshots: DataFrame, catalog: Catalog) -> DataFrame:
+    """The arrivals that count, each with its ``level`` and ``previous_level`` arrays."""
+    first_arrivals = snapshots.groupBy("serial_number", "load_date", "report_date").agg(
         F.min("snapshot_id").alias("snapshot_id"),
         *[F.expr(f"min_by({name}, snapshot_id) AS {name}") for name in catalog.columns],
     )
@@ -86,17 +86,19 @@ def _advancing(batch: DataFrame, state: DataFrame, catalog: Catalog) -> DataFram
     reached = F.max("report_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     levels = catalog.array("{cell}")
     return (
-        first_arrivals.unionByName(state, allowMissingColumns=True)
-        .withColumn("reached", reached)
+        first_arrivals.withColumn("reached", reached)
         .filter("reached IS NULL OR report_date > reached")
-        .withColumns(
-            {
-                "level": levels,
-                "previous_level": F.lag(levels).over(in_order),
-                "is_newest": F.lead("report_date").over(in_order).isNull(),
-            }
-        )
+        .withColumns({"level": levels, "previous_level": F.lag(levels).over(in_order)})
+        .filter(F.col("load_date").isNotNull())
+    )
+
+
+def _last_counted(snapshots: DataFrame) -> DataFrame:
+    """Each device's first arrival for its greatest report date, by a top-1 window."""
+    order = Window.partitionBy("serial_number").orderBy(
+        F.desc("report_date"), "load_date", "snapshot_id"
     )
+    return snapshots.withColumn("place", F.row_number().over(order)).filter("place = 1")
 
 
 def stream_product_level(
@@ -169,9 +171,10 @@ def stream_weekly_low_counts(
     )
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
-        with cached(batch) as changed:
-            merged = upsert(transaction.read(WEEKLY_LOW_COUNTS), changed, key)
-            transaction.replace(WEEKLY_LOW_COUNTS, merged)
+        # A batch holds the new totals of the rows that changed, and totals only grow.
+        both = transaction.read(WEEKLY_LOW_COUNTS).unionByName(batch)
+        newest = [F.max(name).alias(name) for name in both.columns if name not in key]
+        transaction.replace(WEEKLY_LOW_COUNTS, both.groupBy(*key).agg(*newest))
 
     return start_job(WEEKLY_LOW_COUNTS.name, counts, store, apply_batch, every, "update")
 

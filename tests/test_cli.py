@@ -51,6 +51,19 @@ def test_from_workbooks_to_a_list_and_a_report(spark, lowmark, tmp_path):
     assert "|2  " in lowmark("sql", *store, "SELECT count(*) FROM deliver_status")
 
 
+def test_serving_catches_up_at_the_default_threshold(lowmark, tmp_path):
+    inbox, store = make_inbox(tmp_path), ["--store", tmp_path / "store"]
+    drop(inbox.levels, "report.xlsx", level_report("03/28/2024", {"LOW": 29, "FINE": 30}))
+    (tmp_path / "quiet").mkdir()
+    streams = ["--settings", tmp_path / "quiet", "--requests", tmp_path / "quiet"]
+
+    lowmark("serve", *store, "--levels", inbox.levels, "--deliveries", inbox.deliveries, *streams)
+    lowmark("compact", *store)
+
+    listed = lowmark("sql", *store, "SELECT serial_number FROM need_deliver_report")
+    assert "LOW" in listed and "FINE" not in listed
+
+
 def test_mistakes_end_with_a_message(lowmark, tmp_path, capsys):
     missing = ["--levels", tmp_path / "nowhere", "--deliveries", tmp_path]
     for arguments, message in [

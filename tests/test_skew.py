@@ -14,7 +14,7 @@ from lowmark.operators.deliveries import fill_goods_type
 from lowmark.operators.graph import with_component
 from lowmark.operators.skew import as_of_entries, lookup, with_predecessor
 from lowmark.plans.maintenance import adopt_tables, compact
-from lowmark.plans.service_tables import LEVEL_HISTORY
+from lowmark.plans.service_tables import DELIVER_STATUS, LEVEL_HISTORY
 from lowmark.queries import alerts, deliveries, fleet, levels, state
 from lowmark.sources.tables import Tables
 from tests.support.frames import frame, tuples
@@ -151,6 +151,24 @@ def test_series_per_supply_shuffle_only_the_wide_rows(spark, exported, query):
     assert "customer_name" not in plan(rows)
 
 
+@pytest.mark.parametrize(
+    ("query", "first_key"),
+    [
+        (alerts.late_data_corrections, "serial_number"),
+        (deliveries.level_at_order, "serial_number"),
+        (deliveries.match_unknown_serials, "edit"),
+    ],
+)
+def test_exploded_rows_are_not_broadcast_on_an_estimate(spark, exported, query, first_key):
+    joined_by_sorting = rf"SortMergeJoin\nLeft keys \[\d\]: \[{first_key}#"
+    assert re.search(joined_by_sorting, plan(query(spark, exported)))
+
+
+def test_an_unwritten_table_costs_no_join(spark, exported, store):
+    status = Tables(spark, exported).read("deliver_status")
+    assert "Join" not in plan(status.join(store.read(DELIVER_STATUS), "goods_type", "left_anti"))
+
+
 def test_filters_reach_the_scan(spark, exported):
     assert "EqualTo(serial,A)" in plan(deliveries.last_delivery(spark, exported, "A"))
     yesterday = levels.previous_day_snapshot(spark, exported)
