@@ -6,12 +6,13 @@ and a much-linked item is only ever reduced by ``min`` or looked up, never gathe
 """
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lowmark.operators.skew import lookup
-from lowmark.sources.workspace import materialize
+from lowmark.sources.workspace import materialize, scratch_folder
 
 
 def with_component(
@@ -25,13 +26,24 @@ def with_component(
     complete = memberships.select(item, *shared).dropna()
     hubs = complete.groupBy(*shared).agg(F.min(item).alias("parent"))
     links = lookup(complete, hubs, shared).select(F.col(item).alias("child"), "parent")
-    links = materialize(links.filter("child > parent").distinct(), "links")
-    while not _is_settled(links):
-        links = materialize(_small_star(_large_star(links)), "links")
-    labelled = lookup(items, links.withColumnRenamed("child", item), [item])
+    roots = component_roots(links.filter("child > parent"))
+    labelled = lookup(items, roots.withColumnRenamed("child", item), [item])
     return labelled.withColumn("component", F.coalesce("parent", item)).drop("parent")
 
 
+def component_roots(links: DataFrame) -> DataFrame:
+    """Tie every ``child`` straight to the smallest item of its group, as its one ``parent``.
+
+    Each given link must lead from a child to a smaller parent. Roots get no row of their own.
+    """
+    with scratch_folder(links.sparkSession) as scratch:
+        names = (f"pass-{number}" for number in count())
+        links = materialize(links.distinct(), next(names), scratch)
+        while not _is_settled(links):
+            links = materialize(_small_star(_large_star(links)), next(names), scratch)
+        return materialize(links, "roots")
+
+
 def _least_parents(links: DataFrame) -> DataFrame:
     return links.groupBy("child").agg(F.min("parent").alias("least"))
 
