@@ -12,6 +12,14 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A million rows of a few keys or numbers make a hash table of some tens of megabytes.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count narrow rows, and ask for a broadcast only if they are few. Else a join shuffles."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
 
 def lookup(
     rows: DataFrame,

@@ -29,6 +29,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self}/{name}")
 
+    def with_suffix(self, suffix: str) -> SharedPath:
+        """The path beside this one whose name is longer by a suffix."""
+        return SharedPath(self._spark, f"{self}{suffix}")
+
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         return self._fs.exists(self._path)
@@ -41,6 +45,10 @@ class SharedPath:
         """The names in this folder, sorted. Meant for folders with few entries."""
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
         self._fs.mkdirs(self._path)

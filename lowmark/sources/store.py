@@ -7,6 +7,9 @@ unlisted folders behind, and nothing is overwritten or removed::
 
     <root>/_versions/0000000007.json
     <root>/<table>/segment=<version>-<id>/[<partition column>=<value>/]part-*.parquet
+
+A table with a key can also be *patched*: only the changed keys are written, and readers prefer
+them to the older rows. Patches are merged from time to time.
 """
 
 from __future__ import annotations
@@ -17,18 +20,20 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial, reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lowmark.operators.skew import broadcast_if_few, upsert
 from lowmark.schemas import Layout, ddl
 from lowmark.sources.concurrency import side_by_side
 from lowmark.sources.filesystem import SharedPath
 
 _SEGMENT = re.compile(r"segment=(\d+)-[0-9a-f]+")
+_MOST_PATCHES = 8
 
 
 class ConcurrentCommit(RuntimeError):
@@ -43,10 +48,11 @@ class Table:
     layout: Layout
     partition_by: tuple[str, ...] = ()
     complete: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    key: tuple[str, ...] = ()
 
     def with_columns(self, **extra: str) -> Table:
         """The same table with more columns. Whoever reads it without them does not see them."""
-        return Table(self.name, {**self.layout, **extra}, self.partition_by, self.complete)
+        return replace(self, layout={**self.layout, **extra})
 
     @cached_property
     def schema(self) -> StructType:
@@ -78,6 +84,16 @@ class Replace(NamedTuple):
     rows: DataFrame
 
 
+class Patch(NamedTuple):
+    """Rows that take the place of all stored rows with the same ``key``."""
+
+    table: Table
+    rows: DataFrame
+
+
+Change = Append | Replace | Patch
+
+
 class Version:
     """All tables of a store as one commit left them. Version 0 is the empty store."""
 
@@ -87,6 +103,7 @@ class Version:
         self.number = number
         self.properties: dict[str, Any] = manifest["properties"]
         self._segments: dict[str, list[str]] = manifest["segments"]
+        self._patches: dict[str, list[str]] = manifest.get("patches", {})
 
     @property
     def epoch(self) -> int:
@@ -97,9 +114,14 @@ class Version:
         """The segments of a table, oldest first."""
         return list(self._segments.get(table.name, ()))
 
+    def patches(self, table: Table) -> list[str]:
+        """The patches that lie over a table's segments, oldest first."""
+        return list(self._patches.get(table.name, ()))
+
     def read(self, table: Table, segments: Sequence[str] | None = None) -> DataFrame:
         """The rows of a table, or of some of its segments. An unwritten table is empty."""
-        segments = self.segments(table) if segments is None else segments
+        if segments is None:
+            return self._patched(table, self.segments(table), self.patches(table))
         folder = f"{self.store.root}/{table.name}"
         own = [f"{folder}/{name}" for name in segments if _SEGMENT.fullmatch(name)]
         attached = [name for name in segments if not _SEGMENT.fullmatch(name)]
@@ -111,9 +133,21 @@ class Version:
             scans.append(table.complete(self.spark.read.schema(table.schema).parquet(*attached)))
         return reduce(DataFrame.unionByName, scans) if scans else table.empty(self.spark)
 
+    def read_matching(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows that match any of some keys. For few keys, the table is not shuffled."""
+        if not self.segments(table):
+            return self.read(table)
+        matching = self.read(table).join(broadcast_if_few(keys.distinct()), keys.columns, "semi")
+        return matching.select(*table.layout)
+
     def last_written(self, table: Table) -> DataFrame:
-        """The rows of a table's newest segment."""
-        return self.read(table, self.segments(table)[-1:])
+        """The rows that this very version appended to a table or replaced it with."""
+        own = f"segment={self.number}-"
+        return self.read(table, [name for name in self.segments(table) if name.startswith(own)])
+
+    def _patched(self, table: Table, segments: Sequence[str], patches: Sequence[str]) -> DataFrame:
+        layers = (self.read(table, [patch]) for patch in patches)
+        return reduce(partial(upsert, keys=table.key), layers, self.read(table, segments))
 
 
 class Transaction(Version):
@@ -122,15 +156,12 @@ class Transaction(Version):
     It reads its own writes. Several threads may append to one table or write to different ones.
     """
 
-    def write(self, *changes: Append | Replace) -> list[str]:
-        """Write to one or more tables at the same time, and return the new segments."""
-        segments = side_by_side(self.spark, [partial(self._write, *change) for change in changes])
-        for change, segment in zip(changes, segments):
-            if isinstance(change, Replace):
-                self._segments[change.table.name] = [segment]
-            else:
-                self._segments.setdefault(change.table.name, []).append(segment)
-        return segments
+    def write(self, *changes: Change) -> list[str]:
+        """Write to one or more tables at the same time, and return the new segments.
+
+        An append or patch without rows does not become part of its table.
+        """
+        return side_by_side(self.spark, [partial(self._apply, change) for change in changes])
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as written."""
@@ -151,11 +182,16 @@ class Transaction(Version):
     def clear(self) -> None:
         """Leave all tables and properties out of this version, and begin a new ``epoch``."""
         self._segments.clear()
+        self._patches.clear()
         self.properties = {"epoch": self.number}
 
     def commit(self) -> None:
         """Make all writes visible at once."""
-        manifest = {"segments": self._segments, "properties": self.properties}
+        manifest = {
+            "segments": self._segments,
+            "patches": self._patches,
+            "properties": self.properties,
+        }
         draft = self.store.root / f"_versions/draft-{uuid.uuid4().hex}"
         draft.write_text(json.dumps(manifest, indent=1, ensure_ascii=False))
         try:
@@ -163,6 +199,32 @@ class Transaction(Version):
         except FileExistsError as error:
             raise ConcurrentCommit(f"Version {self.number} of {self.store.root} exists") from error
 
+    def _apply(self, change: Change) -> str:
+        table, segment = change.table, self._write(*change)
+        if isinstance(change, Replace):
+            self._segments[table.name] = [segment]
+            self._patches.pop(table.name, None)
+        elif not self.read(table, [segment]).isEmpty():
+            is_patch = isinstance(change, Patch) and self.segments(table)
+            layers = self._patches if is_patch else self._segments
+            layers.setdefault(table.name, []).append(segment)
+            if len(self.patches(table)) >= _MOST_PATCHES:
+                self._merge_patches(table)
+        return segment
+
+    def _merge_patches(self, table: Table) -> None:
+        """Make one patch of them all. The table is rewritten only once they rival it in size."""
+        patches = self.patches(table)
+        if 2 * self._bytes(table, patches) >= self._bytes(table, self.segments(table)):
+            self._apply(Replace(table, self.read(table)))
+        else:
+            self._patches[table.name] = [self._write(table, self._patched(table, [], patches))]
+
+    def _bytes(self, table: Table, segments: Sequence[str]) -> int:
+        folder = f"{self.store.root}/{table.name}"
+        paths = (f"{folder}/{name}" if _SEGMENT.fullmatch(name) else name for name in segments)
+        return sum(SharedPath(self.spark, path).size() for path in paths)
+
     def _write(self, table: Table, rows: DataFrame) -> str:
         segment = f"segment={self.number}-{uuid.uuid4().hex}"
         rows = table.conform(rows)
@@ -212,8 +274,8 @@ class Store:
         newest = self._newest()
         kept = range(max(newest - keep_versions, 0) + 1, newest + 1)
         in_use = set()
-        for number in kept:
-            in_use.update(*self._manifest(number)["segments"].values())
+        for manifest in map(self._manifest, kept):
+            in_use.update(*manifest["segments"].values(), *manifest.get("patches", {}).values())
         folders = [self.root / name for name in self.root.names() if not name.startswith("_")]
         return [
             f"{folder}/{name}"

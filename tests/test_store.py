@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from lowmark.sources import workspace
-from lowmark.sources.store import Append, ConcurrentCommit, Replace, Table
+from lowmark.sources.store import Append, ConcurrentCommit, Patch, Replace, Table
 from tests.support.frames import frame, tuples
 
 NUMBERS = Table("numbers", {"n": "int"})
@@ -92,6 +92,24 @@ def test_partitioned_segments_read_as_one_table(spark, store):
     assert tuples(store.read(BY_KIND)) == [(None, 2), ("a", 1), ("a", 3)]
 
 
+@pytest.mark.parametrize("size", [5, 20_000])
+def test_patches_win_by_key_and_are_merged(spark, store, size):
+    table = Table("keyed", {"kind": "string", "n": "int"}, key=("kind",))
+    expected = {str(n): n for n in range(size)}
+    with store.transaction() as transaction:
+        (base,) = transaction.write(Patch(table, frame(spark, table.layout, expected.items())))
+        for n in range(9):
+            changes = {None: -n, str(n % 4): -n}
+            transaction.write(Patch(table, frame(spark, table.layout, changes.items())))
+            expected |= changes
+        transaction.write(Patch(table, table.empty(spark)), Append(NUMBERS, NUMBERS.empty(spark)))
+    version = store.current()
+    assert sorted(tuples(version.read(table)), key=str) == sorted(expected.items(), key=str)
+    assert len(version.patches(table)) <= 2 and not version.segments(NUMBERS)
+    assert (version.segments(table) == [base]) == (size > 5)
+    assert not {Path(path).name for path in store.stale_folders(1)} & set(version.patches(table))
+
+
 def test_rows_that_lack_a_column_are_rejected(store, numbers):
     with pytest.raises(ValueError, match="kind"), store.transaction() as transaction:
         transaction.append(BY_KIND, numbers(1))
