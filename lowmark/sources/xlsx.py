@@ -12,9 +12,8 @@ from datetime import datetime, timedelta
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
-# The size limits of a sheet in the file format.
-MAX_ROWS = 1_048_576
-MAX_COLUMNS = 16_384
+# Spreadsheet programs stop at three letters. Five would make one row a list of millions of cells.
+_COLUMN_LETTERS = re.compile("[A-Z]{1,4}")
 
 _BLOCK_BYTES = 128 * 1024
 _STRIPE_ROWS = 2_000
@@ -50,6 +49,7 @@ def active_sheet_rows(
     """Yield the position from 0 and the cells of each row that is not blank.
 
     Stripes of rows are dealt out in turn to ``shares`` readers, and only one share is yielded.
+    Rows come in the order of the file, which need not be that of their positions.
     """
 
     def wanted(first: int, last: int) -> bool:
@@ -59,12 +59,15 @@ def active_sheet_rows(
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             sheet_part, reader = _open_active_sheet(archive)
-            number = 0
+            number, seen = 0, set()
             for row in _elements(_skimmed(_blocks(archive, sheet_part), wanted), "row"):
-                previous, number = number, int(row.get("r", number + 1))
-                if not previous < number <= MAX_ROWS:
-                    raise ValueError(f"row {number} is out of place")
-                if wanted(number, number) and (cells := reader.cells(row)):
+                number = int(row.get("r", number + 1))
+                if not wanted(number, number):
+                    continue
+                if number < 1 or number in seen:
+                    raise ValueError(f"there cannot be another row {number}")
+                seen.add(number)
+                if cells := reader.cells(row):
                     yield number - 1, cells
     except _DAMAGE as error:
         raise UnreadableWorkbook(f"{type(error).__name__}: {error}") from error
@@ -160,13 +163,15 @@ def _skimmed(blocks: Iterable[bytes], wanted: Callable[[int, int], bool]) -> Ite
     """Cut stretches of unwanted rows out of sheet XML. Inflating is cheap, parsing is not.
 
     A cut runs from the start of one numbered row to the start of another, so what is left is well
-    formed. After a comment or CDATA section, which could hold anything, nothing more is cut.
+    formed. Rows out of order are never cut, and nothing is after a comment or CDATA section, which
+    could hold anything.
     """
     is_plain, last_byte = True, b""
     for block in blocks:
         is_plain, last_byte = is_plain and b"<!" not in last_byte + block, block[-1:]
         starts = list(_NUMBERED_ROW.finditer(block)) if is_plain else []
-        if starts and not wanted(int(starts[0][1]), int(starts[-1][1])):
+        numbers = [int(start[1]) for start in starts]
+        if starts and not wanted(numbers[0], numbers[-1]) and numbers == sorted(numbers):
             block = block[: starts[0].start()] + block[starts[-1].start() :]
         yield block
 
@@ -200,9 +205,9 @@ def _joined_text(item: Element) -> str:
 
 
 def _column_number(address: str) -> int:
-    number = 0
-    for letter in address.rstrip("0123456789").upper():
-        number = number * 26 + ord(letter) - ord("A") + 1
-    if not 0 < number <= MAX_COLUMNS:
+    number, letters = 0, address.rstrip("0123456789").upper()
+    if not _COLUMN_LETTERS.fullmatch(letters):
         raise ValueError(f"{address!r} is not a cell address")
+    for letter in letters:
+        number = number * 26 + ord(letter) - ord("A") + 1
     return number

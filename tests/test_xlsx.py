@@ -68,6 +68,14 @@ def test_blank_rows_and_cells_leave_gaps():
     assert decode(workbook(rows)) == expected
 
 
+@pytest.mark.parametrize("shares", [1, 3])
+def test_rows_out_of_order_or_past_the_usual_limits_are_kept(shares):
+    numbers = [5, 2_500, 2_000_000, 2, 4_500, 6]
+    content = package(["".join(f'<row r="{n}"><c r="XFE{n}"><v>1</v></c></row>' for n in numbers)])
+    rows = [row for share in range(shares) for row in active_sheet_rows(content, share, shares)]
+    assert sorted(rows) == [(n - 1, [None] * 16_384 + ["1"]) for n in sorted(numbers)]
+
+
 @pytest.mark.parametrize(
     "content",
     [
