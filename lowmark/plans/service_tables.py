@@ -11,16 +11,25 @@ from lowmark.catalog import DEFAULT_CATALOG, Catalog
 from lowmark.functions.levels import DEFAULT_THRESHOLD
 from lowmark.operators.constants import one_row
 from lowmark.operators.report import LISTED_ATTRIBUTES, dispatch_report
+from lowmark.operators.skew import lookup
 from lowmark.operators.snapshots import live_snapshots, parse_report_date
-from lowmark.sources.store import Table, Transaction, Version
+from lowmark.sources.store import Patch, Replace, Table, Transaction, Version
 
 # Where a history row came from. Rows taken over from an existing table have an id of their own
-# instead, and count as ingested before every row from a file.
-_ORIGIN = {"load_date": "date", "load_id": "bigint", "file_name": "string", "row_idx": "bigint"}
+# instead, and count as ingested before every row from a file. Only the continuous service notes when
+# a file arrived.
+_ORIGIN = {
+    "load_date": "date",
+    "load_id": "bigint",
+    "arrived_at": "timestamp_ntz",
+    "file_name": "string",
+    "row_idx": "bigint",
+}
 _SNAPSHOT = {"snapshot_id": "bigint", **_ORIGIN, **schemas.SNAPSHOT, "report_date": "date"}
 _DELIVERY = {"delivery_id": "bigint", **_ORIGIN, **schemas.DELIVERY_LINE}
 
 LEVEL_HISTORY = Table("consumable_levels", _SNAPSHOT, ("report_date",), parse_report_date)
+ARCHIVED_SNAPSHOTS = Table("archived_snapshots", _SNAPSHOT, ("report_date",))
 REFUSED_SNAPSHOTS = Table("refused_snapshots", {**_SNAPSHOT, "verdict": "string"})
 REPEATED_SNAPSHOTS = Table("repeated_snapshots", _SNAPSHOT)
 
@@ -28,12 +37,17 @@ REPEATED_SNAPSHOTS = Table("repeated_snapshots", _SNAPSHOT)
 # does a product's known type, so a repair reads and rewrites only the part that is still open.
 TYPED_DELIVERIES = Table("typed_deliveries", _DELIVERY)
 OPEN_DELIVERIES = Table("open_deliveries", _DELIVERY)
-KNOWN_TYPES = Table("known_types", {"goods_name": "string", "known_type": "string"})
+KNOWN_TYPES = Table(
+    "known_types", {"goods_name": "string", "known_type": "string", "known_since": "timestamp_ntz"}
+)
 
-DELIVER_STATUS = Table("deliver_status", schemas.STATUS)
-PRODUCT_LEVEL = Table("product_level", schemas.STORED_LEVEL)
+DELIVER_STATUS = Table("deliver_status", schemas.STATUS, key=tuple(schemas.SUPPLY))
+PRODUCT_LEVEL = Table("product_level", schemas.STORED_LEVEL, key=tuple(schemas.SUPPLY))
 CONFIG = Table("config", {"threshold": "int"})
 DISPATCH_LIST = Table("dispatch_list", schemas.DISPATCH)
+DISPATCH_EVENTS = Table("dispatch_events", schemas.DISPATCH_EVENT)
+
+# Every verdict ever given, and those on the files that are refused now.
 FILE_LEDGER = Table(
     "file_ledger",
     {
@@ -48,15 +62,17 @@ FILE_LEDGER = Table(
         "digest": "string",
     },
 )
+REFUSED_FILES = Table("refused_files", FILE_LEDGER.layout)
 
 INITIAL_THRESHOLD = 0
 REPORT_VIEW = "need_deliver_report"
 
 _LIVE = "live_snapshots"
+_THRESHOLD = "threshold"
 
 
 def _ingest_order(own_id: str) -> Column:
-    return F.struct("load_id", own_id, "file_name", "row_idx")
+    return F.struct("load_id", own_id, "arrived_at", "file_name", "row_idx")
 
 
 def level_history(version: Version, segments: Sequence[str] | None = None) -> DataFrame:
@@ -65,6 +81,11 @@ def level_history(version: Version, segments: Sequence[str] | None = None) -> Da
     return stored.withColumn("ingest_order", _ingest_order("snapshot_id"))
 
 
+def all_snapshots(version: Version) -> DataFrame:
+    """The history and its archive together: every snapshot whose key is taken."""
+    return version.read(LEVEL_HISTORY).unionByName(version.read(ARCHIVED_SNAPSHOTS))
+
+
 def in_delivery_order(lines: DataFrame) -> DataFrame:
     """Add ``ingest_order`` to lines that are laid out like the stored ones."""
     return lines.withColumn("ingest_order", _ingest_order("delivery_id"))
@@ -75,36 +96,53 @@ def delivery_history(version: Version) -> DataFrame:
     return in_delivery_order(version.read(TYPED_DELIVERIES).union(version.read(OPEN_DELIVERIES)))
 
 
+def typed_deliveries(version: Version) -> DataFrame:
+    """The lines that have a type, with when they got it. A null ``typed_at`` is long ago."""
+    lines = in_delivery_order(version.read(TYPED_DELIVERIES.with_columns(repaired="boolean")))
+    is_repaired = F.col("repaired").eqNullSafe(True)
+    repaired = lookup(lines.filter(is_repaired), version.read(KNOWN_TYPES), ["goods_name"])
+    both = lines.filter(~is_repaired).unionByName(repaired, allowMissingColumns=True)
+    return both.withColumn("typed_at", F.greatest("arrived_at", "known_since"))
+
+
 def stored_threshold(version: Version) -> int:
     """The threshold at which the alert state was last worked out."""
+    if _THRESHOLD in version.properties:
+        return version.properties[_THRESHOLD]
     row = version.read(CONFIG).first()
     return INITIAL_THRESHOLD if row is None else row.threshold
 
 
 def threshold_in_force(version: Version) -> int:
-    """The threshold for a run that names none: the stored one, or the default in a new store."""
-    stored = stored_threshold(version)
-    return DEFAULT_THRESHOLD if stored == INITIAL_THRESHOLD else stored
+    """The threshold for a run that names none: the one last set, even to 0, or else the default."""
+    return version.properties.get(_THRESHOLD, stored_threshold(version) or DEFAULT_THRESHOLD)
 
 
 def set_threshold(transaction: Transaction, threshold: int) -> bool:
     """Store the threshold, and say whether it differs from the one stored before."""
     changed = threshold != stored_threshold(transaction)
     if changed or not transaction.segments(CONFIG):
-        row = one_row(transaction.spark).select(F.lit(threshold).alias("threshold"))
-        transaction.replace(CONFIG, row)
+        write_config(transaction, threshold)
+    transaction.properties[_THRESHOLD] = threshold
     return changed
 
 
+def write_config(transaction: Transaction, threshold: int = INITIAL_THRESHOLD) -> None:
+    """Write the one row of the config table. This alone does not count as setting a threshold."""
+    row = one_row(transaction.spark).select(F.lit(threshold).alias("threshold"))
+    transaction.write(Replace(CONFIG, row))
+
+
 def _live_table(catalog: Catalog) -> Table:
     layout = {
         "serial_number": "string",
         "report_date": "date",
-        "ingest_order": "struct<load_id:bigint,snapshot_id:bigint,file_name:string,row_idx:bigint>",
+        "ingest_order": "struct<load_id:bigint,snapshot_id:bigint,arrived_at:timestamp_ntz,"
+        "file_name:string,row_idx:bigint>",
         **dict.fromkeys(LISTED_ATTRIBUTES, "string"),
         **dict.fromkeys(catalog.columns, "int"),
     }
-    return Table(_LIVE, layout)
+    return Table(_LIVE, layout, key=("serial_number",))
 
 
 def snapshots_for_run(version: Version, catalog: Catalog, run_date: date) -> DataFrame:
@@ -114,36 +152,63 @@ def snapshots_for_run(version: Version, catalog: Catalog, run_date: date) -> Dat
     run costs what the fleet costs, however long the history is. The whole history is read only if
     it was rewritten, the catalog has grown, or the run is dated before the last one.
     """
+    loaded_since = segments_since_live(version, catalog, run_date)
+    if loaded_since is None:
+        return level_history(version)
+    live = _live_table(catalog)
+    return version.read(live).union(live.conform(level_history(version, loaded_since)))
+
+
+def segments_since_live(version: Version, catalog: Catalog, run_date: date) -> list[str] | None:
+    """The history's segments that the live snapshots lack, or None if those are of no use."""
     saved = version.properties.get(_LIVE)
-    segments = version.segments(LEVEL_HISTORY)
-    if not (
+    segments = [None, *version.segments(LEVEL_HISTORY)]
+    if (
         saved
         and saved["through"] in segments
         and set(catalog.columns) <= set(saved["columns"])
         and date.fromisoformat(saved["as_of"]) <= run_date
     ):
-        return level_history(version)
-    live = _live_table(catalog)
-    loaded_since = segments[segments.index(saved["through"]) + 1 :]
-    return version.read(live).union(live.conform(level_history(version, loaded_since)))
+        return segments[segments.index(saved["through"]) + 1 :]
+    return None
 
 
 def refresh_live_snapshots(transaction: Transaction, catalog: Catalog, run_date: date) -> DataFrame:
     """Fold newly loaded rows into the saved live snapshots, and return those."""
     candidates = snapshots_for_run(transaction, catalog, run_date)
-    live = live_snapshots(candidates, catalog, run_date, LISTED_ATTRIBUTES)
+    transaction.write(live_snapshots_change(transaction, candidates, catalog, run_date, Replace))
+    return transaction.read(_live_table(catalog))
+
+
+def live_snapshots_change(
+    transaction: Transaction,
+    candidates: DataFrame,
+    catalog: Catalog,
+    run_date: date,
+    change: type[Replace | Patch],
+) -> Replace | Patch:
+    """Mark the live snapshots as up to date, and return the write that makes them so.
+
+    For a patch, the candidates must include every device that has newly loaded rows.
+    """
     transaction.properties[_LIVE] = {
         "through": next(reversed(transaction.segments(LEVEL_HISTORY)), None),
         "columns": catalog.columns,
         "as_of": run_date.isoformat(),
     }
-    return transaction.replace(_live_table(catalog), live)
+    live = live_snapshots(candidates, catalog, run_date, LISTED_ATTRIBUTES)
+    return change(_live_table(catalog), live)
 
 
 def register_views(
     version: Version, run_date: date, catalog: Catalog = DEFAULT_CATALOG
 ) -> dict[str, DataFrame]:
-    """Offer the five tables and the dispatch report to ``spark.sql``, and return them by name."""
+    """Offer the five tables and the dispatch report to ``spark.sql``, and return them by name.
+
+    The records of loading and dispatching become views too, but are not returned.
+    """
+    for record in (FILE_LEDGER, REFUSED_FILES, REFUSED_SNAPSHOTS, DISPATCH_LIST, DISPATCH_EVENTS):
+        version.read(record).createOrReplaceTempView(record.name)
     status, stored = version.read(DELIVER_STATUS), version.read(PRODUCT_LEVEL)
     snapshots = snapshots_for_run(version, catalog, run_date)
     views = {

@@ -129,6 +129,18 @@ REQUEST: Layout = {
 # A run that the operator asked for, with the threshold in force.
 SCHEDULED_RUN: Layout = {"run_id": "bigint", "run_date": "date", "threshold": "int"}
 
+# A threshold that the operator set, and from when it holds.
+SETTING: Layout = {"setting_id": "bigint", "set_at": "timestamp_ntz", "threshold": "int"}
+
+# A supply joining or leaving the day's list, with its raw level at that time.
+DISPATCH_EVENT: Layout = {
+    "event_time": "timestamp_ntz",
+    "action": "string",
+    "threshold": "int",
+    "level": "int",
+    **DISPATCH,
+}
+
 SUPPLY_KEY = list(SUPPLY)
 SNAPSHOT_KEY = ["report_time", "serial_number"]
 FILE_KEY = ["folder", "file_name"]

@@ -1,10 +1,11 @@
-"""The Arrow functions with which executors read and write whole files.
+"""The Arrow functions with which executors list, read and write whole files.
 
 Spark's own file sources pass over empty files and names that start with ``_`` or ``.``, cannot be
 told by a table which files to open, and have no sink for raw bytes. These functions fill the gaps.
 """
 
 import hashlib
+import os
 import posixpath
 import sys
 import uuid
@@ -13,15 +14,25 @@ from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark import cloudpickle
 
 from lowmark.sources import xlsx
 
 _ROWS_PER_BATCH = 10_000
 
+LISTED = pa.schema(
+    [
+        ("folder", pa.string()),
+        ("location", pa.string()),
+        ("file_name", pa.string()),
+        ("size_bytes", pa.int64()),
+        ("modified_ns", pa.int64()),
+    ]
+)
+
 # A share of a file gives its sheet rows and then one receipt: a row without ``row_idx`` that holds
-# what identifies the file's content and, if it could not be read, the reason.
+# a hash of the file's bytes, one of the share's rows and, if it could not be read, the reason.
 DECODED = pa.schema(
     [
         ("folder", pa.string()),
@@ -30,7 +41,8 @@ DECODED = pa.schema(
         ("cells", pa.list_(pa.string())),
         ("size_bytes", pa.int64()),
         ("modified_ns", pa.int64()),
-        ("digest", pa.string()),
+        ("bytes_hash", pa.int64()),
+        ("rows_hash", pa.int64()),
         ("error", pa.string()),
     ]
 )
@@ -43,6 +55,23 @@ def open_folder(location: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"{scheme}:{quote(path, safe='/:@')}")
 
 
+def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each ``folder`` and its ``location`` into ``LISTED`` rows, a page at a time."""
+    for source in (source for batch in batches for source in batch.to_pylist()):
+        filesystem, path = open_folder(source["location"])
+        if isinstance(filesystem, LocalFileSystem):
+            entries = (filesystem.get_file_info(entry.path) for entry in os.scandir(path))
+        else:
+            entries = filesystem.get_file_info(FileSelector(path))
+        files = (
+            (source["folder"], source["location"], entry.base_name, entry.size, entry.mtime_ns)
+            for entry in entries
+            if entry.is_file
+        )
+        while page := list(islice(files, _ROWS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*page)), LISTED)
+
+
 def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn listed files, each with a ``share`` out of ``shares``, into ``DECODED`` rows."""
     ready, ready_rows = [], 0
@@ -89,21 +118,27 @@ def _decode_file(file: dict, filesystem: FileSystem, path: str) -> list[pa.Recor
     """All of a share or none of it: damage may show only at the end of the sheet."""
     source = {"folder": file["folder"], "file_name": file["file_name"]}
     receipt = {**source, "size_bytes": file["size_bytes"], "modified_ns": file["modified_ns"]}
-    chunks = []
+    chunks, receipt["rows_hash"] = [], 0
     try:
         with filesystem.open_input_file(path) as stream:
             content = stream.read()
-        receipt["digest"] = hashlib.sha256(content).hexdigest()
+        receipt["bytes_hash"] = _hash(content)
         sheet = xlsx.active_sheet_rows(content, file["share"], file["shares"])
         rows = ({**source, "row_idx": index, "cells": cells} for index, cells in sheet)
         while chunk := list(islice(rows, _ROWS_PER_BATCH)):
             chunks.append(pa.RecordBatch.from_pylist(chunk, DECODED))
+            for row in chunk:
+                receipt["rows_hash"] ^= _hash(ascii((row["row_idx"], row["cells"])).encode())
     except (xlsx.UnreadableWorkbook, FileNotFoundError) as failure:
         chunks, receipt["error"] = [], str(failure)
     return [*chunks, pa.RecordBatch.from_pylist([receipt], DECODED)]
 
 
-# These two modules are all the Python that executors run. They travel with the task, so the
-# package does not have to be installed on the cluster.
+def _hash(content: bytes) -> int:
+    return int.from_bytes(hashlib.sha256(content).digest()[:8], signed=True)
+
+
+# These two modules travel with the task, so the package does not have to be installed on the
+# cluster.
 cloudpickle.register_pickle_by_value(xlsx)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

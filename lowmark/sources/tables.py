@@ -18,6 +18,7 @@ LAYOUTS: dict[str, schemas.Layout] = {
     "delivery_sheet_rows": schemas.SHEET_ROW,
     "status_requests": schemas.REQUEST,
     "run_schedule": schemas.SCHEDULED_RUN,
+    "threshold_settings": schemas.SETTING,
     "supply_catalog": {"level_column": "string", "goods_type": "string"},
     "inbox_files": {
         "file_name": "string",

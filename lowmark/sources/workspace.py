@@ -1,5 +1,6 @@
 """Intermediate results, kept where they survive the loss of an executor."""
 
+import logging
 import tempfile
 import uuid
 from contextlib import AbstractContextManager
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lowmark.sources.filesystem import SharedPath
 
+logger = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -55,3 +58,10 @@ def write_table(frame: DataFrame, folder: str) -> DataFrame:
     """Write a result to a folder that does not exist yet, and return it as written."""
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+def keep_report(rows: DataFrame, name: str) -> None:
+    """Save a by-product of a job as a table, offer it as a view of this name, and log where."""
+    folder = new_folder(rows.sparkSession, name)
+    write_table(rows, folder).createOrReplaceTempView(name)
+    logger.warning("See the view %s, which is saved in %s", name, folder)

@@ -42,13 +42,18 @@ def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(_LISTING_TASKS)
 
 
-def watch_inbox(spark: SparkSession, inbox: Inbox) -> DataFrame:
-    """A stream of new files, shaped like ``Inbox.files``. Their content is not read here."""
+def watch_inbox(spark: SparkSession, inbox: Inbox, max_files: int | None = None) -> DataFrame:
+    """A stream of new files, shaped like ``Inbox.files``. Their content is not read here.
+
+    With ``max_files``, a backlog comes in batches of so many files per folder.
+    """
     reader = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("maxFileAge", _ANY_AGE)
     )
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     name = F.substring_index("path", "/", -1)
     streams = [
         reader.load(location)
@@ -76,7 +81,9 @@ def _files_of_batch(arrivals: DataFrame, inbox: Inbox) -> DataFrame:
     return files.dropDuplicates(FILE_KEY)
 
 
-def ingest_new_files(inbox: Inbox, store: Store, every: str | None = None) -> StreamingQuery:
+def ingest_new_files(
+    inbox: Inbox, store: Store, every: str | None = None, max_files: int | None = None
+) -> StreamingQuery:
     """Land the data rows of each arriving workbook once, in one table per folder.
 
     No key is checked. Unreadable files are recorded with the reason, and the stream carries on.
@@ -84,7 +91,8 @@ def ingest_new_files(inbox: Inbox, store: Store, every: str | None = None) -> St
 
     def land(transaction: Transaction, files: DataFrame) -> None:
         with scratch_folder(store.spark) as scratch:
-            workbooks = scan_workbooks(_not_landed(transaction, files), scratch)
+            new = materialize(_not_landed(transaction, files), "files", scratch)
+            workbooks = scan_workbooks(new, scratch)
             transaction.write(
                 Append(LANDED_FILES, workbooks.files),
                 Append(LANDED_ROWS[LEVELS], level_data_rows(workbooks.rows_of(LEVELS))),
@@ -99,7 +107,8 @@ def ingest_new_files(inbox: Inbox, store: Store, every: str | None = None) -> St
     if not _not_landed(store.current(), hidden).isEmpty():
         with store.transaction() as transaction:
             land(transaction, hidden)
-    return start_job(LANDED_FILES.name, watch_inbox(store.spark, inbox), store, apply_batch, every)
+    arrivals = watch_inbox(store.spark, inbox, max_files)
+    return start_job(LANDED_FILES.name, arrivals, store, apply_batch, every)
 
 
 def landed_files(version: Version) -> DataFrame:

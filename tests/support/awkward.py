@@ -73,6 +73,7 @@ def write_tables(folder: Path, seed: int) -> None:
     }
     for name, rows in tables.items():
         write_table(folder, name, rng.sample(rows, len(rows)))
+    write_table(folder, "threshold_settings", _settings(rng))
 
 
 def write_empty_tables(folder: Path, seed: int) -> None:
@@ -173,6 +174,15 @@ def _schedule(rng: random.Random) -> list[tuple]:
     return runs
 
 
+def _settings(rng: random.Random) -> list[tuple]:
+    """Before, during and after today; some at the same time as one another or as a file."""
+    hours = [-30, -2, *rng.choices(range(24), k=6), 8.25, 8.25, 31, 80, 85]
+    return [
+        (number, datetime(2024, 3, 29) + timedelta(hours=hour), rng.choice([2, 20, 30, 30, 40, 60]))
+        for number, hour in enumerate(rng.sample(hours, len(hours)))
+    ]
+
+
 def _level_sheets(rng: random.Random, history: list[dict]) -> dict[str, list]:
     def device_row(serial: str | None) -> list:
         cells = {n: _sometimes(rng, 0.5, BAD_NUMBERS, str(rng.randint(0, 60))) for n in LEVEL_SHEET}
