@@ -9,7 +9,8 @@ from lowmark.operators.deliveries import as_shipments, known_goods_types
 from lowmark.operators.skew import lookup
 from lowmark.operators.snapshots import dated, of_devices, parse_report_date, unpivot_levels
 from lowmark.schemas import SUPPLY, SUPPLY_KEY
-from lowmark.sources.store import Append, Replace, Store, Table, Transaction
+from lowmark.sources.store import Append, Patch, Store, Table, Transaction
+from lowmark.sources.workspace import materialize, scratch_folder
 from lowmark.streaming.sink import start_job
 
 _LINE = {"delivery_id": "bigint", "serial": "string"}
@@ -38,39 +39,45 @@ FITTING_EVENTS = Table(
 CONFIRMATIONS = Table(
     "delivery_confirmations",
     {**_LINE, "goods_type": "string", "confirmed_date": "date", "days_to_fit": "int"},
+    key=("delivery_id",),
 )
 
 # A delivery counts as fitted if its supply reads in this range within so many days of its arrival.
 FULL_LEVELS = (90, 100)
 FITTING_DAYS = 30
 
+_SEGMENTS_PER_SWEEP = 64
+
 
 def stream_delivery_repair(
     deliveries: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Append each untyped line to ``REPAIRS`` as soon as its product's type is known.
 
-    Until then it waits in a table, so any number of lines can wait for one product.
+    Until then it waits in a table, so any number of lines can wait for one product. A type is
+    learned only once, so released lines do no harm there and are swept out only now and then.
     """
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
         first_typed = known_goods_types(batch.withColumn("ingest_order", F.col("delivery_id")))
         learned = first_typed.join(transaction.read(PRODUCT_TYPES), "goods_name", "left_anti")
-        transaction.append(PRODUCT_TYPES, learned)
+        learned = transaction.append(PRODUCT_TYPES, learned)
+        types, is_untyped = transaction.read(PRODUCT_TYPES), F.col("goods_type").isNull()
 
-        arrived = WAITING_LINES.conform(batch.filter(F.col("goods_type").isNull()))
-        untyped = transaction.read(WAITING_LINES).union(arrived)
-        matched = lookup(untyped, transaction.read(PRODUCT_TYPES), ["goods_name"]).withColumns(
+        arrived = lookup(WAITING_LINES.conform(batch.filter(is_untyped)), types, ["goods_name"])
+        released = lookup(transaction.read(WAITING_LINES), learned, ["goods_name"], "inner")
+        repairs = released.union(arrived.dropna(subset="known_type")).withColumns(
             {
                 "goods_type": F.col("known_type"),
                 "source_delivery_id": F.col("typed_by"),
                 "waited": F.col("typed_by") > F.col("delivery_id"),
             }
         )
-        transaction.write(
-            Append(REPAIRS, matched.filter(F.col("goods_type").isNotNull())),
-            Replace(WAITING_LINES, matched.filter(F.col("goods_type").isNull())),
-        )
+        waiting = arrived.filter(F.col("known_type").isNull())
+        transaction.write(Append(REPAIRS, repairs), Append(WAITING_LINES, waiting))
+        if len(transaction.segments(WAITING_LINES)) >= _SEGMENTS_PER_SWEEP:
+            waiting = lookup(transaction.read(WAITING_LINES), types, ["goods_name"], "left_anti")
+            transaction.replace(WAITING_LINES, waiting)
 
     named = deliveries.filter(F.col("goods_name").isNotNull())
     lines = named.select(*WAITING_LINES.layout, "goods_type")
@@ -109,13 +116,15 @@ def stream_delivery_confirmation(
         nearby = {period + step for period in touched for step in (-1, 0, 1)}
         old = old.filter(F.col("period").isin(nearby))
         found = _confirm(new, old.union(new)).union(_confirm(old, new))
-        earliest = (
-            transaction.read(CONFIRMATIONS)
-            .unionByName(found)
-            .groupBy(*_LINE, "goods_type")
-            .agg(*[F.min(name).alias(name) for name in ("confirmed_date", "days_to_fit")])
-        )
-        transaction.replace(CONFIRMATIONS, earliest)
+        with scratch_folder(store.spark) as scratch:
+            found = materialize(found, "found", scratch)
+            earliest = (
+                transaction.read_matching(CONFIRMATIONS, found.select("delivery_id"))
+                .unionByName(found)
+                .groupBy(*_LINE, "goods_type")
+                .agg(*[F.min(name).alias(name) for name in ("confirmed_date", "days_to_fit")])
+            )
+            transaction.write(Patch(CONFIRMATIONS, earliest))
 
     events = arrivals.unionByName(full_days, allowMissingColumns=True)
     return start_job(CONFIRMATIONS.name, events, store, apply_batch, every)

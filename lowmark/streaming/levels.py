@@ -22,16 +22,18 @@ from lowmark.operators.snapshots import (
     readings,
     sanitize_levels,
 )
-from lowmark.plans.service_tables import LEVEL_HISTORY, REPEATED_SNAPSHOTS
+from lowmark.plans.service_tables import LEVEL_HISTORY, REPEATED_SNAPSHOTS, all_snapshots
 from lowmark.schemas import SNAPSHOT_KEY, SUPPLY, SUPPLY_KEY
-from lowmark.sources.store import Append, Replace, Store, Table, Transaction
+from lowmark.sources.store import Append, Patch, Store, Table, Transaction
 from lowmark.sources.workspace import materialize, scratch_folder
 from lowmark.streaming.sink import start_job
 
 _SOURCE = {"report_date": "date", "snapshot_id": "bigint"}
 
 ALERTS = Table("alerts", {**SUPPLY, **_SOURCE, "level": "int"})
-LATEST_LEVELS = Table("latest_levels", {**SUPPLY, "product_level": "int", **_SOURCE})
+LATEST_LEVELS = Table(
+    "latest_levels", {**SUPPLY, "product_level": "int", **_SOURCE}, key=tuple(SUPPLY_KEY)
+)
 WEEKLY_LOW_COUNTS = Table(
     "weekly_low_counts",
     {
@@ -42,10 +44,12 @@ WEEKLY_LOW_COUNTS = Table(
         "low_readings": "bigint",
         "empty_readings": "bigint",
     },
+    key=("week_start", "region", "goods_type"),
 )
 REPORTING_SESSIONS = Table(
     "reporting_sessions",
     {"serial_number": "string", "first_date": "date", "last_date": "date", "snapshots": "bigint"},
+    key=("serial_number",),
 )
 
 
@@ -58,18 +62,19 @@ def stream_alerts(
     the daily run's rule of one judgement a day. The state of all of a device's supplies is the last
     snapshot that counted. It never expires.
     """
-    cells = dict.fromkeys(catalog.columns, "int")
-    state = Table("alert_state", {"serial_number": "string", **_SOURCE, **cells})
+    layout = {"serial_number": "string", **_SOURCE, **dict.fromkeys(catalog.columns, "int")}
+    state = Table("alert_state", layout, key=("serial_number",))
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
         # The saved snapshots have no load date, which puts them before every arrival.
-        snapshots_so_far = transaction.read(state).unionByName(batch, allowMissingColumns=True)
+        saved = transaction.read_matching(state, batch.select("serial_number"))
+        snapshots_so_far = saved.unionByName(batch, allowMissingColumns=True)
         steps = explode_supplies(
             _advancing(snapshots_so_far, catalog), catalog, "level", "previous_level"
         )
         is_alert = raises_alert(is_low("level", threshold), is_low("previous_level", threshold))
         transaction.write(
-            Append(ALERTS, steps.filter(is_alert)), Replace(state, _last_counted(snapshots_so_far))
+            Append(ALERTS, steps.filter(is_alert)), Patch(state, _last_counted(snapshots_so_far))
         )
 
     usable = dated(of_devices(parse_report_date(snapshots))).select("load_date", *state.layout)
@@ -109,9 +114,10 @@ def stream_product_level(
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
         arrived = latest_readings(batch, catalog).withColumnRenamed("ingest_order", "snapshot_id")
         arrived = LATEST_LEVELS.conform(sanitize_levels(arrived))
-        both = transaction.read(LATEST_LEVELS).union(arrived).groupBy(*SUPPLY_KEY)
+        saved = transaction.read_matching(LATEST_LEVELS, batch.select("serial_number"))
+        both = saved.union(arrived).groupBy(*SUPPLY_KEY)
         latest = both.agg(F.max(F.struct(*_SOURCE, "product_level")).alias("row"))
-        transaction.replace(LATEST_LEVELS, latest.select(*SUPPLY_KEY, "row.*"))
+        transaction.write(Patch(LATEST_LEVELS, latest.select(*SUPPLY_KEY, "row.*")))
 
     needed = parse_report_date(snapshots).select(
         "serial_number", "report_date", F.col("snapshot_id").alias("ingest_order"), *catalog.columns
@@ -133,15 +139,14 @@ def stream_snapshot_dedup(
             {
                 "ingest_order": F.struct("load_date", "snapshot_id"),
                 "load_id": F.lit(transaction.number),
-                "file_name": F.lit(None),
-                "row_idx": F.lit(None),
+                **dict.fromkeys(("arrived_at", "file_name", "row_idx"), F.lit(None)),
             }
         )
         with scratch_folder(store.spark) as scratch:
             # Spark cannot prune the columns of a batch, so its keys are set apart once.
             keys = rows.select("report_date", "ingest_order", *SNAPSHOT_KEY)
             keys = materialize(keys, "keys", scratch)
-            seen = keys_in_history(keys, transaction.read(LEVEL_HISTORY))
+            seen = keys_in_history(keys, all_snapshots(transaction))
             taken = seen.withColumn("first_copy", F.lit(None))
             contested = upsert(repeated_keys(keys), taken, SNAPSHOT_KEY)
             accepted, rejected = split_repeats(rows, materialize(contested, "contested", scratch))
@@ -158,11 +163,10 @@ def stream_weekly_low_counts(
     This is a plain streaming aggregate. It combines before the shuffle and holds one small row per
     week, region and type, so it can do without a watermark.
     """
-    key = ["week_start", "region", "goods_type"]
     counts = (
         readings(dated(parse_report_date(snapshots)), catalog)
         .withColumn("week_start", week_start("report_date"))
-        .groupBy(*key)
+        .groupBy(*WEEKLY_LOW_COUNTS.key)
         .agg(
             F.count("*").alias("readings"),
             F.count_if(is_low("level", threshold)).alias("low_readings"),
@@ -171,10 +175,8 @@ def stream_weekly_low_counts(
     )
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
-        # A batch holds the new totals of the rows that changed, and totals only grow.
-        both = transaction.read(WEEKLY_LOW_COUNTS).unionByName(batch)
-        newest = [F.max(name).alias(name) for name in both.columns if name not in key]
-        transaction.replace(WEEKLY_LOW_COUNTS, both.groupBy(*key).agg(*newest))
+        # A batch holds the new totals of the rows that changed.
+        transaction.write(Patch(WEEKLY_LOW_COUNTS, batch))
 
     return start_job(WEEKLY_LOW_COUNTS.name, counts, store, apply_batch, every, "update")
 
@@ -192,8 +194,9 @@ def stream_reporting_sessions(
         days = batch.groupBy("serial_number", "report_date").count().selectExpr(
             "serial_number", "report_date", "report_date", "count"
         )
-        sessions = transaction.read(REPORTING_SESSIONS).union(days)
-        transaction.replace(REPORTING_SESSIONS, _merge_sessions(sessions, max_gap_days))
+        saved = transaction.read_matching(REPORTING_SESSIONS, batch.select("serial_number"))
+        sessions = _merge_sessions(saved.union(days), max_gap_days)
+        transaction.write(Patch(REPORTING_SESSIONS, sessions))
 
     usable = dated(of_devices(parse_report_date(snapshots))).select("serial_number", "report_date")
     return start_job(REPORTING_SESSIONS.name, usable, store, apply_batch, every)

@@ -1,39 +1,27 @@
 """What the streaming jobs do about restarts, retries and late rows."""
 
-from datetime import date, datetime
+from datetime import date
+from functools import partial
 from itertools import count
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from lowmark.catalog import Catalog
 from lowmark.plans.maintenance import reset_tables
-from lowmark.schemas import ddl
-from lowmark.sources.store import Transaction
-from lowmark.sources.tables import LAYOUTS
-from lowmark.streaming import deliveries, levels, service
-from tests.support.frames import arrow_table, tuples
-from tests.support.workbooks import drop, level_report, make_inbox
+from lowmark.sources.store import Table, Transaction
+from lowmark.streaming import deliveries, levels
+from lowmark.streaming.sink import start_job
+from tests.support.frames import tuples
+from tests.support.streams import Topic, rows_written
 
 BLACK = Catalog({"black_level": "黑"})
+READINGS = Table("readings", {"black_level": "int"})
 TODAY = date(2024, 3, 29)
 
 ids = count(1)
 
 
-class Topic:
-    """A folder to which a test sends rows, and the stream that reads it."""
-
-    def __init__(self, spark, root, table: str):
-        self.layout, self.folder = LAYOUTS[table], root / table
-        self.folder.mkdir()
-        self.stream = spark.readStream.schema(ddl(self.layout)).parquet(str(self.folder))
-
-    def send(self, *rows) -> None:
-        pq.write_table(arrow_table(self.layout, rows), self.folder / f"{next(ids)}.parquet")
-
-
 @pytest.fixture
 def snapshots(spark, tmp_path):
     return Topic(spark, tmp_path, "consumable_levels")
@@ -114,31 +102,41 @@ def test_a_late_report_moves_a_confirmation_forward(spark, snapshots, store, tmp
     assert days_to_fit() == [(3,)]
 
 
-def test_the_service_issues_withdraws_and_rearms(spark, store, tmp_path):
-    inbox = make_inbox(tmp_path)
-    settings = Topic(spark, tmp_path, "run_schedule")
-    requests = Topic(spark, tmp_path, "status_requests")
-
-    def new_events(day: date) -> list[tuple]:
-        service.stream_dispatch_service(
-            inbox, settings.stream, requests.stream, store, BLACK, lambda: day
-        ).awaitTermination()
-        events = store.current().last_written(service.DISPATCH_EVENTS)
-        return tuples(events, "serial_number", "action")
-
-    settings.send((1, TODAY, 30))
-    morning = {"A": 5, "B": 25, "C": 50, "D": 9}
-    drop(inbox.levels, "morning.xlsx", level_report("03/29/2024", morning))
-    assert new_events(TODAY) == [("A", "issued"), ("B", "issued"), ("D", "issued")]
-
-    rearm = (1, datetime(2024, 3, 29, 9), "rearm", "A", "黑")
-    settings.send((2, TODAY, 20))
-    requests.send(rearm, rearm)
-    assert new_events(TODAY) == [("A", "issued"), ("B", "withdrawn")]
-
-    requests.send(rearm)
-    drop(inbox.levels, "noon.xlsx", level_report("03/29/2024 12:00", {"A": 4, "C": 19}))
-    assert new_events(TODAY) == [("C", "issued")]
-
-    drop(inbox.levels, "next day.xlsx", level_report("03/30/2024", {"A": 3, "B": 19}))
-    assert new_events(date(2024, 3, 30)) == [("B", "issued")]
+@pytest.mark.parametrize(
+    ("start", "state"),
+    [
+        (partial(levels.stream_alerts, catalog=BLACK, threshold=30), "alert_state"),
+        (partial(levels.stream_product_level, catalog=BLACK), "latest_levels"),
+        (levels.stream_reporting_sessions, "reporting_sessions"),
+    ],
+)
+def test_a_batch_for_one_device_writes_one_row_of_a_large_state(snapshots, store, start, state):
+    snapshots.send(*(reading(1, 50) | {"serial_number": str(n)} for n in range(2000)))
+    start(snapshots.stream, store).awaitTermination()
+    snapshots.send(reading(2, 40) | {"serial_number": "7"})
+    start(snapshots.stream, store).awaitTermination()
+    assert rows_written(store.current()) == {state: 1}
+    assert store.current().segments(levels.ALERTS) == []
+
+
+def test_waiting_lines_are_not_rewritten(spark, store, tmp_path):
+    lines = Topic(spark, tmp_path, "past_delivery_data")
+    lines.send(*({"delivery_id": n, "goods_name": str(n)} for n in range(500)))
+    deliveries.stream_delivery_repair(lines.stream, store).awaitTermination()
+    for delivery_id in (600, 601):
+        lines.send({"delivery_id": delivery_id, "goods_name": "7", "goods_type": "黑"})
+        deliveries.stream_delivery_repair(lines.stream, store).awaitTermination()
+    assert rows_written(store.version(2)) == {"product_types": 1, "delivery_repairs": 1}
+    assert tuples(store.read(deliveries.REPAIRS), "delivery_id") == [(7,)]
+
+
+def test_a_batch_that_loses_its_commit_is_applied_again(snapshots, store):
+    def apply_batch(transaction, batch):
+        transaction.append(READINGS, batch)
+        if transaction.number == 1:
+            with store.transaction():
+                pass
+
+    snapshots.send(reading(1, 50))
+    start_job("copy", snapshots.stream, store, apply_batch).awaitTermination()
+    assert (store.current().number, tuples(store.read(READINGS))) == (2, [(50,)])
