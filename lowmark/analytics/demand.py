@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from lowmark.analytics.consumption import PEERS
 from lowmark.operators.deliveries import as_shipments, lead_days
 from lowmark.operators.skew import cumulative_counts, lookup, quantile
-from lowmark.operators.status import attach_device
+from lowmark.operators.snapshots import latest_snapshots
 
 
 def delivery_lead_times(shipments: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Mean, exact median and 90th percentile of the lead time, per region and goods type."""
     key = ["region", "goods_type"]
-    located = attach_device(shipments, snapshots, ["region"], how="left")
+    located = lookup(shipments, latest_snapshots(snapshots, ["region"]), ["serial_number"])
     histogram = located.groupBy(*key, lead_days().alias("days")).count()
     return (
         cumulative_counts(histogram, key, "days")

@@ -203,8 +203,8 @@ def suggest_goods_name(status: DataFrame, shipments: DataFrame, snapshots: DataF
         .groupBy(*model_key)
         .agg(most_frequent(F.col("goods_name")).alias("model"))
     )
-    unnamed = lookup(status.filter(F.col("goods_name").isNull()), models, ["serial_number"])
+    unnamed = status.filter(F.col("goods_name").isNull()).join(models, "serial_number", "left")
     basis = F.when(F.col("device").isNotNull(), "device").when(F.col("model").isNotNull(), "model")
-    return lookup(lookup(unnamed, by_device, SUPPLY_KEY), by_model, model_key).select(
+    return lookup(unnamed.join(by_device, SUPPLY_KEY, "left"), by_model, model_key).select(
         *SUPPLY_KEY, F.coalesce("device", "model").alias("suggested_name"), basis.alias("basis")
     )

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from lowmark.functions.dates import calendar_days_for, working_days_in
 from lowmark.operators.deliveries import lead_days
-from lowmark.operators.status import attach_device
+from lowmark.operators.skew import lookup
+from lowmark.operators.snapshots import latest_snapshots
 from lowmark.sources.workspace import materialize
 
 _FACTORS = ["goods_type", "region"]
@@ -26,7 +27,7 @@ def predict_lead_time(shipments: DataFrame, snapshots: DataFrame, since: date) -
     Carriers count working days, to which the goods type and the region each add their share. A
     ridge regression learns those shares, and the order's weekday turns them into calendar days.
     """
-    located = attach_device(shipments, snapshots, ["region"], how="left")
+    located = lookup(shipments, latest_snapshots(snapshots, ["region"]), ["serial_number"])
     lines = materialize(
         located.select("delivery_id", "order_day", lead_days().alias("actual_days"), *_FACTORS),
         "lead-times",

@@ -95,13 +95,13 @@ def lookup_goods_name(supplies: DataFrame, deliveries: DataFrame) -> DataFrame:
     first_products = deliveries.groupBy(F.col("serial").alias("serial_number"), "goods_type").agg(
         F.min_by("goods_name", "ingest_order").alias("goods_name")
     )
-    return lookup(supplies, first_products, SUPPLY_KEY)
+    return supplies.join(first_products, SUPPLY_KEY, "left")
 
 
 def delivery_counts(devices: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Add ``n``, the device's number of lines of any type and date, and ``never_delivered``."""
     lines = deliveries.groupBy(F.col("serial").alias("serial_number")).agg(F.count("*").alias("n"))
-    return lookup(devices, lines, ["serial_number"]).withColumns(
+    return devices.join(lines, "serial_number", "left").withColumns(
         {"n": F.coalesce("n", F.lit(0)), "never_delivered": F.col("n").isNull()}
     )
 
@@ -109,7 +109,7 @@ def delivery_counts(devices: DataFrame, deliveries: DataFrame) -> DataFrame:
 def exclude_delivered(supplies: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Keep the supplies of devices that never had a delivery of any kind."""
     delivered = deliveries.select(F.col("serial").alias("serial_number")).distinct()
-    return lookup(supplies, delivered, ["serial_number"], "left_anti")
+    return supplies.join(delivered, "serial_number", "left_anti")
 
 
 def last_delivery(deliveries: DataFrame, serial: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,15 @@ from pyspark.sql import functions as F
 from lowmark.catalog import Catalog
 from lowmark.functions.levels import sanitized
 from lowmark.operators.deliveries import lookup_goods_name
-from lowmark.operators.skew import lookup
-from lowmark.operators.snapshots import latest_readings, latest_snapshots, reported_supplies
+from lowmark.operators.snapshots import (
+    explode_supplies,
+    latest_readings,
+    latest_snapshots,
+    of_devices,
+    recency,
+    reported_supplies,
+    visible_on,
+)
 from lowmark.schemas import STATUS, SUPPLY_KEY
 
 LOOKUP = "lookup"
@@ -42,6 +50,41 @@ def register_supplies(
     )
 
 
+def supplies_with_levels(
+    status: DataFrame,
+    stored: DataFrame,
+    snapshots: DataFrame,
+    deliveries: DataFrame,
+    catalog: Catalog,
+    run_date: date,
+) -> DataFrame:
+    """What ``register_supplies``, ``attach_current_level`` and ``attach_stored_level`` give in turn.
+
+    All that is known of a supply meets in one aggregation, so each table is shuffled once.
+    """
+    devices = of_devices(visible_on(snapshots, run_date)).groupBy("serial_number")
+    cells = devices.agg(
+        F.max_by(catalog.array("{cell}"), recency()).alias("level"),
+        catalog.array("count({cell}) > 0").alias("reported"),
+    )
+    product = F.col("goods_name").alias("product")
+    facts = [
+        status.select(*STATUS, F.lit(True).alias("tracked")),
+        stored.select(*SUPPLY_KEY, "product_level"),
+        explode_supplies(cells, catalog, "level", "reported").filter("reported"),
+        deliveries.select(F.expr("serial AS serial_number"), "goods_type", "ingest_order", product),
+    ]
+    merged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts)
+    if_new = {**_unjudged(), "goods_name": F.min_by("product", "ingest_order")}
+    state = [
+        F.when(F.max("tracked"), F.max(name)).otherwise(value).alias(name)
+        for name, value in if_new.items()
+    ]
+    levels = [F.max(name).alias(name) for name in ("level", "product_level")]
+    counts = F.max(F.coalesce("tracked", "reported")).alias("counts")
+    return merged.groupBy(*SUPPLY_KEY).agg(*state, *levels, counts).filter("counts").drop("counts")
+
+
 def upsert_product_level(
     stored: DataFrame, snapshots: DataFrame, catalog: Catalog, run_date: date
 ) -> DataFrame:
@@ -96,8 +139,11 @@ def attach_device(
     run_date: date | None = None,
     how: str = "inner",
 ) -> DataFrame:
-    """Add columns of the device's latest snapshot. By default, rows without one drop out."""
-    return lookup(status, latest_snapshots(snapshots, columns, run_date), ["serial_number"], how)
+    """Add columns of the device's latest snapshot. By default, rows without one drop out.
+
+    This is for rows of which a device has few, such as its supplies; nothing is split.
+    """
+    return status.join(latest_snapshots(snapshots, columns, run_date), "serial_number", how)
 
 
 def attach_current_level(

@@ -14,6 +14,7 @@ from lowmark.operators.deliveries import fill_goods_type
 from lowmark.operators.graph import with_component
 from lowmark.operators.skew import as_of_entries, lookup, with_predecessor
 from lowmark.plans.maintenance import adopt_tables, compact
+from lowmark.plans.runs import supplies_to_judge
 from lowmark.plans.service_tables import DELIVER_STATUS, LEVEL_HISTORY
 from lowmark.queries import alerts, deliveries, fleet, levels, state
 from lowmark.sources.tables import Tables
@@ -164,6 +165,16 @@ def test_exploded_rows_are_not_broadcast_on_an_estimate(spark, exported, query,
     assert re.search(joined_by_sorting, plan(query(spark, exported)))
 
 
+def test_tables_with_few_rows_per_key_are_shuffled_once(spark, exported, store, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tables = Tables(spark, exported)
+    adopt_tables(store, tables)
+    assert shuffles(deliveries.delivery_counts(spark, exported)) == 2
+    assert shuffles(state.attach_current_level(spark, exported)) == 2
+    judged = supplies_to_judge(store.current(), tables.snapshots(), tables.catalog, START)
+    assert shuffles(judged) == 2
+
+
 def test_an_unwritten_table_costs_no_join(spark, exported, store):
     status = Tables(spark, exported).read("deliver_status")
     assert "Join" not in plan(status.join(store.read(DELIVER_STATUS), "goods_type", "left_anti"))
@@ -178,7 +189,9 @@ def test_filters_reach_the_scan(spark, exported):
 
 def test_the_key_check_reads_only_the_dates_of_the_new_rows(spark, exported, store):
     adopt_tables(store, Tables(spark, exported))
-    compact(store)
     incoming = levels.previous_day_snapshot(spark, exported)
+    adopted = plan(keys_in_history(incoming, store.read(LEVEL_HISTORY)))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(report_time,03.28.2024", adopted)
+    compact(store)
     checked = plan(keys_in_history(incoming, store.read(LEVEL_HISTORY)))
     assert re.search(r"PartitionFilters: .*report_date#\d+ = 2024-03-28", checked)
