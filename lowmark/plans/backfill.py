@@ -7,7 +7,8 @@ from lowmark.catalog import DEFAULT_CATALOG, Catalog
 from lowmark.functions.levels import is_pending
 from lowmark.operators.report import LISTED_ATTRIBUTES
 from lowmark.operators.schedule_replay import Schedule, names_at_registration, replay_states
-from lowmark.plans.service_tables import CONFIG, DELIVER_STATUS, PRODUCT_LEVEL
+from lowmark.plans.publishing import set_list_date
+from lowmark.plans.service_tables import DELIVER_STATUS, PRODUCT_LEVEL, set_threshold
 from lowmark.schemas import DISPATCH, SCHEDULED_RUN, SUPPLY_KEY
 from lowmark.sources.dispatch_csv import export_daily_reports
 from lowmark.sources.store import Replace, Store, Table
@@ -26,8 +27,9 @@ def replay_run_schedule(
 ) -> DataFrame:
     """Work out a schedule of runs from empty state, and return each run's dispatch list.
 
-    The state after the last run replaces the store's, so daily runs can carry on from it, and each
-    day gets the export of its last run. The number of Spark jobs does not grow with the schedule.
+    The state after the last run replaces the store's, so daily runs can carry on from it. Once that
+    is committed, each day gets the export of its last run. The number of Spark jobs does not grow
+    with the schedule.
     """
     schedule = Schedule.from_table(runs)
     states = replay_states(snapshots, deliveries, catalog, schedule)
@@ -39,7 +41,6 @@ def replay_run_schedule(
         transaction.write(
             Replace(DELIVER_STATUS, named.withColumnRenamed("run_date", "last_update_date")),
             Replace(PRODUCT_LEVEL, stored.withColumnRenamed("stored_on", "last_update_date")),
-            Replace(CONFIG, schedule.runs.filter("is_last")),
         )
         lists = transaction.replace(
             ISSUED_LISTS,
@@ -47,7 +48,10 @@ def replay_run_schedule(
             .join(snapshots.select("ingest_order", *LISTED_ATTRIBUTES), "ingest_order")
             .join(transaction.read(DELIVER_STATUS).select(*SUPPLY_KEY, "goods_name"), SUPPLY_KEY),
         )
-        closing_runs = runs.groupBy("run_date").agg(F.max("run_id").alias("run_id"))
-        closing_lists = lists.join(closing_runs.select("run_id"), "run_id", "left_semi")
-        export_daily_reports(closing_lists, export_dir, schedule.dates)
+        if schedule.dates:
+            set_threshold(transaction, schedule.runs.filter("is_last").first().threshold)
+        set_list_date(transaction, None)
+    closing_runs = runs.groupBy("run_date").agg(F.max("run_id").alias("run_id"))
+    closing_lists = lists.join(closing_runs.select("run_id"), "run_id", "left_semi")
+    export_daily_reports(closing_lists, export_dir, schedule.dates)
     return lists

@@ -1,8 +1,8 @@
 """The runs of the service, from waiting workbooks to the day's dispatch list.
 
-A run is one transaction. If it stops anywhere, the store is as it was and the run is simply
-started again. The list is exported just before the commit, so a failure can at worst produce the
-same list twice; it can never advance the state and lose the list.
+A run is one transaction. If it stops before its commit, the store and the exports are as they were,
+and it is simply started again. If it stops between the commit and the export, the next run exports
+that list first, even on another day.
 """
 
 import logging
@@ -17,13 +17,9 @@ from lowmark.catalog import DEFAULT_CATALOG, Catalog
 from lowmark.operators import transitions
 from lowmark.operators.deliveries import delivery_counts
 from lowmark.operators.report import dispatch_report
-from lowmark.operators.status import (
-    attach_current_level,
-    attach_stored_level,
-    register_supplies,
-    upsert_product_level,
-)
+from lowmark.operators.status import supplies_with_levels, upsert_product_level
 from lowmark.plans.ingest import import_inbox, refused
+from lowmark.plans.publishing import publish_if_pending, publish_list, set_list_date
 from lowmark.plans.service_tables import (
     DELIVER_STATUS,
     DISPATCH_LIST,
@@ -33,9 +29,8 @@ from lowmark.plans.service_tables import (
     set_threshold,
 )
 from lowmark.schemas import FILE_KEY
-from lowmark.sources.dispatch_csv import export_report_csv
 from lowmark.sources.inbox import Inbox
-from lowmark.sources.store import Replace, Store, Transaction
+from lowmark.sources.store import Replace, Store, Transaction, Version
 
 logger = logging.getLogger(__name__)
 
@@ -53,8 +48,8 @@ class Step(Enum):
 
     FILES_LOADED = "files loaded"
     STATE_ADVANCED = "state advanced"
-    LIST_EXPORTED = "list exported"
     COMMITTED = "committed"
+    LIST_EXPORTED = "list exported"
 
 
 def log_step(step: Step) -> None:
@@ -116,16 +111,14 @@ def daily_run(
 
 
 def supplies_to_judge(
-    transaction: Transaction, snapshots: DataFrame, catalog: Catalog, run_date: date
+    version: Version, snapshots: DataFrame, catalog: Catalog, run_date: date
 ) -> DataFrame:
     """The tracked and the newly reported supplies, each with its current and its stored level."""
-    tracked, deliveries = transaction.read(DELIVER_STATUS), delivery_history(transaction)
-    status = register_supplies(tracked, snapshots, deliveries, catalog, run_date)
-    current = attach_current_level(status, snapshots, catalog, run_date, ["ingest_order"])
-    return attach_stored_level(current, transaction.read(PRODUCT_LEVEL))
+    state = version.read(DELIVER_STATUS), version.read(PRODUCT_LEVEL)
+    return supplies_with_levels(*state, snapshots, delivery_history(version), catalog, run_date)
 
 
-def save_state(
+def _save_state(
     transaction: Transaction,
     kind: RunKind,
     status: DataFrame,
@@ -139,6 +132,7 @@ def save_state(
         levels = upsert_product_level(transaction.read(PRODUCT_LEVEL), snapshots, catalog, run_date)
         changes.append(Replace(PRODUCT_LEVEL, levels))
     transaction.write(*changes)
+    set_list_date(transaction, run_date)
     status, stored = transaction.read(DELIVER_STATUS), transaction.read(PRODUCT_LEVEL)
     return transaction.replace(DISPATCH_LIST, dispatch_report(status, stored, snapshots, run_date))
 
@@ -152,6 +146,7 @@ def _run(
     options: RunOptions,
     is_first: bool,
 ) -> RunResult:
+    publish_if_pending(store, export_dir, options.single_file)
     with store.transaction() as transaction:
         verdicts = import_inbox(transaction, inbox, run_date, options.strict)
         options.progress(Step.FILES_LOADED)
@@ -170,11 +165,11 @@ def _run(
         else:
             kind = RunKind.DAILY
             status = transitions.daily_transition(status, threshold, run_date)
-        report = save_state(transaction, kind, status, snapshots, options.catalog, run_date)
+        report = _save_state(transaction, kind, status, snapshots, options.catalog, run_date)
         options.progress(Step.STATE_ADVANCED)
-
-        export_path = export_report_csv(report, export_dir, run_date, options.single_file)
-        options.progress(Step.LIST_EXPORTED)
     options.progress(Step.COMMITTED)
+
+    export_path = publish_list(transaction, export_dir, options.single_file)
+    options.progress(Step.LIST_EXPORTED)
     refused_files = refused(verdicts).select(*FILE_KEY, "verdict", "error")
     return RunResult(kind, report, export_path, refused_files)
