@@ -1,30 +1,34 @@
 """Jobs that are run now and then: setting a store up, correcting it and starting over."""
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lowmark.catalog import DEFAULT_CATALOG, Catalog
 from lowmark.operators.admission import describe_repeats, repeated_keys, split_repeats
 from lowmark.operators.deliveries import delivery_counts
 from lowmark.operators.skew import lookup
+from lowmark.operators.snapshots import live_snapshots, recency, visible_on
 from lowmark.operators.status import attach_stored_level, replace_status
 from lowmark.plans.service_tables import (
+    ARCHIVED_SNAPSHOTS,
     DELIVER_STATUS,
+    DISPATCH_EVENTS,
     FILE_LEDGER,
-    INITIAL_THRESHOLD,
     KNOWN_TYPES,
     LEVEL_HISTORY,
     OPEN_DELIVERIES,
     PRODUCT_LEVEL,
+    REFUSED_SNAPSHOTS,
     REPEATED_SNAPSHOTS,
     TYPED_DELIVERIES,
     delivery_history,
     level_history,
     register_views,
     set_threshold,
+    write_config,
 )
 from lowmark.sources.store import Append, Replace, Store, Table, Version
 from lowmark.sources.tables import Tables
@@ -38,8 +42,15 @@ _ADOPTABLE = {
     "product_level": PRODUCT_LEVEL,
 }
 
-# The tables to which every run adds a segment.
-_GROWING = (LEVEL_HISTORY, TYPED_DELIVERIES, KNOWN_TYPES, FILE_LEDGER)
+# The tables to which a run may add a segment.
+_GROWING = (
+    LEVEL_HISTORY,
+    TYPED_DELIVERIES,
+    KNOWN_TYPES,
+    FILE_LEDGER,
+    REFUSED_SNAPSHOTS,
+    DISPATCH_EVENTS,
+)
 
 
 def adopt_tables(
@@ -90,7 +101,7 @@ def reset_tables(store: Store, run_date: date, *, confirm: bool = False) -> dict
         transaction.clear()
         for table in _ADOPTABLE.values():
             transaction.replace(table, table.empty(store.spark))
-        set_threshold(transaction, INITIAL_THRESHOLD)
+        write_config(transaction)
     return register_views(store.current(), run_date)
 
 
@@ -112,6 +123,34 @@ def dedupe_level_history(store: Store) -> DataFrame:
     return describe_repeats(*map(transaction.last_written, (LEVEL_HISTORY, REPEATED_SNAPSHOTS)))
 
 
+def archive_level_history(
+    store: Store, run_date: date, keep_days: int, catalog: Catalog = DEFAULT_CATALOG
+) -> DataFrame:
+    """Move old snapshots to the archive, and return history and archive with each row's ``outcome``.
+
+    A snapshot stays if it is ``recent``, by its report date or else its load date, if it is its
+    device's ``latest_snapshot``, or if it holds some supply's ``last_reading``. Runs from this date
+    on therefore decide as before. Both tables change in one commit, and archived keys stay taken.
+    """
+    is_recent = F.coalesce("report_date", "load_date") >= F.lit(run_date - timedelta(keep_days))
+    is_latest = recency() == F.max(recency()).over(Window.partitionBy("serial_number"))
+    use = F.when(is_latest, "latest_snapshot").otherwise("last_reading").alias("outcome")
+    kept = LEVEL_HISTORY.with_columns(outcome="string")
+    with scratch_folder(store.spark) as scratch, store.transaction() as transaction:
+        history = level_history(transaction)
+        live = live_snapshots(visible_on(history, run_date), catalog, run_date, ["load_date"])
+        needed = live.select("*", use).filter(~is_recent).select("ingest_order", "outcome")
+        needed = materialize(needed, "needed", scratch)
+        old = history.filter(~is_recent).join(needed, "ingest_order", "left")
+        recent = history.filter(F.nvl(is_recent, F.lit(True))).withColumn("outcome", F.lit("recent"))
+        transaction.write(
+            Replace(kept, recent.unionByName(old.dropna(subset="outcome"))),
+            Append(ARCHIVED_SNAPSHOTS, old.filter(F.col("outcome").isNull())),
+        )
+    archived = transaction.read(ARCHIVED_SNAPSHOTS).withColumn("outcome", F.lit("archived"))
+    return transaction.read(kept).unionByName(archived)
+
+
 def rearm_supplies(store: Store, supplies: DataFrame) -> DataFrame:
     """Blank the stored status of distinct supplies; return all rows with the ``action`` taken."""
     with store.transaction() as transaction:

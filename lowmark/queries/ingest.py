@@ -12,16 +12,23 @@ from lowmark.operators.deliveries import parse_arrive_date
 from lowmark.plans import ingest, maintenance
 from lowmark.plans.service_tables import LEVEL_HISTORY, REFUSED_SNAPSHOTS, delivery_history
 from lowmark.queries.common import RUN_DATE, store_with, unpacked_inbox
-from lowmark.schemas import DELIVERIES, DELIVERY_LINE, LEVELS, SNAPSHOT
+from lowmark.schemas import DELIVERIES, DELIVERY_LINE, FILE_KEY, LEVELS, SNAPSHOT
 from lowmark.sources import inbox
 from lowmark.sources.tables import Tables
+from lowmark.sources.workspace import keep_report, materialize
 
 _DELIVERY_COLUMNS = ["delivery_id", "file_name", "row_idx", *DELIVERY_LINE]
 
 
 def scan_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rows of the active sheet of every readable workbook in the inbox."""
-    return inbox.scan_workbooks(unpacked_inbox(Tables(spark, tables_dir)).files(spark)).rows
+    """The rows of the active sheet of every readable workbook in the inbox.
+
+    The other files are listed, with the reason, in the view ``unreadable_files``.
+    """
+    files = unpacked_inbox(Tables(spark, tables_dir)).files(spark)
+    workbooks = inbox.scan_workbooks(materialize(files, "files"))
+    keep_report(workbooks.unreadable.select(*FILE_KEY, "error"), "unreadable_files")
+    return workbooks.rows
 
 
 def validate_inbox(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,6 +113,16 @@ def dedupe_level_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return maintenance.dedupe_level_history(store)
 
 
+def archive_level_history(
+    spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE, keep_days: int = 60
+) -> DataFrame:
+    """Archive the old snapshots that no run needs, and say of each snapshot what became of it."""
+    tables = Tables(spark, tables_dir)
+    store = store_with(tables, "consumable_levels")
+    outcomes = maintenance.archive_level_history(store, run_date, keep_days, tables.catalog)
+    return outcomes.select("snapshot_id", "serial_number", "report_date", "outcome")
+
+
 def sheet_header_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The header cells of level sheets that are not where the layout expects them."""
     return quality.sheet_header_drift(Tables(spark, tables_dir).read("level_sheet_rows"))

@@ -33,6 +33,8 @@ def test_scan_workbooks(spark, tables_dir):
         for index, cells in active_sheet_rows(file["content"])
     ]
     assert_same_rows(ingest.scan_workbooks(spark, tables_dir), expected)
+    unreadable = [file for file in loaded(tables_dir)[1] if file["verdict"] == "unreadable"]
+    assert_same_rows(spark.table("unreadable_files").drop("error"), unreadable)
 
 
 def test_validate_inbox(spark, tables_dir):

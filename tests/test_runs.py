@@ -10,17 +10,21 @@ from lowmark.operators.report import LISTED_ATTRIBUTES
 from lowmark.operators.snapshots import latest_readings, latest_snapshots
 from lowmark.plans import maintenance, runs
 from lowmark.plans.service_tables import (
+    ARCHIVED_SNAPSHOTS,
     DELIVER_STATUS,
+    FILE_LEDGER,
     LEVEL_HISTORY,
     PRODUCT_LEVEL,
     REPEATED_SNAPSHOTS,
     level_history,
     refresh_live_snapshots,
+    set_threshold,
     snapshots_for_run,
     stored_threshold,
+    threshold_in_force,
 )
 from lowmark.sources.dispatch_csv import read_report_csv
-from lowmark.sources.store import Append
+from lowmark.sources.store import Append, ConcurrentCommit
 from lowmark.sources.tables import Tables
 from tests.support.frames import assert_same_rows, read_table, records, tuples
 from tests.support.workbooks import delivery_list, drop, level_report, make_inbox
@@ -67,7 +71,7 @@ def test_first_run_daily_run_and_an_interrupted_threshold_change(spark, store, t
     before = store.current()
     drop(inbox.levels, "a correction.xlsx", level_report("03/26/2024 18:00", {"E": 90, "G": 5}))
     with pytest.raises(Stopped):
-        runs.daily_run(store, inbox, exports, 40, TUESDAY, stopping_at(runs.Step.LIST_EXPORTED))
+        runs.daily_run(store, inbox, exports, 40, TUESDAY, stopping_at(runs.Step.STATE_ADVANCED))
     assert store.current().number == before.number
 
     result = runs.daily_run(store, inbox, exports, 40, TUESDAY)
@@ -80,10 +84,69 @@ def test_first_run_daily_run_and_an_interrupted_threshold_change(spark, store, t
     assert len(list((tmp_path / "exports").glob("*.csv"))) == 2
 
 
+def test_only_committed_lists_are_exported_and_none_is_lost(spark, store, tmp_path):
+    inbox, exports = make_inbox(tmp_path), tmp_path / "exports"
+    drop(inbox.levels, "monday.xlsx", level_report("03/25/2024", {"A": 10, "B": 35}))
+    drop(inbox.levels, "resent.xlsx", level_report("03/25/2024", {"A": 10}))
+
+    def run(threshold: int, day: date, options=runs.RunOptions()) -> runs.RunResult:
+        return runs.daily_run(store, inbox, str(exports), threshold, day, options)
+
+    def records_and_exports() -> tuple:
+        return tuples(store.read(FILE_LEDGER)), sorted(tmp_path.glob("exports*/**/*"))
+
+    def overtaken(step: runs.Step) -> None:
+        if step is runs.Step.STATE_ADVANCED:
+            with store.transaction():
+                pass
+
+    runs.first_run(store, inbox, str(exports), 30, MONDAY)
+    finished = records_and_exports()
+    assert tuples(run(30, MONDAY).refused_files, "verdict") == [("clashes_with_file",)]
+    with pytest.raises(Stopped):
+        run(40, MONDAY, stopping_at(runs.Step.FILES_LOADED))
+    with pytest.raises(Stopped):
+        run(40, MONDAY, stopping_at(runs.Step.STATE_ADVANCED))
+    with pytest.raises(ConcurrentCommit):
+        run(40, MONDAY, runs.RunOptions(progress=overtaken))
+    assert records_and_exports() == finished
+
+    with pytest.raises(Stopped):
+        run(40, MONDAY, stopping_at(runs.Step.COMMITTED))
+    run(40, TUESDAY)
+    healed = read_report_csv(spark, str(exports / "2024-03-25_need_refill.csv"))
+    assert tuples(healed, "serial_number") == [("A",), ("B",)]
+    assert len(list(exports.iterdir())) == 2
+
+
+def test_a_threshold_of_zero_stays_in_force_until_a_reset(store):
+    with store.transaction() as transaction:
+        set_threshold(transaction, 0)
+    assert threshold_in_force(store.current()) == 0
+    maintenance.reset_tables(store, MONDAY, confirm=True)
+    assert threshold_in_force(store.current()) == 30
+
+
+def test_archived_snapshots_move_once_and_keep_their_keys(store, tmp_path):
+    inbox, exports = make_inbox(tmp_path), str(tmp_path / "exports")
+    for day, level in {"01": 50, "02": 10, "03": None}.items():
+        drop(inbox.levels, f"{day}.xlsx", level_report(f"01/{day}/2024", {"A": level}))
+    runs.first_run(store, inbox, exports, 30, MONDAY)
+    for _ in range(2):
+        outcomes = tuples(maintenance.archive_level_history(store, MONDAY, 7), "black_level", "outcome")
+        assert outcomes == [(None, "latest_snapshot"), (10, "last_reading"), (50, "archived")]
+    assert len(store.current().segments(ARCHIVED_SNAPSHOTS)) == 1
+
+    drop(inbox.levels, "again.xlsx", level_report("01/01/2024", {"A": 50}))
+    result = runs.daily_run(store, inbox, exports, 30, TUESDAY)
+    assert tuples(result.refused_files, "verdict") == [("already_loaded",)]
+    assert tuples(store.read(PRODUCT_LEVEL), "last_update_date", "product_level") == [(TUESDAY, 10)]
+
+
 def test_live_snapshots_stand_in_for_the_whole_history(spark, tables_dir, store):
     tables = Tables(spark, tables_dir)
     catalog, first_day = tables.catalog, date(2024, 3, 10)
-    origin = {name: F.lit(None) for name in ("load_id", "file_name", "row_idx")}
+    origin = {name: F.lit(None) for name in ("load_id", "arrived_at", "file_name", "row_idx")}
     history, is_old = tables.snapshots().withColumns(origin), F.col("load_date") < "2024-03-20"
     with store.transaction() as transaction:
         transaction.write(Append(LEVEL_HISTORY, history.filter(is_old)))
