@@ -5,7 +5,7 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +18,7 @@ from lowmark.sources.dispatch_csv import export_report_csv
 from lowmark.sources.inbox import Inbox
 from lowmark.sources.store import ConcurrentCommit, Store
 from lowmark.sources.tables import Tables
-from lowmark.streaming.service import stream_dispatch_service
+from lowmark.streaming.service import ServiceOptions, stream_dispatch_service
 from lowmark.streaming.workbooks import few_listing_tasks
 
 _ROWS_SHOWN = 50
@@ -38,15 +38,19 @@ _ARGUMENTS = {
     "--single-file": {"action": "store_true", "help": "export one plain file instead of a folder"},
     "--every": {"help": "keep running at this interval, such as '5 minutes' (default: catch up)"},
     "--output": {"help": "write the result here as Parquet instead of showing its first rows"},
+    "--refused": {"help": "write the full list of refused files here as Parquet"},
+    "--start": {"type": datetime.fromisoformat, "help": "time of the first run (default: now)"},
+    "--days": {"type": int, "default": 60, "help": "days of snapshots to keep (default: 60)"},
     "--keep": {"type": int, "default": 30, "help": "versions to keep readable (default: 30)"},
     "--yes": {"action": "store_true", "required": True, "help": "confirm emptying all tables"},
     "serial_number": {"help": "the device"},
     "goods_type": {"help": "the supply's label in the catalog"},
-    "statement": {"help": "Spark SQL over the store's tables and need_deliver_report"},
+    "statement": {"help": "Spark SQL over the store's tables, records and need_deliver_report"},
     "name": {"choices": queries_by_name(), "metavar": "name", "help": "see the queries command"},
 }
 _INBOX = ("--store", "--levels", "--deliveries")
-_RUN = (*_INBOX, "--exports", "--threshold", "--date", "--catalog", "--strict", "--single-file")
+_SERVICE = (*_INBOX, "--exports", "--catalog", "--single-file")
+_RUN = (*_SERVICE, "--threshold", "--date", "--strict", "--refused")
 
 
 def first_run(spark: SparkSession, args: Namespace) -> None:
@@ -61,17 +65,13 @@ def daily_run(spark: SparkSession, args: Namespace) -> None:
 
 def serve(spark: SparkSession, args: Namespace) -> None:
     """Issue supplies continuously as workbooks, settings and requests arrive."""
-    settings = spark.readStream.schema(schemas.ddl(schemas.SCHEDULED_RUN)).parquet(args.settings)
+    settings = spark.readStream.schema(schemas.ddl(schemas.SETTING)).parquet(args.settings)
     requests = spark.readStream.schema(schemas.ddl(schemas.REQUEST)).parquet(args.requests)
+    store, inbox = Store(spark, args.store), Inbox(args.levels, args.deliveries)
+    options = ServiceOptions(_catalog(spark, args), args.single_file, args.start)
     with few_listing_tasks(spark):
         stream_dispatch_service(
-            Inbox(args.levels, args.deliveries),
-            settings,
-            requests,
-            Store(spark, args.store),
-            _catalog(spark, args),
-            today=lambda: _run_date(args),
-            every=args.every,
+            inbox, settings, requests, store, args.exports, options, args.every
         ).awaitTermination()
 
 
@@ -79,7 +79,7 @@ def validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Say of each waiting file whether it would load, without loading anything."""
     version = Store(spark, args.store).current()
     waiting = ingest.waiting_files(version, Inbox(args.levels, args.deliveries))
-    return ingest.validate_inbox(waiting, service_tables.level_history(version))
+    return ingest.validate_inbox(waiting, service_tables.all_snapshots(version))
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
@@ -129,6 +129,13 @@ def dedupe(spark: SparkSession, args: Namespace) -> DataFrame:
     return maintenance.dedupe_level_history(Store(spark, args.store))
 
 
+def archive(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Move old snapshots that no run needs out of the level history."""
+    store, catalog = Store(spark, args.store), _catalog(spark, args)
+    outcomes = maintenance.archive_level_history(store, _run_date(args), args.days, catalog)
+    return outcomes.groupBy("outcome").count()
+
+
 def stale(spark: SparkSession, args: Namespace) -> None:
     """List the store's folders that recent versions no longer need. Nothing is removed."""
     for folder in Store(spark, args.store).stale_folders(args.keep):
@@ -154,7 +161,7 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 _COMMANDS = {
     first_run: _RUN,
     daily_run: _RUN,
-    serve: (*_INBOX, "--settings", "--requests", "--date", "--catalog", "--every"),
+    serve: (*_SERVICE, "--settings", "--requests", "--start", "--every"),
     validate: (*_INBOX, "--output"),
     export: ("--store", "--exports", "--date", "--single-file"),
     lookup: ("--store", "serial_number", "goods_type"),
@@ -164,6 +171,7 @@ _COMMANDS = {
     adopt: ("--store", "--tables", "--threshold"),
     compact: ("--store",),
     dedupe: ("--store", "--output"),
+    archive: ("--store", "--date", "--days", "--catalog"),
     stale: ("--store", "--keep"),
     dump: ("--store", "--tables", "--catalog"),
     query: ("name", "--tables", "--threshold", "--date", "--output"),
@@ -210,7 +218,9 @@ def _run(run: Callable[..., runs.RunResult], spark: SparkSession, args: Namespac
     store, inbox = Store(spark, args.store), Inbox(args.levels, args.deliveries)
     options = runs.RunOptions(_catalog(spark, args), args.strict, args.single_file)
     result = run(store, inbox, args.exports, _threshold(store, args), _run_date(args), options)
-    if not result.refused_files.isEmpty():
+    if args.refused:
+        result.refused_files.write.parquet(args.refused)
+    elif not result.refused_files.isEmpty():
         result.refused_files.show(_ROWS_SHOWN, truncate=False)
     print(f"{result.kind.value} run: {result.report.count()} to send, in {result.export_path}")
 

@@ -1,5 +1,7 @@
 """Dates in hand-typed and machine-written text. Malformed text gives null, never an error."""
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ def iso_day(column: str) -> Column:
     return F.when(day.rlike(r"^(?!0000)\d{4}-\d\d-\d\d"), day.try_cast("date"))
 
 
+def local_time(moment: datetime) -> Column:
+    """A time without a zone. A plain literal would be shifted by the zone of this machine."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def week_start(day: Column | str) -> Column:
     """The Monday of a date's week."""
     return F.date_sub(day, F.weekday(day))

@@ -62,12 +62,6 @@ def retract_pending(status: DataFrame, run_date: date) -> DataFrame:
     )
 
 
-def reopen_unflagged(status: DataFrame) -> DataFrame:
-    """Let unflagged supplies be judged again today. No count can advance twice through this."""
-    flagged = F.col("need_refill") == 1
-    return status.withColumn("last_update_date", F.when(flagged, F.col("last_update_date")))
-
-
 def daily_transition(status: DataFrame, threshold: int, run_date: date) -> DataFrame:
     """Advance each supply by a day. One that was judged today is only checked for a refill."""
     judged = _judge(status, ~judged_on(run_date), is_low("level", threshold), run_date)

@@ -4,7 +4,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, datetime
 from fractions import Fraction
 
 from lowmark.functions.cells import NULL_TOKENS
@@ -62,6 +62,7 @@ class Service:
     status: dict[tuple, dict] = field(default_factory=dict)
     stored: dict[tuple, dict] = field(default_factory=dict)
     threshold: int = 0
+    keys_in_files: set[tuple] = field(default_factory=set)
 
     @classmethod
     def from_tables(cls, tables_dir: str, with_state: bool = False) -> "Service":
@@ -86,15 +87,15 @@ class Service:
             service.threshold = 30
         return service
 
-    def load(self, files: list[dict]) -> list[dict]:
+    def load(self, files: list[dict], by_arrival: bool = False) -> list[dict]:
         """Append what can be loaded, and return each file with its verdict."""
 
         def keys(rows: list[dict]) -> Counter:
             pairs = ((row["report_time"], row["serial_number"]) for row in rows)
             return Counter(pair for pair in pairs if None not in pair)
 
-        in_history, in_files, verdicts = set(keys(self.snapshots)), set(), []
-        for file in sorted(files, key=lambda file: file["file_name"]):
+        in_history, in_files, verdicts = set(keys(self.snapshots)), self.keys_in_files, []
+        for file in sorted(files, key=lambda f: (by_arrival and f["arrived_at"], f["file_name"])):
             verdict, rows = _parse(file)
             if rows and file["folder"] == "levels":
                 own = keys(rows)
@@ -113,8 +114,39 @@ class Service:
         self.deliveries = repaired(self.deliveries)
         return verdicts
 
-    def run(self, day: date, threshold: int, first: bool = False, as_loaded: bool = False):
-        """Carry out one run, and return its dispatch list."""
+    def serve(self, tables_dir: str, start: datetime) -> list[dict]:
+        """Make a run at the start and whenever something arrives; return the dispatch events."""
+        files, requests, settings = (
+            read_table(tables_dir, name)
+            for name in ("inbox_files", "status_requests", "threshold_settings")
+        )
+        arrivals = defaultdict(lambda: defaultdict(list), {start: defaultdict(list)})
+        rearms = [row for row in requests if row["request_type"] == "rearm"]
+        for rows, time in ((files, "arrived_at"), (rearms, "requested_at"), (settings, "set_at")):
+            for row in rows:
+                arrivals[max(row[time], start)][time].append(row)
+
+        events, listed, day, threshold, spares = [], {}, start.date(), 30, not self.status
+        for moment, arrived in sorted(arrivals.items()):
+            for key in filter(lambda key: None not in key, map(supply, arrived["requested_at"])):
+                self.status.pop(key, None)
+                self._register({key: None}, [])
+            self.load(arrived["arrived_at"], by_arrival=True)
+            for row in sorted(arrived["set_at"], key=lambda row: (row["set_at"], row["setting_id"])):
+                threshold = row["threshold"]
+            spares &= moment == start or (moment.date(), threshold) == (day, self.threshold)
+            before, day = listed if moment.date() == day else {}, moment.date()
+            judged = {supply(row): row for row in self.run(day, threshold, spares, continuous=True)}
+            listed = {key: row for key, row in judged.items() if _is_pending(row)}
+            stamp = {"event_time": moment, "threshold": threshold}
+            for key in listed.keys() ^ before.keys():
+                action = "issued" if key in listed else "withdrawn"
+                level = judged[key][self.catalog[key[1]]]
+                events.append(judged[key] | stamp | {"action": action, "level": level})
+        return events
+
+    def run(self, day: date, threshold: int, first=False, as_loaded=False, continuous=False):
+        """Carry out one run, and return its dispatch list; if ``continuous``, all supplies."""
 
         def loaded(rows: list[dict]) -> list[dict]:
             return [row for row in rows if not as_loaded or row["load_date"] <= day]
@@ -133,9 +165,10 @@ class Service:
                     last_readings[serial, goods_type] = levels[-1]
 
         self._register(last_readings, lines)
-        changed, self.threshold = threshold != self.threshold and not first, threshold
+        changed, self.threshold = threshold != self.threshold, threshold
+        changed &= not (first or continuous)
         spared = {line["serial"] for line in lines} if first else set()
-        if first:
+        if first and not continuous:
             self._store(last_readings, day)
         for (serial, goods_type), row in self.status.items():
             level = latest.get(serial, {}).get(self.catalog.get(goods_type))
@@ -144,6 +177,9 @@ class Service:
                 row["need_refill"] = 0
             if changed or not today:
                 row["need_refill_count"] = row["need_refill_count"] + 1 if row["need_refill"] else 0
+            elif continuous:
+                row["need_refill_count"] *= row["need_refill"]
+            if changed or not today or continuous:
                 low = level is not None and level < threshold
                 row["need_refill"] = int(low and serial not in spared)
             before = self._level(row)
@@ -155,7 +191,7 @@ class Service:
         return [
             latest[row["serial_number"]] | row | {"product_level": self._level(row)}
             for row in self.status.values()
-            if _is_pending(row) and row["serial_number"] in latest
+            if (continuous or _is_pending(row)) and row["serial_number"] in latest
         ]
 
     def saved_state(self) -> list[dict]:

@@ -56,12 +56,18 @@ def test_serving_catches_up_at_the_default_threshold(lowmark, tmp_path):
     drop(inbox.levels, "report.xlsx", level_report("03/28/2024", {"LOW": 29, "FINE": 30}))
     (tmp_path / "quiet").mkdir()
     streams = ["--settings", tmp_path / "quiet", "--requests", tmp_path / "quiet"]
+    streams += ["--exports", tmp_path / "exports", "--single-file"]
 
     lowmark("serve", *store, "--levels", inbox.levels, "--deliveries", inbox.deliveries, *streams)
     lowmark("compact", *store)
 
-    listed = lowmark("sql", *store, "SELECT serial_number FROM need_deliver_report")
-    assert "LOW" in listed and "FINE" not in listed
+    (export,) = tmp_path.glob("exports/*.csv")
+    for listed in (
+        export.read_text("utf-8"),
+        lowmark("sql", *store, "SELECT serial_number FROM need_deliver_report"),
+        lowmark("sql", *store, "SELECT serial_number FROM dispatch_events"),
+    ):
+        assert "LOW" in listed and "FINE" not in listed
 
 
 def test_mistakes_end_with_a_message(lowmark, tmp_path, capsys):
