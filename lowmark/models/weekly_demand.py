@@ -10,7 +10,7 @@ from lowmark.functions.dates import week_start
 from lowmark.operators.constants import one_row
 from lowmark.operators.snapshots import explode_supplies
 
-_HISTORY_WEEKS = 16
+_BASELINE_WEEKS = 16
 _WARM_UP_WEEKS = 4
 
 # The candidates for how much a week counts relative to the next one. 1 gives the plain mean.
@@ -22,17 +22,21 @@ def forecast_weekly_demand(
 ) -> DataFrame:
     """``actual_lines``, ``forecast_lines`` and the plain ``mean_lines``, per type and coming week.
 
-    The forecast is a discounted mean of the 16 weeks before the Monday ``first_week``. Each
-    candidate discount is tried from every earlier week, and each type gets the steadiest one whose
-    error is within a standard error of the best. So a lasting shift in demand is followed, while a
-    holiday dip is not.
+    The forecast is a discounted mean of all weeks before the Monday ``first_week``. Each candidate
+    discount is tried from every earlier week, and each type gets the steadiest one whose error is
+    within a standard error of the best. So a lasting shift in demand is followed, while a holiday
+    dip is not. ``mean_lines`` is the baseline: the mean of the last 16 weeks.
+
+    Before those 16, a week counts only if something of any type was ordered in it. Otherwise one
+    mistyped year would add decades without demand.
     """
     week = (F.datediff(week_start("order_day"), F.lit(first_week)) / 7).cast("int")
     ordered = shipments.groupBy("goods_type", week.alias("week")).count()
-    numbers = F.sequence(F.lit(-_HISTORY_WEEKS), F.lit(weeks - 1))
-    calendar = one_row(shipments.sparkSession).select(F.explode(numbers).alias("week"))
+    numbers = F.sequence(F.lit(-_BASELINE_WEEKS), F.lit(weeks - 1))
+    recent = one_row(shipments.sparkSession).select(F.explode(numbers).alias("week"))
+    earlier = ordered.select("week").filter(F.col("week") < -_BASELINE_WEEKS).distinct()
     demand = (
-        explode_supplies(calendar, catalog)
+        explode_supplies(recent.union(earlier), catalog)
         .join(ordered, ["goods_type", "week"], "left")
         .select("goods_type", "week", F.coalesce("count", F.lit(0)).alias("actual_lines"))
     )
@@ -53,15 +57,16 @@ def _levels(history: DataFrame, horizon: int) -> DataFrame:
     """Per goods type, the level at the end of the history under the discount that suits it."""
     series = Window.partitionBy("goods_type", "discount").orderBy("week")
     weight = F.pow("discount", -F.col("week"))
-    level = F.sum(weight * F.col("actual_lines")).over(series) / F.sum(weight).over(series)
+    level = F.try_divide(*(F.sum(weight * n).over(series) for n in (F.col("actual_lines"), 1)))
     what_followed = F.avg("actual_lines").over(series.rowsBetween(1, horizon))
-    warmed_up = F.col("week") >= _WARM_UP_WEEKS - _HISTORY_WEEKS
+    warmed_up = F.row_number().over(series) > _WARM_UP_WEEKS
     trials = (
         history.withColumn("discount", F.explode(F.lit(_DISCOUNTS)))
         .withColumns({"level": level, "miss": F.when(warmed_up, F.abs(level - what_followed))})
         .groupBy("goods_type", "discount")
         .agg(
             F.max_by("level", "week").alias("level"),
+            F.avg(F.when(F.col("week") >= -_BASELINE_WEEKS, F.col("actual_lines"))).alias("mean"),
             F.avg("miss").alias("error"),
             # Trials less than a horizon apart share weeks, so they are not independent.
             (F.stddev("miss") / F.sqrt(F.count("miss") / horizon)).alias("doubt"),
@@ -73,7 +78,7 @@ def _levels(history: DataFrame, horizon: int) -> DataFrame:
         .groupBy("goods_type")
         .agg(
             F.expr("max_by(level, IF(error <= `limit`, discount, NULL))").alias("forecast_lines"),
-            F.max_by("level", "discount").alias("mean_lines"),
+            F.max("mean").alias("mean_lines"),
         )
     )
 

@@ -1,25 +1,33 @@
-"""The models. Each query logs how its model did on held-out data, beside a simple baseline."""
+"""The models.
+
+How a model did on held-out data, beside a simple baseline, is saved as a table of ``measure`` and
+``value`` and offered as the view ``<model>_scores``.
+"""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lowmark.models import goods_type, lead_time, low_risk, usage_profiles, weekly_demand
+from lowmark.operators.constants import one_row
 from lowmark.operators.daily_levels import level_steps
 from lowmark.operators.deliveries import repaired_shipments
 from lowmark.queries.common import THRESHOLD
 from lowmark.sources.tables import Tables
-from lowmark.sources.workspace import materialize
+from lowmark.sources.workspace import keep_report, materialize
+
 
-logger = logging.getLogger(__name__)
+def _keep_scores(spark: SparkSession, model: str, scores: dict[str, float | None]) -> None:
+    values = [F.lit(value).cast("double").alias(measure) for measure, value in scores.items()]
+    table = one_row(spark).select(*values).unpivot([], list(scores), "measure", "value")
+    keep_report(table, f"{model}_scores")
 
 
 def predict_goods_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A goods type for every product, learned from the names of the typed ones."""
     tables = Tables(spark, tables_dir)
     predictions = goods_type.predict_goods_type(tables.deliveries(), tables.catalog)
-    logger.info("Goods types: %s", goods_type.evaluate(predictions))
+    _keep_scores(spark, "goods_type", goods_type.evaluate(predictions))
     return predictions
 
 
@@ -30,7 +38,7 @@ def predict_lead_time(
     tables = Tables(spark, tables_dir)
     shipments = repaired_shipments(tables.deliveries())
     predictions = lead_time.predict_lead_time(shipments, tables.snapshots(), since)
-    logger.info("Lead times: %s", lead_time.evaluate(predictions, shipments, since))
+    _keep_scores(spark, "lead_time", lead_time.evaluate(predictions, shipments, since))
     return predictions
 
 
@@ -44,7 +52,7 @@ def predict_low_next_week(
     tables = Tables(spark, tables_dir)
     steps = level_steps(tables.snapshots(), tables.catalog)
     predictions = low_risk.predict_low_next_week(steps, threshold, as_of)
-    logger.info("Low next week: %s", low_risk.evaluate(predictions))
+    _keep_scores(spark, "low_risk", low_risk.evaluate(predictions))
     return predictions
 
 
@@ -56,7 +64,7 @@ def forecast_weekly_demand(
     shipments = repaired_shipments(tables.deliveries())
     forecast = weekly_demand.forecast_weekly_demand(shipments, tables.catalog, first_week)
     forecast = materialize(forecast, "weekly-forecast")
-    logger.info("Weekly demand: %s", weekly_demand.evaluate(forecast))
+    _keep_scores(spark, "weekly_demand", weekly_demand.evaluate(forecast))
     return forecast.drop("mean_lines")
 
 

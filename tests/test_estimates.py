@@ -156,6 +156,21 @@ def test_the_forecast_follows_a_lasting_shift_but_not_a_holiday_or_the_future(sp
     assert levels["黑"] > 35 and levels["藍"] == pytest.approx(19)
 
 
+def test_the_forecast_learns_from_old_weeks_but_not_from_a_gap_of_centuries(spark):
+    counts = [30, 14] * 12 + [28, 12] * 8
+    days = [MONDAY + timedelta(weeks=w) for w, count in enumerate(counts, -40) for _ in range(count)]
+    lines = [("黑", day) for day in [*days, date(1024, 1, 1)]]
+    shipments = frame(spark, {"goods_type": "string", "order_day": "date"}, lines)
+    forecast = weekly_demand.forecast_weekly_demand(shipments, Catalog({"black_level": "黑"}), MONDAY)
+    assert tuples(forecast, "forecast_lines", "mean_lines")[0] == (pytest.approx(849 / 41), 20)
+
+
+def test_a_model_s_scores_can_be_read_back(spark, tables_dir):
+    predictions.forecast_weekly_demand(spark, tables_dir)
+    scores = dict(tuples(spark.table("weekly_demand_scores")))
+    assert scores.keys() == {"lines", "error", "baseline_error"} and scores["error"] >= 0
+
+
 def test_toner_rates_cover_every_device_with_a_step(spark, tables_dir):
     devices = predictions.cluster_device_usage(spark, tables_dir)
     expected = """
