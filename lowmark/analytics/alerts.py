@@ -18,7 +18,7 @@ from lowmark.operators.replay import (
     with_delivered,
 )
 from lowmark.operators.snapshots import explode_supplies
-from lowmark.operators.transitions import rethreshold_transition
+from lowmark.operators.transitions import daily_transition, rethreshold_transition
 from lowmark.schemas import SUPPLY_KEY
 
 
@@ -87,22 +87,25 @@ def threshold_backtest(
 
 
 def threshold_change_preview(
-    supplies: DataFrame, thresholds: Sequence[int], run_date: date
+    supplies: DataFrame, in_force: int, thresholds: Sequence[int], run_date: date
 ) -> DataFrame:
-    """Per candidate threshold and goods type, how changing to it would change the pending supplies.
+    """Per candidate threshold and goods type, the list that a run would give, against the usual one.
 
-    ``supplies`` are status rows with their current and their stored level.
+    The usual list is that of a daily run at the threshold ``in_force``, which as a candidate is no
+    change. ``supplies`` are the status rows of devices with a snapshot, with both their levels.
     """
+    threshold, usual = F.col("threshold"), F.col("usual")
+    daily = daily_transition(supplies.withColumn("saved", F.struct("*")), in_force, run_date)
     candidates = F.explode(F.lit(sorted(set(thresholds)))).alias("threshold")
-    trials = supplies.select("*", is_pending().alias("was_pending"), candidates)
-    was_pending = F.col("was_pending")
+    trials = daily.select("saved.*", is_pending().alias("usual"), candidates)
+    listed = F.when(threshold == in_force, usual).otherwise(is_pending())
     return (
-        rethreshold_transition(trials, F.col("threshold"), run_date)
+        rethreshold_transition(trials, threshold, run_date)
         .groupBy("threshold", "goods_type")
         .agg(
-            F.count_if(is_pending()).alias("pending"),
-            F.count_if(is_pending() & ~was_pending).alias("added"),
-            F.count_if(was_pending & ~is_pending()).alias("dropped"),
+            F.count_if(listed).alias("pending"),
+            F.count_if(listed & ~usual).alias("added"),
+            F.count_if(usual & ~listed).alias("dropped"),
         )
     )
 

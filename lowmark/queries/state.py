@@ -111,8 +111,13 @@ def threshold_change_preview(
     run_date: date = RUN_DATE,
 ) -> DataFrame:
     """What a change to each candidate threshold would add to today's list and drop from it."""
-    supplies = _with_both_levels(Tables(spark, tables_dir), run_date)
-    return alerts.threshold_change_preview(supplies, thresholds, run_date)
+    tables = Tables(spark, tables_dir)
+    snapshots, repaired = tables.snapshots(), deliveries.fill_goods_type(tables.deliveries())
+    supplies = status.supplies_with_levels(
+        *map(tables.read, STATE), snapshots, repaired, tables.catalog, run_date
+    )
+    reporting = status.attach_device(supplies, snapshots, [], run_date)
+    return alerts.threshold_change_preview(reporting, THRESHOLD, thresholds, run_date)
 
 
 def reset_on_refill(spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE) -> DataFrame:
