@@ -16,11 +16,13 @@ Pairs whose signatures share a value are verified on the shingles themselves, so
 reported wrongly. Everything here is built from column expressions.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lowmark.llm.frames import ROW_KEY, broadcast_if_few, join_on_row_key, keyed_texts, numbered
-from lowmark.operators.skew import lookup
+from lowmark.llm.frames import ROW_KEY, join_on_row_key, keyed_texts, numbered
+from lowmark.operators.skew import broadcast_if_few, lookup
 from lowmark.sources.workspace import materialize
 
 SHINGLE_WORDS = 5
@@ -63,12 +65,11 @@ class BenchmarkIndex:
     def candidates(self, docs: DataFrame) -> DataFrame:
         """The pairs of a document and an ``item`` whose signatures share a value."""
         deepest = self._signatures.agg(F.max("depth")).first()[0] or 0.0
-        hashes = F.transform(self._windows(), lambda window: F.xxhash64(self._joined(window)))
         signature = F.slice("hashes", 1, F.ceil(F.col("upper_size") * deepest).cast("int"))
         return (
             keyed_texts(docs)
             .select(*ROW_KEY, _words("text").alias("words"))
-            .select(*ROW_KEY, F.sort_array(F.array_distinct(hashes)).alias("hashes"))
+            .select(*ROW_KEY, F.sort_array(self._distinct(F.xxhash64)).alias("hashes"))
             .withColumn("upper_size", _upper_size(F.size("hashes")))
             .select(*ROW_KEY, "upper_size", F.posexplode(signature).alias("rank", "value"))
             .join(broadcast_if_few(self._signatures), "value")
@@ -122,17 +123,20 @@ class BenchmarkIndex:
         """The rows that contain no item, with all their columns."""
         return join_on_row_key(docs, self.matches(docs), "left_anti")
 
-    def _windows(self) -> Column:
-        """Each run of ``words`` that makes a shingle. A short text's is padded with nulls."""
-        count = F.greatest(F.size("words") - self._shingle_words + 1, F.lit(1))
-        shifted = [F.slice("words", skip + 1, count) for skip in range(self._shingle_words)]
-        return F.arrays_zip(*shifted)
+    def _distinct(self, form: Callable[[Column], Column]) -> Column:
+        """Each run of ``words`` that makes a shingle, in some form and without repeats."""
+        width = self._shingle_words
+
+        def of(words: Column) -> Column:
+            last = F.greatest(F.size(words) - width + 1, F.lit(1))
+            starts = F.slice(F.sequence(F.lit(1), last), 1, F.size(words))
+            return F.array_distinct(F.transform(starts, lambda at: form(F.slice(words, at, width))))
 
-    def _joined(self, window: Column) -> Column:
-        return F.concat_ws(" ", *[window[str(place)] for place in range(self._shingle_words)])
+        # Bound to a variable, the words are split once even where Catalyst inlines their column.
+        return F.transform(F.array("words"), of)[0]
 
     def _shingles(self) -> Column:
-        return F.array_distinct(F.transform(self._windows(), self._joined))
+        return self._distinct(lambda words: F.array_join(words, " "))
 
 
 def _words(text: str) -> Column:
@@ -140,8 +144,11 @@ def _words(text: str) -> Column:
 
 
 def _upper_size(size: Column) -> Column:
-    """The upper bound of the partition that a set of this size belongs to."""
-    return F.pow(2.0, F.ceil(F.log2(F.greatest(size, F.lit(1)))))
+    """The upper bound of the partition that a set of this size belongs to.
+
+    It is never null, or Catalyst would shingle every text a second time to filter on that.
+    """
+    return F.coalesce(F.pow(2.0, F.ceil(F.log2(size))), F.lit(1.0))
 
 
 def _item_signatures(items: DataFrame, miss_chance: float) -> DataFrame:
@@ -152,7 +159,7 @@ def _item_signatures(items: DataFrame, miss_chance: float) -> DataFrame:
     how many of their own shingles a match is sure to have.
     """
     values = items.select("item", "size", "needed", F.explode("item_shingles").alias("shingle"))
-    values = values.withColumn("value", F.xxhash64("shingle")).drop("shingle")
+    values = values.withColumn("value", F.xxhash64(F.split("shingle", " "))).drop("shingle")
     crowds = values.groupBy("value").agg((F.count("*") > _CROWD).alias("crowded"))
     of_item = Window.partitionBy("item")
     sure = F.greatest(F.col("needed") - F.count_if("crowded").over(of_item), F.lit(1))
