@@ -11,8 +11,8 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lowmark.llm.frames import broadcast_if_few, with_position
-from lowmark.operators.skew import lookup
+from lowmark.llm.frames import with_position
+from lowmark.operators.skew import broadcast_if_few, lookup
 from lowmark.sources.workspace import materialize
 
 START = "<|im_start|>"

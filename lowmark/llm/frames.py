@@ -3,11 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lowmark.operators.skew import broadcast_if_few
 from lowmark.sources.workspace import materialize
 
-# A million rows of a few numbers make a hash table of some tens of megabytes.
-BROADCAST_ROWS = 1_000_000
-
 # What tells rows apart when ids are missing or repeated. Only exact repeats of a row share it.
 ROW_KEY = ["doc_id", "row_key"]
 
@@ -31,11 +29,6 @@ def seniority() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), *ROW_KEY, "row_no")
 
 
-def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Count a stored table of fixed-width rows, and ask for a broadcast only if it is small."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
-
-
 def join_on_row_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Semi- or anti-join documents with a stored table of keys, which spares few keys a shuffle."""
     keys = broadcast_if_few(keys.select(*ROW_KEY))

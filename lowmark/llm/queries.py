@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from lowmark.llm.decontamination import BenchmarkIndex
 from lowmark.llm.digest_index import DigestIndex
-from lowmark.llm.frames import broadcast_if_few
 from lowmark.llm.importance import fit_importance, resample
 from lowmark.llm.packing import cut_pieces, pack
 from lowmark.llm.pseudonyms import pseudonymize
@@ -21,6 +20,7 @@ from lowmark.llm.simhash import near_duplicates
 from lowmark.llm.token_shards import read_corpus, write_corpus
 from lowmark.llm.tokens import DocumentEncoder, tokenizer_file
 from lowmark.llm.toxicity import ToxicityModel, fit_toxicity
+from lowmark.operators.skew import broadcast_if_few
 from lowmark.sources.workspace import new_folder
 
 logger = logging.getLogger(__name__)
