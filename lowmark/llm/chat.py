@@ -65,9 +65,10 @@ def read_turns(transcript: Column) -> Column:
     """The original turns of a transcript, as an array of ``role`` and ``text``."""
 
     def turns_of(message: Column) -> Column:
-        role = F.substring_index(message, "\n", 1)
-        texts = F.split(F.substr(message, F.length(role) + 2), re.escape(SEPARATOR))
-        return F.transform(texts, lambda text: _struct(role=F.url_decode(role), text=unescape(text)))
+        heading = F.substring_index(message, "\n", 1)
+        role = F.url_decode(heading)
+        texts = F.split(F.substr(message, F.length(heading) + 2), re.escape(SEPARATOR))
+        return F.transform(texts, lambda text: _struct(role=role, text=unescape(text)))
 
     message = f"(?s){re.escape(START)}(.*?){re.escape(END)}"
     return F.flatten(F.transform(F.regexp_extract_all(transcript, F.lit(message)), turns_of))

@@ -97,9 +97,9 @@ def fit_machine(
     moments = [np.zeros((2, *values.shape)) for values in parameters]
     for step in range(1, training.steps + 1):
         batch = random.choice(len(rows), min(training.batch_rows, len(rows)), replace=False)
-        gradients = machine.gradients(rows.take(batch), labels[batch])
+        slopes = machine.gradients(rows.take(batch), labels[batch])
         rate = training.rate * (1 - (step - 1) / training.steps)
-        for values, slope, (l1, l2), (mean, square) in zip(parameters, gradients, penalties, moments):
+        for values, slope, (l1, l2), (mean, square) in zip(parameters, slopes, penalties, moments):
             slope = slope + l2 * values
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)

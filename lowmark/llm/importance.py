@@ -51,7 +51,7 @@ def fit_importance(
 
 
 def resample(docs: DataFrame, model: ImportanceModel, k: int, seed: int = 0) -> DataFrame:
-    """Give every row its ``log_weight``, noisy ``key``, ``rank`` from 1, and whether it is ``kept``.
+    """Give each row its ``log_weight``, noisy ``key``, ``rank`` from 1 and whether it is ``kept``.
 
     Exactly ``k`` rows are kept, or all if there are fewer; the ranks give the sample for any other
     size. The noise comes from a hash of the seed, id and text, so partitioning and retries change

@@ -140,8 +140,9 @@ def _telling_buckets(sample: DataFrame, max_terms: int) -> np.ndarray:
         .agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_clean"))
     )
     in_toxic, in_clean = F.col("in_toxic"), F.col("in_clean")
-    apart = _log_likelihood(in_toxic, in_clean) + _log_likelihood(toxic - in_toxic, clean - in_clean)
-    g = 2 * (apart - _log_likelihood(F.lit(toxic), F.lit(clean)))
+    with_term = _log_likelihood(in_toxic, in_clean)
+    without_term = _log_likelihood(toxic - in_toxic, clean - in_clean)
+    g = 2 * (with_term + without_term - _log_likelihood(F.lit(toxic), F.lit(clean)))
     telling = counts.filter((in_toxic * clean >= 2 * in_clean * toxic) & (g >= _SIGNIFICANT))
     best = telling.orderBy(g.desc(), "bucket").limit(max_terms)
     return np.sort(best.toArrow()["bucket"].to_numpy())
