@@ -89,7 +89,7 @@ def threshold_backtest(
 def threshold_change_preview(
     supplies: DataFrame, in_force: int, thresholds: Sequence[int], run_date: date
 ) -> DataFrame:
-    """Per candidate threshold and goods type, the list that a run would give, against the usual one.
+    """Per candidate threshold and goods type, the list that a run gives, against the usual one.
 
     The usual list is that of a daily run at the threshold ``in_force``, which as a candidate is no
     change. ``supplies`` are the status rows of devices with a snapshot, with both their levels.

@@ -58,7 +58,7 @@ def supplies_with_levels(
     catalog: Catalog,
     run_date: date,
 ) -> DataFrame:
-    """What ``register_supplies``, ``attach_current_level`` and ``attach_stored_level`` give in turn.
+    """``register_supplies``, ``attach_current_level`` and ``attach_stored_level`` in one step.
 
     All that is known of a supply meets in one aggregation, so each table is shuffled once.
     """

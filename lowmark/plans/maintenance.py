@@ -126,13 +126,14 @@ def dedupe_level_history(store: Store) -> DataFrame:
 def archive_level_history(
     store: Store, run_date: date, keep_days: int, catalog: Catalog = DEFAULT_CATALOG
 ) -> DataFrame:
-    """Move old snapshots to the archive, and return history and archive with each row's ``outcome``.
+    """Move old snapshots to the archive, and return both tables with each row's ``outcome``.
 
     A snapshot stays if it is ``recent``, by its report date or else its load date, if it is its
     device's ``latest_snapshot``, or if it holds some supply's ``last_reading``. Runs from this date
     on therefore decide as before. Both tables change in one commit, and archived keys stay taken.
     """
-    is_recent = F.coalesce("report_date", "load_date") >= F.lit(run_date - timedelta(keep_days))
+    cutoff = F.lit(run_date - timedelta(days=keep_days))
+    is_recent = F.coalesce("report_date", "load_date", cutoff) >= cutoff
     is_latest = recency() == F.max(recency()).over(Window.partitionBy("serial_number"))
     use = F.when(is_latest, "latest_snapshot").otherwise("last_reading").alias("outcome")
     kept = LEVEL_HISTORY.with_columns(outcome="string")
@@ -142,7 +143,7 @@ def archive_level_history(
         needed = live.select("*", use).filter(~is_recent).select("ingest_order", "outcome")
         needed = materialize(needed, "needed", scratch)
         old = history.filter(~is_recent).join(needed, "ingest_order", "left")
-        recent = history.filter(F.nvl(is_recent, F.lit(True))).withColumn("outcome", F.lit("recent"))
+        recent = history.filter(is_recent).withColumn("outcome", F.lit("recent"))
         transaction.write(
             Replace(kept, recent.unionByName(old.dropna(subset="outcome"))),
             Append(ARCHIVED_SNAPSHOTS, old.filter(F.col("outcome").isNull())),

@@ -16,8 +16,8 @@ from lowmark.operators.snapshots import live_snapshots, parse_report_date
 from lowmark.sources.store import Patch, Replace, Table, Transaction, Version
 
 # Where a history row came from. Rows taken over from an existing table have an id of their own
-# instead, and count as ingested before every row from a file. Only the continuous service notes when
-# a file arrived.
+# instead, and count as ingested before every row from a file. Only the continuous service notes
+# when a file arrived.
 _ORIGIN = {
     "load_date": "date",
     "load_id": "bigint",

@@ -132,7 +132,7 @@ class Service:
                 self.status.pop(key, None)
                 self._register({key: None}, [])
             self.load(arrived["arrived_at"], by_arrival=True)
-            for row in sorted(arrived["set_at"], key=lambda row: (row["set_at"], row["setting_id"])):
+            for row in sorted(arrived["set_at"], key=lambda s: (s["set_at"], s["setting_id"])):
                 threshold = row["threshold"]
             spares &= moment == start or (moment.date(), threshold) == (day, self.threshold)
             before, day = listed if moment.date() == day else {}, moment.date()

@@ -158,10 +158,11 @@ def test_the_forecast_follows_a_lasting_shift_but_not_a_holiday_or_the_future(sp
 
 def test_the_forecast_learns_from_old_weeks_but_not_from_a_gap_of_centuries(spark):
     counts = [30, 14] * 12 + [28, 12] * 8
-    days = [MONDAY + timedelta(weeks=w) for w, count in enumerate(counts, -40) for _ in range(count)]
+    days = [MONDAY + timedelta(weeks=w) for w, n in enumerate(counts, -40) for _ in range(n)]
     lines = [("黑", day) for day in [*days, date(1024, 1, 1)]]
     shipments = frame(spark, {"goods_type": "string", "order_day": "date"}, lines)
-    forecast = weekly_demand.forecast_weekly_demand(shipments, Catalog({"black_level": "黑"}), MONDAY)
+    black = Catalog({"black_level": "黑"})
+    forecast = weekly_demand.forecast_weekly_demand(shipments, black, MONDAY)
     assert tuples(forecast, "forecast_lines", "mean_lines")[0] == (pytest.approx(849 / 41), 20)
 
 

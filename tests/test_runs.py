@@ -133,7 +133,8 @@ def test_archived_snapshots_move_once_and_keep_their_keys(store, tmp_path):
         drop(inbox.levels, f"{day}.xlsx", level_report(f"01/{day}/2024", {"A": level}))
     runs.first_run(store, inbox, exports, 30, MONDAY)
     for _ in range(2):
-        outcomes = tuples(maintenance.archive_level_history(store, MONDAY, 7), "black_level", "outcome")
+        both = maintenance.archive_level_history(store, MONDAY, keep_days=7)
+        outcomes = tuples(both, "black_level", "outcome")
         assert outcomes == [(None, "latest_snapshot"), (10, "last_reading"), (50, "archived")]
     assert len(store.current().segments(ARCHIVED_SNAPSHOTS)) == 1
 

@@ -14,7 +14,7 @@ def march(day: int) -> date:
 
 
 def reports(serial: str, by_day: dict[int, int | None], **columns) -> list[dict]:
-    """A device's black toner on some days of March, each loaded on its day unless told otherwise."""
+    """A device's black toner on some days of March, by default each loaded on its day."""
     usual = {"serial_number": serial, "customer_name": "Acme", "product_model_name": "Mono"}
     return [
         usual
@@ -26,7 +26,8 @@ def reports(serial: str, by_day: dict[int, int | None], **columns) -> list[dict]
 
 def line(serial: str, ordered: date, arrived: date | None = None, quantity: int = 1) -> dict:
     dates = {"order_date": str(ordered), "arrive_date": str(arrived or ordered)}
-    return {"serial": serial, "goods_type": "黑", "quantity": quantity, "load_date": ordered, **dates}
+    goods = {"goods_type": "黑", "quantity": quantity}
+    return {"serial": serial, "load_date": ordered, **dates, **goods}
 
 
 @pytest.fixture
@@ -55,7 +56,7 @@ def test_a_second_shipment_is_a_duplicate_unless_the_first_was_fitted(spark, tab
 
 def test_spares_are_netted_in_order_of_time(spark, tables):
     replaced_twice = reports("A", {1: 10, 2: 100, 4: 5, 5: 35, 6: 64})
-    lines = [line("A", march(5), quantity=3), line("A", march(6), quantity=-1), line("A", march(30))]
+    lines = [line("A", march(day), quantity=units) for day, units in [(5, 3), (6, -1), (30, 1)]]
     found = deliveries.spare_stock_on_site(spark, tables(replaced_twice, lines))
     assert tuples(found) == [("A", "黑", 3, 2, 1, 2)]
 
