@@ -11,8 +11,9 @@ import numpy as np
 
 # A rule takes the room of four symbols, so it has to save more than that.
 _MIN_USES = 5
-_FIRST_PASS_RULES = 1024
-_LEAST_GAIN = 0.01
+_FIRST_PASS_RULES = 4096
+_MOST_RULES_PER_PASS = (1 << 15) - 1
+_LEAST_GAIN = 0.04
 _SYMBOLS_PER_MARK = 256
 _SLOT_BITS = 19
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
@@ -69,11 +70,11 @@ def compress(ids: np.ndarray) -> Grammar:
     while len(lengths) < capacity and len(sequence) > _MIN_USES:
         before = len(sequence)
         # Half the free symbols are held back for the pairs that this pass will bring together.
-        allowed = min(quota, (capacity - len(lengths) + 1) // 2, (1 << 15) - 1)
+        allowed = min(quota, (capacity - len(lengths) + 1) // 2, _MOST_RULES_PER_PASS)
         sequence, firsts, seconds = _replace_pairs(sequence, allowed, len(lengths))
         left, right = np.append(left, firsts), np.append(right, seconds)
         lengths = np.append(lengths, lengths[firsts] + lengths[seconds])
-        if before - len(sequence) <= _LEAST_GAIN * before:
+        if allowed < quota and before - len(sequence) <= _LEAST_GAIN * before:
             break
         quota *= 4
     ends = np.cumsum(lengths.take(sequence), dtype=np.int64)
@@ -123,13 +124,22 @@ def _replace_pairs(
 
 
 def _most_frequent(pairs: np.ndarray, allowed: int) -> np.ndarray:
-    """The pairs that occur often enough to pay for a rule, most frequent first."""
+    """The pairs that occur often enough to pay for a rule, most frequent first.
+
+    Ties are broken by hash. In their own order, each pair of "abcd" would give way to the last.
+    """
     ordered = np.sort(pairs)
     later = ordered[_MIN_USES - 1 :]
     frequent = later[later == ordered[: len(later)]]
     ends = np.flatnonzero(np.append(frequent[1:] != frequent[:-1], len(frequent) > 0))
-    counts = np.diff(ends, prepend=-1)
-    return frequent[ends[np.argsort(-counts, kind="stable")[:allowed]]]
+    distinct, counts = frequent[ends], np.diff(ends, prepend=-1)
+    merit = counts << _SLOT_BITS | _slots(distinct).astype(np.int64)
+    return distinct[np.argsort(-merit)[:allowed]]
+
+
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    bits = 8 * pairs.itemsize
+    return pairs * (_GOLDEN_RATIO >> 64 - bits) >> bits - _SLOT_BITS
 
 
 def _doubled_ranks(pairs: np.ndarray, chosen: np.ndarray, unranked: int) -> np.ndarray:
@@ -137,10 +147,8 @@ def _doubled_ranks(pairs: np.ndarray, chosen: np.ndarray, unranked: int) -> np.n
 
     Where two chosen pairs hash to one slot, the rarer one has to wait for a later pass.
     """
-    bits = 8 * pairs.itemsize
-    factor, shift = _GOLDEN_RATIO >> (64 - bits), bits - _SLOT_BITS
-    slots, holders = np.unique(chosen * factor >> shift, return_index=True)
+    slots, holders = np.unique(_slots(chosen), return_index=True)
     table = np.zeros(1 << _SLOT_BITS, np.uint16)
     table[slots] = holders
-    ranks = table[pairs * factor >> shift]
-    return ranks << 1 | (chosen[ranks] != pairs) * np.uint16(unranked)
+    ranks = table.take(_slots(pairs))
+    return ranks << 1 | (chosen.take(ranks) != pairs) * np.uint16(unranked)

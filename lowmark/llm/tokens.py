@@ -5,9 +5,10 @@ repeats. So each worker asks the tokenizer about a word once and remembers the a
 """
 
 import os
+import string
 from array import array
 from collections.abc import Iterator
-from itertools import islice, pairwise
+from itertools import chain, islice, pairwise
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -21,15 +22,22 @@ from lowmark.llm.texts import each_text
 
 ID_BYTES = 4
 
-_BLOCK_BYTES = 12 << 20
-_MEMORY_BYTES = 64 << 20
+_BLOCK_BYTES = 6 << 20
+_MEMORY_BYTES = 56 << 20
 _TEXTS_PER_CALL = 256
 
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+# Punctuation that neither contractions nor special tokens are written with.
+_IS_STOP = np.isin(np.arange(256), list(b'!"#$%&()*+,-.:;=?@'))
 # Bytes that start a character which cannot be white space. C2 and E1 to E3 may start one that is.
-_SOLID = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+_IS_SOLID = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 
-# Has every kind of word boundary that could be tokenized differently from within a text.
-_PROBE = "It's 12  to 3,  (or so) .\n\n Of the  \t\r\n  e.g., été ́a ΟΔΟΣ 's 語  語 x... "
+# Has every kind of word and boundary that could be tokenized differently from within a text.
+_PROBE = (
+    "It's 12  to 3,  (or so) .\n\n Of the\u00a0 \t\r\n  e.g., \u00e9t\u00e9 \u0301a ΟΔΟΣ 's 語 "
+    f"\u2003語 x...\nNext\nline co-op camelCase NO!! {_LETTERS} "
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -71,10 +79,14 @@ class WordEncoder:
         tokenizer.encode_special_tokens = special_as_text
         self._words = self._ids = pa.array([], pa.large_binary())
 
+        # The model's own alphabet for a word of plain letters, as the tokenizer prepares it.
+        self._spelling = {ord(letter): self._prepared(letter) for letter in _LETTERS}
+        self._spelling[ord(" ")] = self._prepared(" a").removesuffix(self._prepared("a"))
+
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         probe = pa.array([" a ".join([_PROBE, *added, _PROBE])], pa.large_binary())
-        agrees = list(self._by_word(probe)) == list(self._whole(probe))
-        self.by_word = agrees and "ByteLevel" in repr(tokenizer.pre_tokenizer)
+        is_byte_level = "ByteLevel" in repr(tokenizer.pre_tokenizer)
+        self.by_word = is_byte_level and list(self._by_word(probe)) == list(self._whole(probe))
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text. A null text has none."""
@@ -98,14 +110,33 @@ class WordEncoder:
         for start, end in pairwise(id_starts[np.searchsorted(starts, text_starts)].tolist()):
             yield ids[start:end].tobytes()
 
+    def _prepared(self, text: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(text)) if splitter else text
+
+    def _plain(self, words: pa.Array) -> Iterator[bytes]:
+        """Words of letters alone need no splitting, which is most of the tokenizer's work."""
+        tokenize = self._tokenizer.model.tokenize
+        for word in each_text(words):
+            tokens = tokenize(word.translate(self._spelling))
+            yield array("I", [token.id for token in tokens]).tobytes()
+
     def _recall(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words. Those that are not remembered go to the tokenizer."""
-        places = np.array(pc.index_in(words, value_set=self._words).fill_null(-1))
+        asked_as = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
+        places, remembered = np.full(len(words), -1), np.flatnonzero(asked_as >= 0)
+        places[asked_as[remembered]] = remembered
+
         unknown = np.flatnonzero(places < 0)
+        as_text = words.take(unknown).view(pa.large_string())
+        is_plain = np.array(pc.match_substring_regex(as_text, f"^ ?[{_LETTERS}]+$"), bool)
+        plain, other = unknown[is_plain], unknown[~is_plain]
+        answers = chain(self._plain(words.take(plain)), self._whole(words.take(other)))
+        unknown = np.append(plain, other)
         places[unknown] = len(self._words) + np.arange(len(unknown))
-        new = words.take(unknown)
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, pa.array(self._whole(new), pa.large_binary())])
+        self._ids = pa.concat_arrays([self._ids, pa.array(answers, words.type, size=len(unknown))])
+        self._words = pa.concat_arrays([self._words, words.take(unknown)])
         ids = self._ids.take(places)
         # Frequent words are met early, so the newest are the ones to forget.
         while self._words.nbytes + self._ids.nbytes > _MEMORY_BYTES:
@@ -122,14 +153,15 @@ def _layout(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _word_starts(content: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
-    """A word starts at the space before it, and so does a stop or comma that follows a letter."""
+    """Cut in front of the space before a word, after a lone line break, and before a stop."""
     starts = np.zeros(len(content) + 1, bool)
-    spaces = np.flatnonzero(content[:-1] == ord(" "))
-    starts[spaces] = _SOLID[content[1:][spaces]]
-    stops = np.flatnonzero((content == ord(".")) | (content == ord(",")))
-    before = content[stops - 1]
-    starts[stops] = (before >= ord("a")) & (before <= ord("z"))
-    # What follows the last byte of a text is another text, which has no say.
-    starts[text_starts - 1] = False
+    marks = np.flatnonzero(content[1:-1] < ord("A"))
+    before, mark, after = (content[shift:].take(marks) for shift in range(3))
+    word_follows = _IS_SOLID.take(after)
+    is_stop = _IS_STOP.take(mark) & _IS_LETTER.take(before)
+    starts[1:][marks] = (mark == ord(" ")) & word_follows | is_stop
+    starts[2:][marks[(mark == ord("\n")) & word_follows & _IS_SOLID.take(before)]] = True
+    # Next to the edge of a text, those tests have looked into its neighbour.
+    starts[np.clip([text_starts - 1, text_starts + 1], 0, len(content))] = False
     starts[text_starts] = True
     return np.flatnonzero(starts)
