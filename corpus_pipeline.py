@@ -4,8 +4,12 @@ Each stage takes what the one before it kept, and the folder of tables that hold
 benchmark. All but the last return the surviving rows with their columns unchanged. Null and empty
 texts count as the same clean text, so one of them gets through; of a repeated row one copy does.
 An empty table gives an empty result.
+
+    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lowmark.llm.decontamination import BenchmarkIndex
@@ -55,3 +59,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    tables_dir, output_dir = sys.argv[1:]
+    run(SparkSession.builder.getOrCreate(), tables_dir).write.parquet(output_dir)
