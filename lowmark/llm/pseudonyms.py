@@ -66,9 +66,11 @@ def pseudonymize(docs: DataFrame, key: bytes, inverse: bool = False) -> DataFram
 
 def rewrite(text: str, cipher: Feistel) -> tuple[str, list[tuple[str, int, int]]]:
     """One text with its pseudonyms, and where they are. What fails validation is left alone."""
-    parts, spans, done, growth = [], [], 0, 0
+    parts, spans, done, growth, resume = [], [], 0, 0, 0
     shapes = _WITH_EMAIL if "@" in text else _WITHOUT_EMAIL
-    for found in shapes.finditer(text):
+    while found := shapes.search(text, max(done, resume)):
+        # A valid value may begin inside something that only looked like one.
+        resume = found.start() + 1
         kind, _, replace = _FORMATS[int(found.lastgroup.removeprefix("format"))]
         if pseudonym := replace(found[0], cipher):
             parts += [text[done : found.start()], pseudonym]

@@ -76,6 +76,10 @@ def test_what_fails_validation_is_left_alone(text):
     assert rewrite(text, FORWARD) == (text, [])
 
 
+def test_a_card_is_found_behind_a_number_that_runs_into_it():
+    assert rewrite("in 2021 4111 1111 1111 1111", FORWARD)[1] == [("card", 8, 19)]
+
+
 def test_equal_values_stay_linked_however_they_are_written():
     assert replaced("4111 1111 1111 1111").replace(" ", "") == replaced("4111111111111111")
     assert replaced("+1 202-555-0100")[3:] == replaced("202-555-0100")
