@@ -47,7 +47,7 @@ def cut_pieces(
     """
 
     def pieces_of(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"]), strict=True):
             ends = range(len(ids) // ID_BYTES, 0, -capacity)
             for piece, end in enumerate(reversed(ends)):
                 start = max(end - capacity, 0)

@@ -115,7 +115,7 @@ def write_corpus(
         documents = (
             document
             for batch in batches
-            for document in zip(batch["doc_id"].to_pylist(), encode(batch["text"]))
+            for document in zip(batch["doc_id"].to_pylist(), encode(batch["text"]), strict=True)
         )
         for number, shard in enumerate(map(Shard.of, _in_runs(documents, shard_tokens))):
             name, content = f"{range_no:06}-{number:05}-{attempt}.rpr", shard.to_bytes()

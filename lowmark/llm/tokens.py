@@ -66,7 +66,10 @@ class DocumentEncoder:
         shared = self._shared.value
         if shared.encoder is None:
             shared.encoder = WordEncoder(shared.definition, self._special_as_text)
-        return (ids + self._end for ids in shared.encoder.encode(texts))
+        for ids in shared.encoder.encode(texts):
+            yield ids + self._end
+        # The worker may now lie idle beside stages that need the memory.
+        pa.default_memory_pool().release_unused()
 
 
 class WordEncoder:
@@ -77,7 +80,7 @@ class WordEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = special_as_text
-        self._words = self._ids = pa.array([], pa.large_binary())
+        self._words = self._ids = pa.chunked_array([], pa.large_binary())
 
         # The model's own alphabet for a word of plain letters, as the tokenizer prepares it.
         self._spelling = {ord(letter): self._prepared(letter) for letter in _LETTERS}
@@ -124,25 +127,29 @@ class WordEncoder:
 
     def _recall(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words. Those that are not remembered go to the tokenizer."""
-        asked_as = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        places, remembered = np.full(len(words), -1), np.flatnonzero(asked_as >= 0)
-        places[asked_as[remembered]] = remembered
+        asked_as = pc.index_in(self._words, value_set=words)
+        known, known_ids = asked_as.drop_null().to_numpy(), self._ids.filter(asked_as.is_valid())
 
-        unknown = np.flatnonzero(places < 0)
+        unknown = np.delete(np.arange(len(words)), known)
         as_text = words.take(unknown).view(pa.large_string())
         is_plain = np.array(pc.match_substring_regex(as_text, f"^ ?[{_LETTERS}]+$"), bool)
         plain, other = unknown[is_plain], unknown[~is_plain]
         answers = chain(self._plain(words.take(plain)), self._whole(words.take(other)))
-        unknown = np.append(plain, other)
-        places[unknown] = len(self._words) + np.arange(len(unknown))
-        self._ids = pa.concat_arrays([self._ids, pa.array(answers, words.type, size=len(unknown))])
-        self._words = pa.concat_arrays([self._words, words.take(unknown)])
-        ids = self._ids.take(places)
-        # Frequent words are met early, so the newest are the ones to forget.
+        new_ids = pa.array(answers, words.type, size=len(unknown))
+        if len(unknown):
+            self._remember(words.take(np.append(plain, other)), new_ids)
+
+        places = np.empty(len(words), np.int64)
+        places[np.concatenate([known, plain, other])] = np.arange(len(words))
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(places)
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        """Frequent words are met early, so the newest are the ones to forget for lack of room."""
+        self._words = pa.chunked_array([*self._words.chunks, words])
+        self._ids = pa.chunked_array([*self._ids.chunks, ids])
         while self._words.nbytes + self._ids.nbytes > _MEMORY_BYTES:
-            kept = len(self._words) * 3 // 4
+            kept = len(self._words) * 7 // 8
             self._words, self._ids = self._words[:kept], self._ids[:kept]
-        return ids
 
 
 def _layout(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
