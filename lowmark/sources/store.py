@@ -9,7 +9,8 @@ unlisted folders behind, and nothing is overwritten or removed::
     <root>/<table>/segment=<version>-<id>/[<partition column>=<value>/]part-*.parquet
 
 A table with a key can also be *patched*: only the changed keys are written, and readers prefer
-them to the older rows. Patches are merged from time to time.
+them to the older rows. Patches and small segments are merged from time to time, so that a job with
+many short batches does not get slower as it ages.
 """
 
 from __future__ import annotations
@@ -22,9 +23,11 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property, partial, reduce
+from itertools import takewhile
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lowmark.operators.skew import broadcast_if_few, upsert
@@ -34,6 +37,8 @@ from lowmark.sources.filesystem import SharedPath
 
 _SEGMENT = re.compile(r"segment=(\d+)-[0-9a-f]+")
 _MOST_PATCHES = 8
+_MOST_SMALL_SEGMENTS = 16
+_SMALL_BYTES = 64 * 1024 * 1024
 
 
 class ConcurrentCommit(RuntimeError):
@@ -141,9 +146,9 @@ class Version:
         return matching.select(*table.layout)
 
     def last_written(self, table: Table) -> DataFrame:
-        """The rows that this very version appended to a table or replaced it with."""
-        own = f"segment={self.number}-"
-        return self.read(table, [name for name in self.segments(table) if name.startswith(own)])
+        """The rows of a table's newest segment, if this very version wrote it."""
+        own, newest = f"segment={self.number}-", self.segments(table)[-1:]
+        return self.read(table, [name for name in newest if name.startswith(own)])
 
     def _patched(self, table: Table, segments: Sequence[str], patches: Sequence[str]) -> DataFrame:
         layers = (self.read(table, [patch]) for patch in patches)
@@ -156,6 +161,10 @@ class Transaction(Version):
     It reads its own writes. Several threads may append to one table or write to different ones.
     """
 
+    def __init__(self, store: Store, number: int, manifest: dict[str, Any]) -> None:
+        super().__init__(store, number, manifest)
+        self._grown: dict[str, Table] = {}
+
     def write(self, *changes: Change) -> list[str]:
         """Write to one or more tables at the same time, and return the new segments.
 
@@ -187,6 +196,8 @@ class Transaction(Version):
 
     def commit(self) -> None:
         """Make all writes visible at once."""
+        for table in self._grown.values():
+            self._merge_small_segments(table)
         manifest = {
             "segments": self._segments,
             "patches": self._patches,
@@ -208,6 +219,7 @@ class Transaction(Version):
             is_patch = isinstance(change, Patch) and self.segments(table)
             layers = self._patches if is_patch else self._segments
             layers.setdefault(table.name, []).append(segment)
+            self._grown[table.name] = table
             if len(self.patches(table)) >= _MOST_PATCHES:
                 self._merge_patches(table)
         return segment
@@ -220,6 +232,19 @@ class Transaction(Version):
         else:
             self._patches[table.name] = [self._write(table, self._patched(table, [], patches))]
 
+    def _merge_small_segments(self, table: Table) -> None:
+        """Make one segment of a long run of small ones. The newest always stays as it is."""
+
+        def is_small(name: str) -> bool:
+            return bool(_SEGMENT.fullmatch(name)) and self._bytes(table, [name]) < _SMALL_BYTES
+
+        older = self.segments(table)[:-1]
+        if len(older) >= _MOST_SMALL_SEGMENTS:
+            run = list(takewhile(is_small, reversed(older)))
+            if len(run) >= _MOST_SMALL_SEGMENTS:
+                merged = self._write(table, self.read(table, run))
+                self._segments[table.name][-len(run) - 1 : -1] = [merged]
+
     def _bytes(self, table: Table, segments: Sequence[str]) -> int:
         folder = f"{self.store.root}/{table.name}"
         paths = (f"{folder}/{name}" if _SEGMENT.fullmatch(name) else name for name in segments)
@@ -229,8 +254,9 @@ class Transaction(Version):
         segment = f"segment={self.number}-{uuid.uuid4().hex}"
         rows = table.conform(rows)
         if table.partition_by:
-            # Few files per partition, while a partition that holds most rows is still split.
-            rows = rows.hint("rebalance", *table.partition_by)
+            # Ranges have equal numbers of rows, so a partition that holds most of them is split
+            # however well it compresses, while the others get a file or two each.
+            rows = rows.repartitionByRange(*table.partition_by, F.xxhash64(*rows.columns))
         folder = f"{self.store.root}/{table.name}/{segment}"
         rows.write.parquet(folder, partitionBy=list(table.partition_by))
         return segment

@@ -46,7 +46,7 @@ CONFIRMATIONS = Table(
 FULL_LEVELS = (90, 100)
 FITTING_DAYS = 30
 
-_SEGMENTS_PER_SWEEP = 64
+_VERSIONS_PER_SWEEP = 64
 
 
 def stream_delivery_repair(
@@ -75,7 +75,7 @@ def stream_delivery_repair(
         )
         waiting = arrived.filter(F.col("known_type").isNull())
         transaction.write(Append(REPAIRS, repairs), Append(WAITING_LINES, waiting))
-        if len(transaction.segments(WAITING_LINES)) >= _SEGMENTS_PER_SWEEP:
+        if transaction.number % _VERSIONS_PER_SWEEP == 0:
             waiting = lookup(transaction.read(WAITING_LINES), types, ["goods_name"], "left_anti")
             transaction.replace(WAITING_LINES, waiting)
 

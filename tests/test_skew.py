@@ -13,10 +13,13 @@ from lowmark.operators.admission import keys_in_history
 from lowmark.operators.deliveries import fill_goods_type
 from lowmark.operators.graph import with_component
 from lowmark.operators.skew import as_of_entries, lookup, with_predecessor
+from lowmark.operators.snapshots import parse_report_date
+from lowmark.plans.ingest import append_levels
 from lowmark.plans.maintenance import adopt_tables, compact
 from lowmark.plans.runs import supplies_to_judge
 from lowmark.plans.service_tables import DELIVER_STATUS, LEVEL_HISTORY
 from lowmark.queries import alerts, deliveries, fleet, levels, state
+from lowmark.schemas import SNAPSHOT
 from lowmark.sources.tables import Tables
 from tests.support.frames import frame, tuples
 
@@ -32,7 +35,9 @@ def shuffles(rows: DataFrame) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", plan(rows), re.MULTILINE))
 
 
-def test_the_lines_of_a_hot_product_are_repaired_in_many_tasks(spark, set_conf):
+@pytest.fixture
+def large_cluster(set_conf):
+    """Size limits scaled down, so that a few rows are planned like many."""
     set_conf(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -42,6 +47,25 @@ def test_the_lines_of_a_hot_product_are_repaired_in_many_tasks(spark, set_conf):
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         }
     )
+
+
+def test_a_hot_file_date_and_serial_are_appended_in_many_tasks(spark, store, large_cluster):
+    hot = "id % 3 = 0"
+    snapshots = spark.range(0, 60_000, 1, 12).selectExpr(
+        f"IF({hot}, 'huge', string(id % 900)) AS file_name",
+        "id AS row_idx",
+        f"IF({hot}, NULL, '03/29/2024') AS report_time",
+        f"IF({hot}, 'XXXXXXXXXX', string(id)) AS serial_number",
+    )
+    empty = {name: F.lit(None).cast(SNAPSHOT[name]) for name in SNAPSHOT.keys() - snapshots.columns}
+    with store.transaction() as transaction:
+        append_levels(transaction, parse_report_date(snapshots.withColumns(empty)), START)
+    per_task = store.read(LEVEL_HISTORY).groupBy(F.input_file_name()).count()
+    counts = [count for _, count in per_task.collect()]
+    assert sum(counts) == 60_000 and max(counts) < 4_000
+
+
+def test_the_lines_of_a_hot_product_are_repaired_in_many_tasks(spark, large_cluster):
     lines = spark.range(0, 120_000, 1, 12).selectExpr(
         "id AS ingest_order",
         "IF(id % 3 = 0, 'hot', string(id % 5000)) AS goods_name",

@@ -110,6 +110,15 @@ def test_patches_win_by_key_and_are_merged(spark, store, size):
     assert not {Path(path).name for path in store.stale_folders(1)} & set(version.patches(table))
 
 
+def test_small_segments_do_not_pile_up(store, numbers):
+    for n in range(17):
+        with store.transaction() as transaction:
+            transaction.append(NUMBERS, numbers(n))
+    assert len(store.current().segments(NUMBERS)) == 2
+    assert tuples(store.read(NUMBERS)) == [(n,) for n in range(17)]
+    assert tuples(store.current().last_written(NUMBERS)) == [(16,)]
+
+
 def test_rows_that_lack_a_column_are_rejected(store, numbers):
     with pytest.raises(ValueError, match="kind"), store.transaction() as transaction:
         transaction.append(BY_KIND, numbers(1))
