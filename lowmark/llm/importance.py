@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lowmark.llm.frames import ROW_KEY, keyed_texts, numbered, with_position
-from lowmark.llm.texts import each_text, hashes, per_text, slices
+from lowmark.llm.texts import each_text, hashes, per_text, slices, use_small_batches
 
 BUCKETS = 1 << 14
 
@@ -79,6 +79,7 @@ def count_ngrams(docs: DataFrame, buckets: int) -> np.ndarray:
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": seen, "n": counts[seen]})
 
+    use_small_batches(docs.sparkSession)
     histograms = docs.select("text").mapInArrow(count, "bucket bigint, n bigint")
     totals = histograms.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     return np.bincount(totals["bucket"].to_numpy(), totals["n"].to_numpy(), buckets)

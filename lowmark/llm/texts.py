@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_64_intdigest
@@ -14,6 +14,19 @@ SLICE_CHARS = 1 << 18
 _TEXTS_AT_ONCE = 256
 _WHITE_SPACE = re.compile(r"\s", re.ASCII)
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4_000_000
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has a limit of its own.
+
+    Spark's default suits narrow rows. With whole documents, the JVM and every worker would each
+    hold on to buffers of hundreds of megabytes.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def slices(text: str, size: int = SLICE_CHARS) -> Iterator[str]:
     """A text in consecutive parts of about ``size`` characters, cut only at white space."""
@@ -43,4 +56,5 @@ def per_text(function: Callable[[str], object], result: pa.DataType, text: Colum
     def apply(texts: pa.Array) -> pa.Array:
         return pa.array(map(function, each_text(texts)), result)
 
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(apply, from_arrow_type(result))(text)

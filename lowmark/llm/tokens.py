@@ -18,12 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from lowmark.llm.texts import each_text
+from lowmark.llm.texts import each_text, use_small_batches
 
 ID_BYTES = 4
 
 _BLOCK_BYTES = 6 << 20
-_MEMORY_BYTES = 56 << 20
+_MEMORY_BYTES = 48 << 20
 _TEXTS_PER_CALL = 256
 
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
@@ -56,6 +56,7 @@ class DocumentEncoder:
     def __init__(
         self, spark: SparkSession, file: Path | str, end_id: int, special_as_text: bool = False
     ) -> None:
+        use_small_batches(spark)
         shared = SimpleNamespace(definition=Path(file).read_text("utf-8"), encoder=None)
         self._shared = spark.sparkContext.broadcast(shared)
         self._end = end_id.to_bytes(ID_BYTES, "little")
