@@ -126,8 +126,8 @@ def _rounds(
     for level in count():
         groups = max(-(-items.count() // group_items), 1)
         grouped = items.withColumn("group", F.pmod(F.xxhash64("item", F.lit(level)), F.lit(groups)))
-        placed = grouped.repartition(groups, "group").groupBy("group")
-        placed = materialize(placed.applyInArrow(pack_group, _PLACEMENT), "placements")
+        placed = grouped.groupBy("group").applyInArrow(pack_group, _PLACEMENT)
+        placed = materialize(placed, "placements")
         yield placed.select("item", "bin", "offset")
         if groups == 1:
             return
