@@ -1,13 +1,16 @@
 """Judging URLs: by explicit rules where one fits, and else by a learned model of their spelling.
 
-Everything here is built from column expressions. Judging is one projection, with no shuffle.
+Judging is one projection of column expressions, with no shuffle. No Python runs on executors.
 """
 
 import json
+import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +20,7 @@ ALLOW = "allow"
 BLOCK = "block"
 
 GRAM_LENGTHS = (3, 4, 5)
-_MOMENTUM = 0.9
-_INTERCEPT = 0
+_ITERATIONS = 100
 
 
 @dataclass(frozen=True)
@@ -45,11 +47,16 @@ class Rule:
 class UrlModel:
     """Logistic regression on which hashed character n-grams a host and a path contain."""
 
+    intercept: float
     weights: Sequence[float]
 
     def block_probability(self, host: Column, path: Column) -> Column:
         """How likely it is that such a URL should be blocked."""
-        return _sigmoid(_weighted_sum(_features(host, path, len(self.weights)), self.weights))
+        # Catalyst folds this into one array constant; a literal per weight would be far slower.
+        weights = F.from_json(F.lit(json.dumps(self.weights)), "array<double>")
+        present = _buckets(host, path, len(self.weights))
+        logit = F.aggregate(present, F.lit(self.intercept), lambda z, at: z + F.get(weights, at))
+        return (1 + F.tanh(logit / 2)) / 2
 
 
 def host_of(url: Column | str) -> Column:
@@ -85,65 +92,40 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel) -> Data
 
 
 def fit_url_model(
-    labelled: DataFrame,
-    buckets: int = 1 << 14,
-    steps: int = 30,
-    l2: float = 1e-4,
-    max_rows: int = 50_000,
+    labelled: DataFrame, buckets: int = 1 << 15, l2: float = 1e-3, max_rows: int = 50_000
 ) -> UrlModel:
-    """Learn from rows of ``url`` and boolean ``blocked`` by gradient descent with momentum.
+    """Learn from rows of ``url`` and boolean ``blocked``, with Spark's own logistic regression.
 
-    At most ``max_rows`` rows are used, picked by hash, and none with a null label. Each step is
-    one aggregation that returns a number per bucket. The model starts out leaning to allow, so
-    without any rows it blocks nothing.
+    At most ``max_rows`` rows are used, picked by hash, and none with a null label. Unless they
+    show both verdicts, nothing can be learned and the model allows everything.
     """
     sample = labelled.dropna(subset="blocked").orderBy(F.xxhash64("url"), "blocked").limit(max_rows)
     examples = sample.select(
-        _features(host_of("url"), path_of("url"), buckets).alias("features"),
-        F.col("blocked").cast("double"),
+        _buckets(host_of("url"), path_of("url"), buckets).cast("array<string>").alias("buckets"),
+        F.col("blocked").cast("double").alias("label"),
     )
-    weights, velocity = [0.0] * buckets, [0.0] * buckets
-    weights[_INTERCEPT] = -2.0
+    weights = [0.0] * buckets
     with scratch_folder(labelled.sparkSession) as scratch:
-        examples = materialize(examples, "examples", scratch).coalesce(1)
-        if not (rows := examples.count()):
-            return UrlModel(weights)
-        # The loss curves no more than a quarter of the largest overlap of one row with all rows.
-        shares = _sum_by_bucket(examples, F.lit(1 / rows))
-        overlap = _weighted_sum("features", [shares.get(bucket, 0.0) for bucket in range(buckets)])
-        rate = 1 / (examples.agg(F.max(overlap)).first()[0] / 4 + l2)
-        for _ in range(steps):
-            error = _sigmoid(_weighted_sum("features", weights)) - F.col("blocked")
-            for bucket, slope in _sum_by_bucket(examples, error / rows).items():
-                push = rate * (slope + l2 * weights[bucket])
-                velocity[bucket] = _MOMENTUM * velocity[bucket] - push
-                weights[bucket] += velocity[bucket]
-    return UrlModel(weights)
-
-
-def _features(host: Column, path: Column, buckets: int) -> Column:
-    """The intercept and the distinct buckets of all n-grams. Host and path hash differently."""
+        examples = materialize(examples, "examples", scratch)
+        if examples.filter("size(buckets) > 0").select("label").distinct().count() < 2:
+            return UrlModel(-math.inf, weights)
+        vectors = CountVectorizer(inputCol="buckets", outputCol="features", vocabSize=buckets)
+        vectors = vectors.fit(examples)
+        regression = LogisticRegression(regParam=l2, standardization=False, maxIter=_ITERATIONS)
+        fitted = regression.fit(vectors.transform(examples))
+    for bucket, weight in zip(vectors.vocabulary, fitted.coefficients.toArray().tolist()):
+        weights[int(bucket)] = round(weight, 4)
+    return UrlModel(round(fitted.intercept, 4), weights)
+
+
+def _buckets(host: Column, path: Column, buckets: int) -> Column:
+    """The distinct buckets of all n-grams. Host and path hash differently."""
 
     def hashed(field: str, text: Column, length: int) -> Column:
         marked = F.concat(F.lit("^"), text, F.lit("$"))
         grams = F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{length}}}))"))
-        return F.transform(grams, lambda g: F.pmod(F.hash(F.lit(field), g), buckets - 1) + 1)
+        return F.transform(grams, lambda gram: F.pmod(F.hash(F.lit(field), gram), buckets))
 
     fields = {"host": host, "path": path}
     grams = [hashed(field, text, n) for field, text in fields.items() for n in GRAM_LENGTHS]
-    return F.array_distinct(F.concat(F.array(F.lit(_INTERCEPT)), *grams))
-
-
-def _weighted_sum(features: Column | str, weights: Sequence[float]) -> Column:
-    # Catalyst folds this into one array constant; a literal per weight would be far slower.
-    table = F.from_json(F.lit(json.dumps(weights)), "array<double>")
-    return F.aggregate(features, F.lit(0.0), lambda total, bucket: total + F.get(table, bucket))
-
-
-def _sigmoid(logit: Column) -> Column:
-    return (1 + F.tanh(logit / 2)) / 2
-
-
-def _sum_by_bucket(examples: DataFrame, value: Column) -> dict[int, float]:
-    spread = examples.withColumn("value", value).select(F.explode("features").alias("b"), "value")
-    return dict(spread.groupBy("b").sum("value").collect())
+    return F.array_distinct(F.concat(*grams))
