@@ -5,8 +5,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lowmark.llm.frames import ROW_KEY, kept_rows, keyed_texts, numbered, seniority
-from lowmark.operators.skew import lookup
+from lowmark.llm.frames import ROW_KEY, kept_rows, keyed_texts, numbered, seniority, with_group
 from lowmark.sources.filesystem import SharedPath
 from lowmark.sources.workspace import materialize
 
@@ -76,7 +75,7 @@ class DigestIndex:
 
         is_senior = F.col("senior.row_no") == F.col("row_no")
         kept = is_senior & F.col("doc_id").eqNullSafe(F.col("keep_id"))
-        return lookup(rows, self._merge(groups, "inner"), ["digest"]).select(
+        return with_group(rows, self._merge(groups, "inner"), "digest", groups).select(
             *ROW_KEY, "digest", "keep_id", "group_size", kept.alias("kept")
         )
 

@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lowmark.operators.skew import broadcast_if_few
+from lowmark.operators.skew import broadcast_if_few, lookup
 from lowmark.sources.workspace import materialize
 
 # What tells rows apart when ids are missing or repeated. Only exact repeats of a row share it.
 ROW_KEY = ["doc_id", "row_key"]
 
+HUGE_GROUP = 10_000
+
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """Just ``ROW_KEY`` and ``text``, with a null text as the empty one."""
@@ -29,6 +31,20 @@ def seniority() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), *ROW_KEY, "row_no")
 
 
+def with_group(rows: DataFrame, groups: DataFrame, key: str, sizes: DataFrame) -> DataFrame:
+    """Join each row to the one row of its group of copies. ``sizes`` has each ``group_size``.
+
+    Copies compress so well that adaptive execution, which goes by bytes, can overlook their skew.
+    Huge groups are few, so their rows are served by a broadcast and stay out of the shuffle.
+    """
+    huge = sizes.filter(F.col("group_size") > HUGE_GROUP).select(key)
+    if huge.isEmpty():
+        return lookup(rows, groups, [key])
+    huge = broadcast_if_few(materialize(groups.join(huge, key, "left_semi"), "huge-groups"))
+    others = lookup(rows, huge, [key], "left_anti")
+    return lookup(rows, huge, [key], "inner").union(lookup(others, groups, [key]))
+
+
 def join_on_row_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Semi- or anti-join documents with a stored table of keys, which spares few keys a shuffle."""
     keys = broadcast_if_few(keys.select(*ROW_KEY))

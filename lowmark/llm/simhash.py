@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from lowmark.llm.frames import ROW_KEY, kept_rows, keyed_texts, numbered, seniority
+from lowmark.llm.frames import ROW_KEY, kept_rows, keyed_texts, numbered, seniority, with_group
 from lowmark.llm.pivot_search import CELL_SIZE, hamming_components
 from lowmark.llm.texts import per_text, slices
 from lowmark.operators.skew import lookup
@@ -37,7 +37,9 @@ def near_duplicates(
     """
     simhash = per_text(partial(fingerprint, shingle_words=shingle_words), pa.int64(), "text")
     rows = numbered(keyed_texts(docs).select(*ROW_KEY, simhash.alias("fingerprint")), "simhashes")
-    distinct = rows.groupBy("fingerprint").agg(F.min(seniority()).alias("senior"))
+    distinct = rows.groupBy("fingerprint").agg(
+        F.count("*").alias("group_size"), F.min(seniority()).alias("senior")
+    )
     distinct = materialize(distinct, "fingerprints")
 
     roots = hamming_components(distinct.select("fingerprint"), max_distance, cell_size)
@@ -45,7 +47,7 @@ def near_duplicates(
     linked = materialize(linked.withColumn("root", F.coalesce("root", "fingerprint")), "linked")
     keepers = linked.groupBy("root").agg(F.min("senior").alias("keeper"))
     components = lookup(linked, keepers, ["root"]).select("fingerprint", "keeper")
-    return lookup(rows, components, ["fingerprint"]).select(
+    return with_group(rows, components, "fingerprint", distinct).select(
         *ROW_KEY,
         "fingerprint",
         F.col("keeper.doc_id").alias("component_id"),

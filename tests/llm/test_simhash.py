@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
-from lowmark.llm import queries
+from lowmark.llm import frames, queries
 from lowmark.llm.pivot_search import close_pairs, hamming_components
 from lowmark.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates
 from tests.llm.support import LONG_TEXT, ODD_ROWS, assert_untouched, documents
@@ -77,7 +77,8 @@ def test_cutting_cells_loses_no_link(spark, max_distance, cell_size):
     assert {value: roots.get(value, value) for value in prints} == expected
 
 
-def test_odd_rows_keep_one_of_each_group(spark):
+def test_odd_rows_keep_one_of_each_group(spark, monkeypatch):
+    monkeypatch.setattr(frames, "HUGE_GROUP", 2)
     docs = documents(spark, [*ODD_ROWS, (8, LONG_TEXT + " more")])
     assert tuples(near_duplicates(docs), "doc_id", "component_id", "kept") == [
         (None, None, True),
