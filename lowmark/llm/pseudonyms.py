@@ -13,6 +13,7 @@ has the key can undo it, so the key must be guarded like the data itself.
 | ``ssn`` | Area, group and serial can be issued | The same holds again |
 | ``date`` | It is a real day from 1900 to 2099 | Its notation |
 | ``ipv4`` | Four numbers up to 255 | How many digits each has |
+| ``ipv6`` | It is a global address | The first group, and how many digits each other has |
 | ``phone`` | North American, or ``+`` and 8 to 15 digits | A leading 1, or else two digits |
 """
 
@@ -21,6 +22,7 @@ import string
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
+from ipaddress import IPv6Address
 from math import prod
 
 import pyarrow as pa
@@ -34,6 +36,35 @@ from lowmark.llm.texts import per_text
 _MONTHS = (
     "January February March April May June July August September October November December"
 ).split()
+_SHORT_MONTHS = [name[:3] for name in _MONTHS]
+
+# How many symbols the IBANs of each country have (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+# Scripts that set no space between a word and a number: Thai, Lao, Burmese, Khmer and East Asian.
+_UNSPACED = re.compile(
+    r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\ud7ff\U00020000-\U0003ffff]"
+)
+
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 _OCTETS_BY_DIGITS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
@@ -51,9 +82,11 @@ _REWRITTEN = pa.struct([("text", pa.string()), ("spans", pa.list_(_SPAN))])
 def pseudonymize(docs: DataFrame, key: bytes, inverse: bool = False) -> DataFrame:
     """Rewrite ``text``, and add ``spans``: each pseudonym's kind, start and length in code points.
 
-    With ``inverse`` the original values come back. A null text stays null and an empty one empty,
-    both without spans. Every row is rewritten on its own, whatever its id or length. Other columns
-    stay as they are, but for one named ``spans``.
+    With ``inverse`` the original values come back. A date may then be padded or abbreviated
+    differently, since a pseudonym such as "12 May" cannot show how the original was.
+
+    A null text stays null and an empty one empty, both without spans. Every row is rewritten on its
+    own, whatever its id or length. Other columns stay as they are, but for one named ``spans``.
     """
     rewritten = per_text(partial(rewrite, cipher=Feistel(key, inverse)), _REWRITTEN, "text")
     return docs.withColumn("spans", rewritten).withColumns(
@@ -68,7 +101,8 @@ def rewrite(text: str, cipher: Feistel) -> tuple[str, list[tuple[str, int, int]]
     """One text with its pseudonyms, and where they are. What fails validation is left alone."""
     parts, spans, done, growth, resume = [], [], 0, 0, 0
     shapes = _WITH_EMAIL if "@" in text else _WITHOUT_EMAIL
-    while found := shapes.search(text, max(done, resume)):
+    searched = _UNSPACED.sub("\n", text)
+    while found := shapes.search(searched, max(done, resume)):
         # A valid value may begin inside something that only looked like one.
         resume = found.start() + 1
         kind, _, replace = _FORMATS[int(found.lastgroup.removeprefix("format"))]
@@ -158,6 +192,23 @@ def _ipv4(value: str, cipher: Feistel) -> str | None:
     return ".".join(map(str, _permute_choices(octets, ranges, "ipv4", cipher)))
 
 
+def _ipv6(value: str, cipher: Feistel) -> str | None:
+    """Zeros stay where they are, so the short and the long way to write an address stay equal."""
+    try:
+        IPv6Address(value)
+    except ValueError:
+        return None
+    network, rest = value[:4], value[4:]
+    significant = re.compile("[^0:][^:]*")
+    written = significant.findall(rest)
+    if not written:
+        return None
+    ranges = [range(16 ** (len(group) - 1), 16 ** len(group)) for group in written]
+    fresh = iter(_permute_choices([int(group, 16) for group in written], ranges, "ipv6", cipher))
+    case = "X" if value.isupper() else "x"
+    return network + significant.sub(lambda _: format(next(fresh), case), rest)
+
+
 def _phone(value: str, cipher: Feistel) -> str | None:
     digits = _symbols(value)
     if not 8 <= len(digits) <= 15:
@@ -170,8 +221,8 @@ def _phone(value: str, cipher: Feistel) -> str | None:
 def _date(order: str, value: str, cipher: Feistel, least_day: int = 1) -> str | None:
     """``order`` names the three fields as they are written, such as ``"ymd"``."""
     fields = dict(zip(order, re.findall(r"\w+", value)))
-    named = fields["m"] in _MONTHS
-    month = _MONTHS.index(fields["m"]) + 1 if named else int(fields["m"])
+    named = fields["m"].isalpha()
+    month = _SHORT_MONTHS.index(fields["m"][:3]) + 1 if named else int(fields["m"])
     try:
         number = _DAYS.index(date(int(fields["y"]), month, int(fields["d"])).toordinal())
     except ValueError:
@@ -181,7 +232,8 @@ def _date(order: str, value: str, cipher: Feistel, least_day: int = 1) -> str |
     )
     day = date.fromordinal(_DAYS[number])
     width = 1 if named else min(len(fields["m"]), len(fields["d"]))
-    month = _MONTHS[day.month - 1] if named else f"{day.month:0{width}}"
+    names = _MONTHS if fields["m"] in _MONTHS and "." not in value else _SHORT_MONTHS
+    month = names[day.month - 1] if named else f"{day.month:0{width}}"
     fresh = map({"y": str(day.year), "m": month, "d": f"{day.day:0{width}}"}.get, order)
     return re.sub(r"\w+", lambda _: next(fresh), value)
 
@@ -193,11 +245,18 @@ def _slashed_date(value: str, cipher: Feistel) -> str | None:
     return _date("mdy", value, cipher)
 
 
-_MONTH = f"(?:{'|'.join(_MONTHS)})"
+_MONTH = rf"(?:{'|'.join(_MONTHS)}|(?:Sept|{'|'.join(_SHORT_MONTHS)})\.?)"
+
+# Only its country's length tells the last group of an IBAN from a word after it, such as "EUR".
+_KNOWN_IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
 
 # Kind, shape, and how to validate and replace. The first shape that fits at a place decides.
 _FORMATS: list[tuple[str, str, Callable[[str, Feistel], str | None]]] = [
     ("email", r"\w[\w.%+-]{0,63}+@(?:[\w-]{1,63}+\.){1,8}[A-Za-z]{2,24}", _email),
+    ("iban", rf"(?=[A-Z]{{2}}\d\d)(?:{_KNOWN_IBAN})", _iban),
     ("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)", _iban),
     ("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     ("ssn", r"\d{3}-\d\d-\d{4}", _ssn),
@@ -206,6 +265,7 @@ _FORMATS: list[tuple[str, str, Callable[[str, Feistel], str | None]]] = [
     ("date", rf"{_MONTH} \d\d?,? \d{{4}}", partial(_date, "mdy")),
     ("date", r"\d\d?/\d\d?/\d{4}", _slashed_date),
     ("ipv4", r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _ipv4),
+    ("ipv6", r"[23][0-9A-Fa-f]{3}(?:::?[0-9A-Fa-f]{1,4}){2,7}(?!\.\d)", _ipv6),
     ("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}", _phone),
     ("phone", r"\+[2-9]\d{0,2}(?: ?\(\d{1,4}\))?(?:[ .-]?\d){5,12}", _phone),
 ]

@@ -2,6 +2,7 @@
 
 import re
 from datetime import datetime
+from ipaddress import IPv6Address
 
 import pytest
 from hypothesis import given
@@ -70,6 +71,7 @@ def test_a_pseudonym_is_valid_looks_alike_and_can_be_undone(kind, value):
         "256.1.1.1 1.2.3.4.5 Version 2.0.",
         "2023-02-29 1850-01-01 13/13/2020 May 32, 2020",
         "in 2021, 1500 of 30000 at noon@home",
+        "2020:12:30 rows[2000::2] 2001::db8::1 2001:0::0",
     ],
 )
 def test_what_fails_validation_is_left_alone(text):
@@ -80,17 +82,41 @@ def test_a_card_is_found_behind_a_number_that_runs_into_it():
     assert rewrite("in 2021 4111 1111 1111 1111", FORWARD)[1] == [("card", 8, 19)]
 
 
+@pytest.mark.parametrize("iban", ["BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332"])
+@pytest.mark.parametrize("sequel", [" EUR", " BIC ABCD", " 2024"])
+def test_an_account_ends_before_a_word_that_looks_like_its_next_group(iban, sequel):
+    assert rewrite(iban + sequel, FORWARD) == (replaced(iban) + sequel, [("iban", 0, len(iban))])
+
+
+@pytest.mark.parametrize("value", ["4111111111111111", "202-555-0100", "pat@example.org"])
+@pytest.mark.parametrize("sentence", ["連絡{}です", "번호{}입니다", "โท{}ครับ"])
+def test_values_are_found_in_scripts_without_spaces(sentence, value):
+    text, ((_, start, length),) = rewrite(sentence.format(value), FORWARD)
+    assert (text, start, length) == (sentence.format(replaced(value)), 2, len(value))
+
+
+def test_an_ipv6_address_has_one_pseudonym_in_every_notation():
+    address = IPv6Address("2001:db8:0:12::8a2e:7")
+    notations = [address.compressed, address.exploded, address.exploded.upper()]
+    (pseudonym,) = {IPv6Address(replaced(written)) for written in notations}
+    assert pseudonym != address
+    for written in notations:
+        assert len(replaced(written)) == len(written)
+        assert replaced(replaced(f"[{written}]:80"), BACKWARD) == f"[{written}]:80"
+
+
 def test_equal_values_stay_linked_however_they_are_written():
     assert replaced("4111 1111 1111 1111").replace(" ", "") == replaced("4111111111111111")
     assert replaced("+1 202-555-0100")[3:] == replaced("202-555-0100")
     assert replaced("Pat@Example.org").lower() == replaced("pat@example.org")
     styles = ["%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%B %d, %Y", "%d %B %Y", "%Y-%m-%dT%H:%M"]
+    styles += ["%d %b %Y", "%b %d, %Y", "%b. %d, %Y"]
     day = datetime(1984, 3, 7)
     (pseudonym,) = {datetime.strptime(replaced(day.strftime(style)), style) for style in styles}
     assert pseudonym != day
 
 
-@given(st.text("0123456789٣ .-/+()@aZéİß") | st.text())
+@given(st.text("0123456789٣ .:-/+()@aZéİß語") | st.text())
 def test_no_text_is_an_error(text):
     rewritten, spans = rewrite(text, FORWARD)
     assert spans or rewritten == text
