@@ -3,7 +3,7 @@
 An insult and the name of a group may each be harmless, and hateful together. Weights that only add
 up cannot say so; the machine's pairwise factors can.
 
-A text's terms are its lower-cased words and their first five and seven letters, which stand in for
+A text's terms are its lower-cased words and their first four and six letters, which stand in for
 stems in any language. The model uses the hash buckets that are markedly commoner in toxic texts.
 """
 
@@ -22,7 +22,7 @@ from lowmark.sources.workspace import materialize, scratch_folder
 
 THRESHOLD = 0.5
 BUCKET_BITS = 24
-STEM_LENGTHS = (5, 7)
+STEM_LENGTHS = (4, 6)
 
 _WORD = re.compile(r"\w+")
 _USUAL_WORDS = 300

@@ -75,6 +75,14 @@ def test_odd_rows_are_scored_and_filtered(spark, model):
     assert model.score(documents(spark, [])).isEmpty()
 
 
+def test_a_short_insult_is_known_with_an_ending_never_seen(spark):
+    rng = random.Random(3)
+    clean = [(n, prose(rng, 10), 0) for n in range(200)]
+    toxic = [(n, f"{prose(rng, 10)} grub{rng.choice('bdfgk')}y", 1) for n in range(200, 240)]
+    unseen, harmless = map(fit(spark, clean + toxic).probability, ["grubish grubous", "gruff"])
+    assert harmless < 0.5 < unseen
+
+
 def test_the_end_of_a_long_text_is_read(model):
     assert model.probability("- " * 300_000 + "grubby elves") > 0.5
 
