@@ -81,13 +81,11 @@ class BenchmarkIndex:
     def matches(self, docs: DataFrame) -> DataFrame:
         """One row per document and ``item_id`` whose exact ``containment`` meets the threshold."""
         candidates = materialize(self.candidates(docs), "candidates")
-        suspects = keyed_texts(join_on_row_key(docs, candidates, "left_semi"))
-        suspects = suspects.dropDuplicates(ROW_KEY)
-        pairs = lookup(candidates.join(self._items, "item"), suspects, ROW_KEY, match_nulls=True)
-        shared = F.size(F.array_intersect(self._shingles(), "item_shingles")).alias("shared")
-        counted = pairs.withColumn("words", _words("text")).select(
-            *ROW_KEY, "item_id", "size", "needed", shared
-        )
+        pair = [*ROW_KEY, "item", "item_id", "size", "needed"]
+        wanted = candidates.join(self._items, "item").select(*pair, _each_item_shingle())
+        present = self._quoted_shingles(docs, candidates)
+        shared = lookup(wanted, present, present.columns, "left_semi", match_nulls=True)
+        counted = shared.groupBy(*pair).agg(F.count("*").alias("shared"))
         return (
             materialize(counted, "verified")
             .filter("shared >= needed")
@@ -123,6 +121,27 @@ class BenchmarkIndex:
         """The rows that contain no item, with all their columns."""
         return join_on_row_key(docs, self.matches(docs), "left_anti")
 
+    def _quoted_shingles(self, docs: DataFrame, candidates: DataFrame) -> DataFrame:
+        """The shingles of the candidate documents, less those that no candidate item can have.
+
+        A text is shingled once and where it lies, even if it quotes a whole benchmark.
+        """
+        sought = (
+            self._items.join(candidates.select("item").distinct(), "item", "left_semi")
+            .select(_each_item_shingle())
+            .select(F.xxhash64("shingle").alias("value"))
+            .distinct()
+        )
+        return (
+            keyed_texts(join_on_row_key(docs, candidates, "left_semi"))
+            .select(*ROW_KEY, _words("text").alias("words"))
+            .select(*ROW_KEY, F.explode(self._shingles()).alias("shingle"))
+            .withColumn("value", F.xxhash64("shingle"))
+            .transform(lookup, broadcast_if_few(sought), ["value"], "left_semi")
+            .drop("value")
+            .distinct()
+        )
+
     def _distinct(self, form: Callable[[Column], Column]) -> Column:
         """Each run of ``words`` that makes a shingle, in some form and without repeats."""
         width = self._shingle_words
@@ -143,6 +162,10 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
+def _each_item_shingle() -> Column:
+    return F.explode("item_shingles").alias("shingle")
+
+
 def _upper_size(size: Column) -> Column:
     """The upper bound of the partition that a set of this size belongs to.
 
@@ -158,7 +181,7 @@ def _item_signatures(items: DataFrame, miss_chance: float) -> DataFrame:
     signature only when the item's own shingles run out. Items are partitioned by their size and by
     how many of their own shingles a match is sure to have.
     """
-    values = items.select("item", "size", "needed", F.explode("item_shingles").alias("shingle"))
+    values = items.select("item", "size", "needed", _each_item_shingle())
     values = values.withColumn("value", F.xxhash64(F.split("shingle", " "))).drop("shingle")
     crowds = values.groupBy("value").agg((F.count("*") > _CROWD).alias("crowded"))
     of_item = Window.partitionBy("item")

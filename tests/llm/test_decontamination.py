@@ -67,6 +67,14 @@ def test_boilerplate_does_not_pair_every_item_with_every_document(spark):
     assert_no_python(candidates)
 
 
+def test_a_page_that_quotes_a_whole_benchmark_matches_every_item(spark):
+    rng = random.Random(3)
+    items = [prose(rng, 20) for _ in range(5000)]
+    docs = documents(spark, enumerate(["\n".join(items), prose(rng, 100)]))
+    report = index_of(spark, enumerate(items)).report(docs)
+    assert tuples(report, "doc_id", "n_items", "containment") == [(0, 5000, 1.0), (1, 0, None)]
+
+
 def test_odd_rows_and_items(spark):
     twice = "said twice word for word"
     items = [(1, None), (2, "?!"), (3, "One"), (5, twice), (4, twice), (None, LONG_TEXT[-100:])]
