@@ -22,8 +22,8 @@ class DigestIndex:
     """A table of ``digest`` and ``keep_id``, bucketed and sorted by digest, in a shared folder.
 
     A batch is shuffled to the index's buckets and merged with them, so the index itself is never
-    shuffled or rewritten. Each batch adds one sorted file per bucket. Any later session can open
-    the folder again; it takes one writer at a time.
+    shuffled or rewritten. Each batch adds one sorted file per bucket, which ``compacted`` merges.
+    Any later session can open the folder again; it takes one writer at a time.
 
     ``buckets`` counts only when the index is made, and defaults to the number of shuffle
     partitions. Allow one for every few million texts that it is to hold.
@@ -71,7 +71,7 @@ class DigestIndex:
             F.count("*").alias("group_size"), F.min(seniority()).alias("senior")
         )
         groups = materialize(groups, "copies")
-        self.unseen(groups.select("digest", "senior.doc_id")).write.insertInto(self._table)
+        self._enter(groups.select("digest", "senior.doc_id"))
 
         is_senior = F.col("senior.row_no") == F.col("row_no")
         kept = is_senior & F.col("doc_id").eqNullSafe(F.col("keep_id"))
@@ -83,6 +83,19 @@ class DigestIndex:
         """``add`` a batch and return the rows that are kept, with all their columns."""
         return kept_rows(docs, self.add(docs))
 
+    def compacted(self, folder: str, buckets: int | None = None) -> "DigestIndex":
+        """Copy the entries to an index in another folder, in one file per bucket.
+
+        An index that has outgrown its buckets can be given more of them here. This one stays as it
+        is, and copying again adds only the entries that the copy lacks.
+        """
+        copy = DigestIndex(self._spark, folder, buckets or self.buckets)
+        copy._enter(self.entries())
+        return copy
+
+    def _enter(self, entries: DataFrame) -> None:
+        self.unseen(entries).write.insertInto(self._table)
+
     def _merge(self, digests: DataFrame, how: str) -> DataFrame:
         bucketed = digests.repartition(self.buckets, "digest")
         return bucketed.join(self.entries().hint("merge"), "digest", how)

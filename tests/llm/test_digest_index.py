@@ -49,6 +49,19 @@ def test_the_index_is_sorted_and_merged_without_being_shuffled(spark, folder):
     assert plan.count("Exchange") == 1
 
 
+@pytest.mark.parametrize("buckets", [2, 5])
+def test_a_compacted_index_has_one_file_per_bucket_and_the_same_entries(spark, folder, buckets):
+    index = DigestIndex(spark, str(folder / "grown"), buckets=2)
+    for first in (0, 50):
+        index.add(documents(spark, [(n, str(n)) for n in range(first, first + 50)]))
+    for _ in range(2):
+        copy = index.compacted(str(folder / "copy"), buckets)
+        assert len(list(folder.glob("copy/entries/part-*"))) == buckets
+    assert tuples(copy.entries()) == tuples(index.entries())
+    found = verdicts(copy, spark, [(200, "7"), (201, "new")])
+    assert found == [(200, 7, 1, False), (201, 201, 1, True)]
+
+
 def test_odd_rows_keep_one_of_each_text(spark, folder):
     index, docs = DigestIndex(spark, str(folder), buckets=2), documents(spark, ODD_ROWS)
     assert index.drop_duplicates(documents(spark, [])).isEmpty()
