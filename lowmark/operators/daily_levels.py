@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lowmark.catalog import Catalog
-from lowmark.operators.snapshots import dated, explode_supplies, filter_applicable, of_devices
+from lowmark.operators.sizing import spread, task_count
+from lowmark.operators.snapshots import (
+    dated,
+    explode_supplies,
+    filter_applicable,
+    latest_by_device,
+    of_devices,
+)
 from lowmark.schemas import SUPPLY_KEY
 
 _STEP = ("level", "previous_level", "previous_date")
@@ -33,9 +40,8 @@ def so_far(window: WindowSpec) -> WindowSpec:
 
 
 def daily_snapshots(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per device and report date, with the given columns."""
-    days = dated(of_devices(snapshots)).groupBy("serial_number", "report_date")
-    return days.agg(*[F.expr(f"max_by(`{name}`, ingest_order) AS `{name}`") for name in columns])
+    """One row per device and report date, with the given columns, partitioned by device."""
+    return latest_by_device(dated(of_devices(snapshots)), ["report_date"], columns)
 
 
 def level_steps(
@@ -46,7 +52,7 @@ def level_steps(
     ``previous_level`` and ``previous_date`` are those of the supply's daily level before, however
     many days back. The result is partitioned by device.
     """
-    days = _unpacked_by_device(_packed_daily_levels(snapshots, catalog, attributes), catalog)
+    days = _unpacked(_packed_daily_levels(snapshots, catalog, attributes), catalog)
     return _steps(days, catalog)
 
 
@@ -60,7 +66,7 @@ def levels_as_of(snapshots: DataFrame, asked: DataFrame, catalog: Catalog) -> Da
     merged = _packed_daily_levels(snapshots, catalog).unionByName(
         questions.withColumn("report_date", F.col("day")), allowMissingColumns=True
     )
-    days = _unpacked_by_device(merged, catalog)
+    days = _unpacked(spread(merged, task_count(merged), "serial_number"), catalog)
     answers = _with_earlier_readings(days, catalog, "report_date, day NULLS FIRST")
     return (
         explode_supplies(answers.filter(F.col("day").isNotNull()), catalog, *_STEP)
@@ -131,11 +137,11 @@ def _packed_daily_levels(
     return daily_snapshots(snapshots.withColumns(words), [*attributes, *words])
 
 
-def _unpacked_by_device(packed: DataFrame, catalog: Catalog) -> DataFrame:
-    """Bring each device's rows together, and only then restore the level columns."""
+def _unpacked(packed: DataFrame, catalog: Catalog) -> DataFrame:
+    """Restore the level columns, once each device's rows have been brought together."""
     levels = {
         cell: F.expr(f"nullif(int(shiftright({word}, {8 * n}) & 255), 0) - 1")
         for word, cells in _words(catalog).items()
         for n, cell in enumerate(cells)
     }
-    return packed.repartition("serial_number").withColumns(levels).drop(*_words(catalog))
+    return packed.withColumns(levels).drop(*_words(catalog))

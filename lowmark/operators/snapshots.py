@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lowmark.catalog import Catalog
 from lowmark.functions.dates import month_first_day
 from lowmark.functions.levels import is_low, sanitized
+from lowmark.operators.sizing import spread, task_count
 from lowmark.schemas import LEVEL_COLUMNS, SUPPLY_KEY
 
 
@@ -79,6 +80,22 @@ def _latest_per(snapshots: DataFrame, keys: Sequence[str], columns: Sequence[str
     return ranked.filter("_age = 1").selectExpr(*keys, *columns)
 
 
+def latest_by_device(
+    snapshots: DataFrame, keys: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """The latest snapshot per device and keys, partitioned by device into tasks of bounded size.
+
+    This is for keys such as the day, which leave much of the history. Nothing is sorted in the
+    tasks that read it. What each of them read is thinned first, so a hot key is never gathered.
+    """
+    tasks, keys = task_count(snapshots), ["serial_number", *keys]
+    carried = [name for name in ("report_date", "ingest_order", *columns) if name not in keys]
+    carried, parts = list(dict.fromkeys(carried)), [*keys, "_source"]
+    tagged = snapshots.select(*keys, *carried).withColumn("_source", F.spark_partition_id())
+    thinned = _latest_per(spread(tagged, tasks, *parts), parts, carried).drop("_source")
+    return _latest_per(spread(thinned, tasks, "serial_number"), keys, columns)
+
+
 def live_snapshots(
     snapshots: DataFrame, catalog: Catalog, as_of: date, attributes: Sequence[str]
 ) -> DataFrame:
