@@ -1,17 +1,21 @@
 """Large histories are sorted in small shares, with the same results. All rows here are made up."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from lowmark.catalog import Catalog
 from lowmark.operators.daily_levels import daily_snapshots
 from lowmark.operators.sizing import TASK_BYTES_SETTING, task_count
 from lowmark.queries import fleet, predictions
 from lowmark.sources.tables import Tables
+from lowmark.streaming.service import ServiceOptions, stream_dispatch_service
 from tests.support import awkward
 from tests.support.frames import assert_same_rows, records, tuples
+from tests.support.streams import Topic
+from tests.support.workbooks import make_inbox
 
 TASKS = 12
 
@@ -63,3 +67,14 @@ def test_risk_examples_are_built_in_more_tasks_as_history_grows(spark, tables, a
         return found.withColumn("risk", F.round("risk", 5))
 
     assert len(as_large(risks).inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_the_service_reads_a_batch_once(spark, store, tmp_path):
+    settings = Topic(spark, tmp_path, "threshold_settings")
+    requests = Topic(spark, tmp_path, "status_requests")
+    settings.send((1, datetime(2024, 3, 29, 8), 20))
+    inputs = make_inbox(tmp_path), settings.stream, requests.stream
+    options = ServiceOptions(Catalog({"black_level": "黑"}), now=lambda: datetime(2024, 3, 29, 9))
+    job = stream_dispatch_service(*inputs, store, str(tmp_path / "out"), options)
+    job.awaitTermination()
+    assert max(part.numInputRows for batch in job.recentProgress for part in batch.sources) == 1
