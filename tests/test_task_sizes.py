@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lowmark.catalog import Catalog
 from lowmark.operators.daily_levels import daily_snapshots
 from lowmark.operators.sizing import TASK_BYTES_SETTING, task_count
-from lowmark.queries import fleet, predictions
+from lowmark.queries import fleet, levels, predictions
 from lowmark.sources.tables import Tables
 from lowmark.streaming.service import ServiceOptions, stream_dispatch_service
 from tests.support import awkward
@@ -78,3 +78,8 @@ def test_the_service_reads_a_batch_once(spark, store, tmp_path):
     job = stream_dispatch_service(*inputs, store, str(tmp_path / "out"), options)
     job.awaitTermination()
     assert max(part.numInputRows for batch in job.recentProgress for part in batch.sources) == 1
+
+
+def test_trends_are_fitted_in_more_tasks_as_history_grows(spark, tables, as_large):
+    trends = as_large(lambda: levels.days_to_empty(spark, tables.folder))
+    assert trends.rdd.getNumPartitions() == TASKS
