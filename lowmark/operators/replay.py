@@ -18,7 +18,7 @@ from lowmark.catalog import Catalog
 from lowmark.functions.levels import has_risen, is_low, raises_alert, sanitized
 from lowmark.operators.daily_levels import so_far
 from lowmark.operators.skew import with_range_number
-from lowmark.operators.snapshots import explode_supplies, of_devices, recency
+from lowmark.operators.snapshots import explode_supplies, latest_by_device, of_devices, reading_bits
 from lowmark.schemas import SUPPLY_KEY
 
 _UNIX_EPOCH = date(1970, 1, 1)
@@ -64,30 +64,29 @@ def devices_by_day(
     snapshot = F.struct(
         "report_date", "ingest_order", catalog.array("{cell}").alias("level"), *attributes
     )
-    per_cell = (
-        "max({cell}) AS any_{cell}",
-        "max(IF({cell} IS NULL, NULL, struct(report_date, ingest_order, {cell}))) AS last_{cell}",
-    )
-    news = (
-        with_first_day(of_devices(snapshots), counts_from, dates)
-        .groupBy("serial_number", "day")
-        .agg(
-            F.max_by(snapshot, recency()).alias("latest"),
-            *[F.expr(item.format(cell=name)) for item in per_cell for name in catalog.columns],
-        )
+    reading = "IF({cell} IS NULL, NULL, struct(report_date, ingest_order, {cell}))"
+
+    # Of a day's snapshots that fill the same cells, only the latest can matter.
+    seen = with_first_day(of_devices(snapshots), counts_from, dates)
+    news = latest_by_device(
+        seen.withColumn("_readings", reading_bits(catalog)),
+        ["day", "_readings"],
+        ["report_date", "ingest_order", *attributes, *catalog.columns],
     )
 
     # A late report can be older than what is known already, hence the running maxima.
     timeline = Window.partitionBy("serial_number").orderBy("day")
     running = "OVER (PARTITION BY serial_number ORDER BY day ROWS UNBOUNDED PRECEDING)"
-    spans = news.select(
+    known = news.select(
         "serial_number",
         "day",
         F.lead("day", default=len(dates)).over(timeline).alias("until"),
-        F.max("latest").over(so_far(timeline)).alias("latest"),
-        catalog.array("min(IF(any_{cell} IS NULL, NULL, day)) " + running).alias("since"),
-        catalog.array("(max(last_{cell}) " + running + ").{cell}").alias("last_reading"),
-    ).withColumn("level_before", F.lag("latest.level").over(timeline))
+        F.max(snapshot).over(so_far(timeline)).alias("latest"),
+        catalog.array("min(IF({cell} IS NULL, NULL, day)) " + running).alias("since"),
+        catalog.array("(max(" + reading + ") " + running + ").{cell}").alias("last_reading"),
+    )
+    day_ends = known.filter("day < until")
+    spans = day_ends.withColumn("level_before", F.lag("latest.level").over(timeline))
 
     # Until its next news, every run day sees a device as it was.
     each_day = F.posexplode(F.sequence("day", F.col("until") - 1)).alias("age", "run_day")

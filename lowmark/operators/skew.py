@@ -43,6 +43,22 @@ def lookup(
     return joined.drop(*partners.values())
 
 
+def split_by_likely_match(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide rows, without a shuffle, into those that may match one of the keys and the rest.
+
+    The key columns must have the same names and types on both sides; null matches null. They are
+    folded into a Bloom filter that can be broadcast however many they are. No match is ever
+    missed, but other rows slip in, more as the keys grow, so an exact step has to follow.
+    """
+    digest = f"xxhash64({', '.join(f'`{name}`' for name in keys.columns)})"
+    word = F.expr(f"pmod({digest}, {BROADCAST_ROWS})")
+    places = (f"int(shiftright({digest}, {at}) & 63)" for at in (46, 52, 58))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    words = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(words, is_set, "left_semi"), rows.join(words, is_set, "left_anti")
+
+
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace the stored rows whose key is among the changes, and insert the other changes."""
     untouched = lookup(stored, changes.select(*keys), keys, "left_anti", match_nulls=True)

@@ -7,6 +7,7 @@ from lowmark.catalog import DEFAULT_CATALOG, Catalog
 from lowmark.functions.levels import is_pending
 from lowmark.operators.report import LISTED_ATTRIBUTES
 from lowmark.operators.schedule_replay import Schedule, names_at_registration, replay_states
+from lowmark.operators.skew import split_by_likely_match
 from lowmark.plans.publishing import set_list_date
 from lowmark.plans.service_tables import DELIVER_STATUS, PRODUCT_LEVEL, set_threshold
 from lowmark.schemas import DISPATCH, SCHEDULED_RUN, SUPPLY_KEY
@@ -42,11 +43,12 @@ def replay_run_schedule(
             Replace(DELIVER_STATUS, named.withColumnRenamed("run_date", "last_update_date")),
             Replace(PRODUCT_LEVEL, stored.withColumnRenamed("stored_on", "last_update_date")),
         )
+        listed = states.filter(is_pending())
+        places = snapshots.select("ingest_order", *LISTED_ATTRIBUTES)
+        places, _ = split_by_likely_match(places, listed.select("ingest_order"))
+        names = transaction.read(DELIVER_STATUS).select(*SUPPLY_KEY, "goods_name")
         lists = transaction.replace(
-            ISSUED_LISTS,
-            states.filter(is_pending())
-            .join(snapshots.select("ingest_order", *LISTED_ATTRIBUTES), "ingest_order")
-            .join(transaction.read(DELIVER_STATUS).select(*SUPPLY_KEY, "goods_name"), SUPPLY_KEY),
+            ISSUED_LISTS, listed.join(places, "ingest_order").join(names, SUPPLY_KEY)
         )
         if schedule.dates:
             set_threshold(transaction, schedule.runs.filter("is_last").first().threshold)

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from lowmark.catalog import Catalog
 from lowmark.operators.daily_levels import daily_snapshots
+from lowmark.operators.replay import devices_by_day, run_dates
 from lowmark.operators.sizing import TASK_BYTES_SETTING, task_count
+from lowmark.operators.skew import split_by_likely_match
 from lowmark.queries import fleet, levels, predictions
 from lowmark.sources.tables import Tables
 from lowmark.streaming.service import ServiceOptions, stream_dispatch_service
@@ -16,6 +18,7 @@ from tests.support import awkward
 from tests.support.frames import assert_same_rows, records, tuples
 from tests.support.streams import Topic
 from tests.support.workbooks import make_inbox
+from tests.test_skew import plan
 
 TASKS = 12
 
@@ -83,3 +86,19 @@ def test_the_service_reads_a_batch_once(spark, store, tmp_path):
 def test_trends_are_fitted_in_more_tasks_as_history_grows(spark, tables, as_large):
     trends = as_large(lambda: levels.days_to_empty(spark, tables.folder))
     assert trends.rdd.getNumPartitions() == TASKS
+
+
+@pytest.mark.parametrize("words", [1, 1_000_000])
+def test_no_match_is_missed_even_by_a_full_filter(spark, monkeypatch, words):
+    monkeypatch.setattr("lowmark.operators.skew.BROADCAST_ROWS", words)
+    rows = spark.range(20_000).selectExpr("id", "nullif(id % 10000, 0) AS key")
+    likely, rest = split_by_likely_match(rows, rows.filter("id < 500").select("key"))
+    assert likely.filter("id % 10000 < 500").count() == 1000
+    assert likely.count() + rest.count() == 20_000
+    assert words == 1 or likely.count() < 1010
+
+
+def test_a_replay_shuffles_no_aggregate_per_cell(tables):
+    dates = run_dates(tables.read("run_schedule"))
+    devices = devices_by_day(tables.snapshots(), tables.catalog, dates, as_loaded=True)
+    assert "partial_max" not in plan(devices)
