@@ -11,7 +11,7 @@ from lowmark.operators.daily_levels import daily_snapshots
 from lowmark.operators.replay import devices_by_day, run_dates
 from lowmark.operators.sizing import TASK_BYTES_SETTING, task_count
 from lowmark.operators.skew import split_by_likely_match
-from lowmark.queries import fleet, levels, predictions
+from lowmark.queries import alerts, fleet, levels, predictions
 from lowmark.sources.tables import Tables
 from lowmark.streaming.service import ServiceOptions, stream_dispatch_service
 from tests.support import awkward
@@ -102,3 +102,8 @@ def test_a_replay_shuffles_no_aggregate_per_cell(tables):
     dates = run_dates(tables.read("run_schedule"))
     devices = devices_by_day(tables.snapshots(), tables.catalog, dates, as_loaded=True)
     assert "partial_max" not in plan(devices)
+
+
+def test_alerts_are_replayed_in_more_tasks_as_history_grows(spark, tables, as_large):
+    states = as_large(lambda: alerts.replay_alerts(spark, tables.folder))
+    assert len(states.inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
