@@ -18,6 +18,7 @@ from lowmark.catalog import Catalog
 from lowmark.functions.dates import month_first_day
 from lowmark.functions.levels import is_low, sanitized
 from lowmark.operators.sizing import spread, task_count
+from lowmark.operators.skew import split_by_likely_match
 from lowmark.schemas import LEVEL_COLUMNS, SUPPLY_KEY
 
 
@@ -68,7 +69,20 @@ def latest_snapshots(
     snapshots: DataFrame, columns: Sequence[str], run_date: date | None = None
 ) -> DataFrame:
     """One row per device, with the given columns of its latest snapshot as of the run date."""
-    return _latest_per(of_devices(visible_on(snapshots, run_date)), ["serial_number"], columns)
+    recent = drop_outdated(of_devices(visible_on(snapshots, run_date)), ["serial_number"])
+    return _latest_per(recent, ["serial_number"], columns)
+
+
+def drop_outdated(snapshots: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rid a large history of most snapshots that are dated before the latest one of their key.
+
+    Finding those dates takes one small entry per key, so what is left to sort follows the size of
+    the fleet and not the length of its history. All snapshots of a key's last date stay.
+    """
+    if task_count(snapshots) is None:
+        return snapshots
+    last_dates = snapshots.groupBy(*keys).agg(F.max("report_date").alias("report_date"))
+    return split_by_likely_match(snapshots, last_dates)[0]
 
 
 def _latest_per(snapshots: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -11,7 +11,8 @@ from lowmark.operators.daily_levels import daily_snapshots
 from lowmark.operators.replay import devices_by_day, run_dates
 from lowmark.operators.sizing import TASK_BYTES_SETTING, task_count
 from lowmark.operators.skew import split_by_likely_match
-from lowmark.queries import alerts, fleet, levels, predictions
+from lowmark.operators.snapshots import drop_outdated
+from lowmark.queries import alerts, fleet, levels, predictions, state
 from lowmark.sources.tables import Tables
 from lowmark.streaming.service import ServiceOptions, stream_dispatch_service
 from tests.support import awkward
@@ -107,3 +108,20 @@ def test_a_replay_shuffles_no_aggregate_per_cell(tables):
 def test_alerts_are_replayed_in_more_tasks_as_history_grows(spark, tables, as_large):
     states = as_large(lambda: alerts.replay_alerts(spark, tables.folder))
     assert len(states.inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_thinned(rows) -> bool:
+    return "BroadcastHashJoin LeftSemi" in plan(rows)
+
+
+def test_all_snapshots_of_a_last_date_stay_and_older_ones_go(tables, as_large):
+    snapshots = as_large(tables.snapshots)
+    rows = tuples(snapshots, "serial_number", "report_date", "snapshot_id")
+    last_dates = {serial: day for serial, day, _ in rows}
+    kept = drop_outdated(snapshots, ["serial_number"])
+    expected = [row for row in rows if row[1] == last_dates[row[0]]]
+    assert tuples(kept, "serial_number", "report_date", "snapshot_id") == expected
+
+
+def test_devices_are_attached_without_sorting_the_history(spark, tables, as_large):
+    assert is_thinned(as_large(lambda: state.attach_device(spark, tables.folder)))
