@@ -125,3 +125,7 @@ def test_all_snapshots_of_a_last_date_stay_and_older_ones_go(tables, as_large):
 
 def test_devices_are_attached_without_sorting_the_history(spark, tables, as_large):
     assert is_thinned(as_large(lambda: state.attach_device(spark, tables.folder)))
+
+
+def test_the_fleet_is_rolled_up_without_sorting_the_history(spark, tables, as_large):
+    assert is_thinned(as_large(lambda: fleet.fleet_low_rollup(spark, tables.folder)))
