@@ -129,3 +129,7 @@ def test_devices_are_attached_without_sorting_the_history(spark, tables, as_larg
 
 def test_the_fleet_is_rolled_up_without_sorting_the_history(spark, tables, as_large):
     assert is_thinned(as_large(lambda: fleet.fleet_low_rollup(spark, tables.folder)))
+
+
+def test_the_dispatch_report_does_not_sort_the_history(spark, tables, as_large):
+    assert is_thinned(as_large(lambda: state.dispatch_report(spark, tables.folder)))
