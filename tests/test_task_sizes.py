@@ -133,3 +133,7 @@ def test_the_fleet_is_rolled_up_without_sorting_the_history(spark, tables, as_la
 
 def test_the_dispatch_report_does_not_sort_the_history(spark, tables, as_large):
     assert is_thinned(as_large(lambda: state.dispatch_report(spark, tables.folder)))
+
+
+def test_urgent_supplies_are_found_without_sorting_the_history(spark, tables, as_large):
+    assert is_thinned(as_large(lambda: fleet.customer_urgent_supplies(spark, tables.folder)))
