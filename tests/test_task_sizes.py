@@ -12,7 +12,7 @@ from lowmark.operators.replay import devices_by_day, run_dates
 from lowmark.operators.sizing import TASK_BYTES_SETTING, task_count
 from lowmark.operators.skew import split_by_likely_match
 from lowmark.operators.snapshots import drop_outdated
-from lowmark.queries import alerts, fleet, levels, predictions, state
+from lowmark.queries import alerts, deliveries, fleet, levels, predictions, state
 from lowmark.sources.tables import Tables
 from lowmark.streaming.service import ServiceOptions, stream_dispatch_service
 from tests.support import awkward
@@ -137,3 +137,7 @@ def test_the_dispatch_report_does_not_sort_the_history(spark, tables, as_large):
 
 def test_urgent_supplies_are_found_without_sorting_the_history(spark, tables, as_large):
     assert is_thinned(as_large(lambda: fleet.customer_urgent_supplies(spark, tables.folder)))
+
+
+def test_unserved_lows_are_found_without_sorting_the_history(spark, tables, as_large):
+    assert is_thinned(as_large(lambda: deliveries.low_without_delivery(spark, tables.folder)))
