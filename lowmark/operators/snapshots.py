@@ -202,9 +202,7 @@ def latest_readings(
     """
     visible = of_devices(visible_on(snapshots, run_date))
     origin = ["report_date", "ingest_order"]
-    candidates = _latest_per(
-        visible.withColumn("_readings", reading_bits(catalog)),
-        ["serial_number", "_readings"],
-        [*origin, *catalog.columns],
-    )
+    alike = ["serial_number", "_readings"]
+    recent = drop_outdated(visible.withColumn("_readings", reading_bits(catalog)), alike)
+    candidates = _latest_per(recent, alike, [*origin, *catalog.columns])
     return _latest_per(readings(candidates, catalog), SUPPLY_KEY, ["level", *origin])

@@ -12,7 +12,9 @@ from lowmark.operators.replay import devices_by_day, run_dates
 from lowmark.operators.sizing import TASK_BYTES_SETTING, task_count
 from lowmark.operators.skew import split_by_likely_match
 from lowmark.operators.snapshots import drop_outdated
+from lowmark.operators.status import upsert_product_level
 from lowmark.queries import alerts, deliveries, fleet, levels, predictions, state
+from lowmark.queries.common import RUN_DATE
 from lowmark.sources.tables import Tables
 from lowmark.streaming.service import ServiceOptions, stream_dispatch_service
 from tests.support import awkward
@@ -141,3 +143,8 @@ def test_urgent_supplies_are_found_without_sorting_the_history(spark, tables, as
 
 def test_unserved_lows_are_found_without_sorting_the_history(spark, tables, as_large):
     assert is_thinned(as_large(lambda: deliveries.low_without_delivery(spark, tables.folder)))
+
+
+def test_levels_are_stored_without_sorting_the_history(tables, as_large):
+    inputs = tables.read("product_level"), tables.snapshots(), tables.catalog, RUN_DATE
+    assert is_thinned(as_large(lambda: upsert_product_level(*inputs)))
