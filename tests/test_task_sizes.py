@@ -13,8 +13,9 @@ from lowmark.operators.sizing import TASK_BYTES_SETTING, task_count
 from lowmark.operators.skew import split_by_likely_match
 from lowmark.operators.snapshots import drop_outdated
 from lowmark.operators.status import upsert_product_level
+from lowmark.plans.service_tables import REPORT_VIEW, register_views
 from lowmark.queries import alerts, deliveries, fleet, levels, predictions, state
-from lowmark.queries.common import RUN_DATE
+from lowmark.queries.common import RUN_DATE, STATE, store_with
 from lowmark.sources.tables import Tables
 from lowmark.streaming.service import ServiceOptions, stream_dispatch_service
 from tests.support import awkward
@@ -148,3 +149,8 @@ def test_unserved_lows_are_found_without_sorting_the_history(spark, tables, as_l
 def test_levels_are_stored_without_sorting_the_history(tables, as_large):
     inputs = tables.read("product_level"), tables.snapshots(), tables.catalog, RUN_DATE
     assert is_thinned(as_large(lambda: upsert_product_level(*inputs)))
+
+
+def test_the_exported_view_does_not_sort_an_adopted_history(tables, as_large):
+    version = store_with(tables, "consumable_levels", *STATE).current()
+    assert is_thinned(as_large(lambda: register_views(version, RUN_DATE)[REPORT_VIEW]))
