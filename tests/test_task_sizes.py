@@ -154,3 +154,8 @@ def test_levels_are_stored_without_sorting_the_history(tables, as_large):
 def test_the_exported_view_does_not_sort_an_adopted_history(tables, as_large):
     version = store_with(tables, "consumable_levels", *STATE).current()
     assert is_thinned(as_large(lambda: register_views(version, RUN_DATE)[REPORT_VIEW]))
+
+
+def test_episodes_are_found_in_more_tasks_as_history_grows(spark, tables, as_large):
+    episodes = as_large(lambda: levels.low_episodes(spark, tables.folder))
+    assert episodes.rdd.getNumPartitions() == TASKS
