@@ -159,3 +159,7 @@ def test_the_exported_view_does_not_sort_an_adopted_history(tables, as_large):
 def test_episodes_are_found_in_more_tasks_as_history_grows(spark, tables, as_large):
     episodes = as_large(lambda: levels.low_episodes(spark, tables.folder))
     assert episodes.rdd.getNumPartitions() == TASKS
+
+
+def test_current_levels_are_attached_without_sorting_the_history(spark, tables, as_large):
+    assert is_thinned(as_large(lambda: state.attach_current_level(spark, tables.folder)))
