@@ -11,10 +11,12 @@ from lowmark.catalog import Catalog
 from lowmark.functions.levels import sanitized
 from lowmark.operators.deliveries import lookup_goods_name
 from lowmark.operators.snapshots import (
+    drop_outdated,
     explode_supplies,
     latest_readings,
     latest_snapshots,
     of_devices,
+    reading_bits,
     recency,
     reported_supplies,
     visible_on,
@@ -62,7 +64,9 @@ def supplies_with_levels(
 
     All that is known of a supply meets in one aggregation, so each table is shuffled once.
     """
-    devices = of_devices(visible_on(snapshots, run_date)).groupBy("serial_number")
+    visible = of_devices(visible_on(snapshots, run_date))
+    tagged = visible.withColumn("_readings", reading_bits(catalog))
+    devices = drop_outdated(tagged, ["serial_number", "_readings"]).groupBy("serial_number")
     cells = devices.agg(
         F.max_by(catalog.array("{cell}"), recency()).alias("level"),
         catalog.array("count({cell}) > 0").alias("reported"),

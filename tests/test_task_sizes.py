@@ -12,7 +12,7 @@ from lowmark.operators.replay import devices_by_day, run_dates
 from lowmark.operators.sizing import TASK_BYTES_SETTING, task_count
 from lowmark.operators.skew import split_by_likely_match
 from lowmark.operators.snapshots import drop_outdated
-from lowmark.operators.status import upsert_product_level
+from lowmark.operators.status import supplies_with_levels, upsert_product_level
 from lowmark.plans.service_tables import REPORT_VIEW, register_views
 from lowmark.queries import alerts, deliveries, fleet, levels, predictions, state
 from lowmark.queries.common import RUN_DATE, STATE, store_with
@@ -163,3 +163,8 @@ def test_episodes_are_found_in_more_tasks_as_history_grows(spark, tables, as_lar
 
 def test_current_levels_are_attached_without_sorting_the_history(spark, tables, as_large):
     assert is_thinned(as_large(lambda: state.attach_current_level(spark, tables.folder)))
+
+
+def test_supplies_get_their_levels_without_sorting_the_history(tables, as_large):
+    inputs = *map(tables.read, STATE), tables.snapshots(), tables.deliveries()
+    assert is_thinned(as_large(lambda: supplies_with_levels(*inputs, tables.catalog, RUN_DATE)))
