@@ -168,3 +168,8 @@ def test_current_levels_are_attached_without_sorting_the_history(spark, tables,
 def test_supplies_get_their_levels_without_sorting_the_history(tables, as_large):
     inputs = *map(tables.read, STATE), tables.snapshots(), tables.deliveries()
     assert is_thinned(as_large(lambda: supplies_with_levels(*inputs, tables.catalog, RUN_DATE)))
+
+
+def test_refills_are_found_in_more_tasks_as_history_grows(spark, tables, as_large):
+    refills = as_large(lambda: levels.refill_events(spark, tables.folder))
+    assert refills.rdd.getNumPartitions() == TASKS
