@@ -173,3 +173,7 @@ def test_supplies_get_their_levels_without_sorting_the_history(tables, as_large)
 def test_refills_are_found_in_more_tasks_as_history_grows(spark, tables, as_large):
     refills = as_large(lambda: levels.refill_events(spark, tables.folder))
     assert refills.rdd.getNumPartitions() == TASKS
+
+
+def test_untracked_lows_are_counted_without_sorting_the_history(spark, tables, as_large):
+    assert is_thinned(as_large(lambda: fleet.untracked_supply_lows(spark, tables.folder)))
