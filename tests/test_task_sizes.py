@@ -177,3 +177,7 @@ def test_refills_are_found_in_more_tasks_as_history_grows(spark, tables, as_larg
 
 def test_untracked_lows_are_counted_without_sorting_the_history(spark, tables, as_large):
     assert is_thinned(as_large(lambda: fleet.untracked_supply_lows(spark, tables.folder)))
+
+
+def test_the_current_status_is_shown_without_sorting_the_history(spark, tables, as_large):
+    assert is_thinned(as_large(lambda: state.current_supply_status(spark, tables.folder)))
