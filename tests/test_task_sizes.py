@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from lowmark.catalog import Catalog
+from lowmark.operators.admission import keys_in_history
 from lowmark.operators.daily_levels import daily_snapshots
 from lowmark.operators.replay import devices_by_day, run_dates
 from lowmark.operators.sizing import TASK_BYTES_SETTING, task_count
 from lowmark.operators.skew import split_by_likely_match
-from lowmark.operators.snapshots import drop_outdated
+from lowmark.operators.snapshots import drop_outdated, live_snapshots, parse_report_date
 from lowmark.operators.status import supplies_with_levels, upsert_product_level
 from lowmark.plans.service_tables import REPORT_VIEW, register_views
 from lowmark.queries import alerts, deliveries, fleet, levels, predictions, state
@@ -19,7 +20,7 @@ from lowmark.queries.common import RUN_DATE, STATE, store_with
 from lowmark.sources.tables import Tables
 from lowmark.streaming.service import ServiceOptions, stream_dispatch_service
 from tests.support import awkward
-from tests.support.frames import assert_same_rows, records, tuples
+from tests.support.frames import assert_same_rows, frame, records, tuples
 from tests.support.streams import Topic
 from tests.support.workbooks import make_inbox
 from tests.test_skew import plan
@@ -146,6 +147,22 @@ def test_unserved_lows_are_found_without_sorting_the_history(spark, tables, as_l
     assert is_thinned(as_large(lambda: deliveries.low_without_delivery(spark, tables.folder)))
 
 
+def test_live_snapshots_are_found_without_sorting_the_history(tables, as_large):
+    midway = date(2024, 3, 15)
+    live = as_large(lambda: live_snapshots(tables.snapshots(), tables.catalog, midway, ["site"]))
+    assert is_thinned(live)
+
+
+def test_the_key_check_unites_overlapping_times(spark, tables, as_large):
+    key = {"report_time": "string", "serial_number": "string"}
+    known = tuples(tables.snapshots().select(*key).dropna().distinct())[::5]
+    incoming = parse_report_date(frame(spark, key, [*known, ("", "new"), ("\U0010ffff", "new")]))
+    found = as_large(lambda: keys_in_history(incoming, tables.snapshots()))
+    assert tuples(found) == known
+    pushed = [line for line in plan(found).splitlines() if line.startswith("PushedFilters")]
+    assert pushed and not any("Or(" in line for line in pushed)
+
+
 def test_levels_are_stored_without_sorting_the_history(tables, as_large):
     inputs = tables.read("product_level"), tables.snapshots(), tables.catalog, RUN_DATE
     assert is_thinned(as_large(lambda: upsert_product_level(*inputs)))
