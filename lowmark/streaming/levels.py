@@ -10,9 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 from lowmark.catalog import Catalog
 from lowmark.functions.dates import week_start
 from lowmark.functions.levels import is_low, raises_alert
-from lowmark.operators.admission import keys_in_history, repeated_keys, split_repeats
+from lowmark.operators.admission import (
+    keys_in_history,
+    likely_repeats,
+    repeated_keys,
+    split_repeats,
+)
 from lowmark.operators.daily_levels import so_far
-from lowmark.operators.skew import upsert
+from lowmark.operators.skew import in_even_ranges, split_by_likely_match, upsert
 from lowmark.operators.snapshots import (
     dated,
     explode_supplies,
@@ -131,7 +136,8 @@ def stream_snapshot_dedup(
     """Append the first snapshot of each key to the level history, and set later ones aside.
 
     The history itself is the memory of the keys seen. A key determines its report date, so a batch
-    reads only the partitions of the dates it contains.
+    reads only the partitions of the dates it contains. Only the snapshots whose key may be
+    contested are joined; the others go straight to the history.
     """
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
@@ -144,15 +150,23 @@ def stream_snapshot_dedup(
         )
         with scratch_folder(store.spark) as scratch:
             # Spark cannot prune the columns of a batch, so its keys are set apart once.
-            keys = rows.select("report_date", "ingest_order", *SNAPSHOT_KEY)
+            keys = parse_report_date(rows.select("ingest_order", *SNAPSHOT_KEY))
             keys = materialize(keys, "keys", scratch)
             seen = keys_in_history(keys, all_snapshots(transaction))
             taken = seen.withColumn("first_copy", F.lit(None))
-            contested = upsert(repeated_keys(keys), taken, SNAPSHOT_KEY)
-            accepted, rejected = split_repeats(rows, materialize(contested, "contested", scratch))
-            transaction.write(Append(LEVEL_HISTORY, accepted), Append(REPEATED_SNAPSHOTS, rejected))
-
-    return start_job("snapshot_dedup", parse_report_date(snapshots), store, apply_batch, every)
+            contested = upsert(repeated_keys(likely_repeats(keys)), taken, SNAPSHOT_KEY)
+            contested = materialize(contested, "contested", scratch)
+            doubtful, clear = split_by_likely_match(rows, contested.select(*SNAPSHOT_KEY))
+            kept, rejected = split_repeats(materialize(doubtful, "doubtful", scratch), contested)
+            accepted = parse_report_date(clear.unionByName(kept))
+            days = keys.groupBy("report_date").count()
+            by_date = in_even_ranges(accepted, days, "report_date", "snapshot_id", *SNAPSHOT_KEY)
+            transaction.write(
+                Append(LEVEL_HISTORY, by_date, ranged=True),
+                Append(REPEATED_SNAPSHOTS, parse_report_date(rejected)),
+            )
+
+    return start_job("snapshot_dedup", snapshots, store, apply_batch, every)
 
 
 def stream_weekly_low_counts(
