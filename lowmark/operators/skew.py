Scan the level history less often in daily_run_restart

Symptom: daily_run_restart scanned an adopted level history nine times and wrote the live snapshots four times.
Evidence: Each key check scanned it twice, and each load thinned it in two more scans, work that a stopped run lost and a finished run rewrote; together 31.4M of 43.0M rows read on the large input.
Fix: Thin the history once, after the load, and not again while nothing is new; the key check makes its extra scan only when the incoming keys would crowd its Bloom filter.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1934 -> 1976 s, shuffle 3.69 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 3.58 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 286 -> 211 MB; at 6 GB of input CPU 10899 -> 7687 s, shuffle 27.03 -> 18.86 GB, spill 0.00 -> 0.00 GB, read 30.59 -> 23.19 GB, longest task 32 -> 20 s, peak JVM execution memory of a task 543 -> 436 MB; with hot keys, at 1 GB of input CPU 2360 -> 1916 s, shuffle 3.68 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 5.08 -> 3.58 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 286 -> 211 MB.

@@ -62,6 +62,11 @@ def split_by_likely_match(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame,
     return rows.join(words, is_set, "left_semi"), rows.join(words, is_set, "left_anti")
 
 
+def crowds_filter(keys: int) -> bool:
+    """Whether so many keys outnumber the words in the filter of ``split_by_likely_match``."""
+    return keys > BROADCAST_ROWS
+
+
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace the stored rows whose key is among the changes, and insert the other changes."""
     untouched = lookup(stored, changes.select(*keys), keys, "left_anti", match_nulls=True)

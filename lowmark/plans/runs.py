@@ -10,7 +10,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from enum import Enum
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -24,17 +23,12 @@ from lowmark.plans.publishing import publish_if_pending, publish_list, set_list_
 from lowmark.plans.service_tables import (
     DELIVER_STATUS,
     DISPATCH_LIST,
-    LEVEL_HISTORY,
     PRODUCT_LEVEL,
     delivery_history,
-    level_history,
-    live_snapshots_change,
     refresh_live_snapshots,
-    segments_since_live,
     set_threshold,
 )
 from lowmark.schemas import FILE_KEY
-from lowmark.sources.concurrency import side_by_side
 from lowmark.sources.inbox import Inbox
 from lowmark.sources.store import Replace, Store, Transaction, Version
 
@@ -125,14 +119,8 @@ def supplies_to_judge(
 
 
 def _load(transaction: Transaction, inbox: Inbox, run_date: date, options: RunOptions) -> DataFrame:
-    """Import the inbox. If the whole history has to be read, that is done in the meantime."""
-    steps = [partial(import_inbox, transaction, inbox, run_date, options.strict)]
-    is_stale = segments_since_live(transaction, options.catalog, run_date) is None
-    if is_stale and transaction.segments(LEVEL_HISTORY):
-        history = level_history(transaction)
-        thinned = live_snapshots_change(transaction, history, options.catalog, run_date, Replace)
-        steps.append(partial(transaction.write, thinned))
-    return side_by_side(transaction.spark, steps)[0]
+    """Import the inbox. The history is thinned afterwards, in one go with the new rows."""
+    return import_inbox(transaction, inbox, run_date, options.strict)
 
 
 def _save_state(

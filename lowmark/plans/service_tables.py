@@ -174,10 +174,13 @@ def segments_since_live(version: Version, catalog: Catalog, run_date: date) -> l
 
 
 def refresh_live_snapshots(transaction: Transaction, catalog: Catalog, run_date: date) -> DataFrame:
-    """Fold newly loaded rows into the saved live snapshots, and return those."""
-    candidates = snapshots_for_run(transaction, catalog, run_date)
-    transaction.write(live_snapshots_change(transaction, candidates, catalog, run_date, Replace))
-    return transaction.read(_live_table(catalog))
+    """Fold any newly loaded rows and patches into the saved live snapshots, and return those."""
+    live = _live_table(catalog)
+    is_current = segments_since_live(transaction, catalog, run_date) == []
+    if not is_current or transaction.patches(live):
+        rows = snapshots_for_run(transaction, catalog, run_date)
+        transaction.write(live_snapshots_change(transaction, rows, catalog, run_date, Replace))
+    return transaction.read(live)
 
 
 def live_snapshots_change(

@@ -26,7 +26,7 @@ from lowmark.plans.service_tables import (
 from lowmark.sources.dispatch_csv import read_report_csv
 from lowmark.sources.store import Append, ConcurrentCommit
 from lowmark.sources.tables import Tables
-from tests.support.frames import assert_same_rows, read_table, records, tuples
+from tests.support.frames import assert_same_rows, read_table, records, tuples, write_table
 from tests.support.workbooks import delivery_list, drop, level_report, make_inbox
 
 MONDAY, TUESDAY = date(2024, 3, 25), date(2024, 3, 26)
@@ -119,6 +119,28 @@ def test_only_committed_lists_are_exported_and_none_is_lost(spark, store, tmp_pa
     assert len(list(exports.iterdir())) == 2
 
 
+def test_a_restarted_and_repeated_run_thins_the_history_once(spark, store, tmp_path):
+    # Made-up snapshots: a repeated key, an undated row and one that names no device.
+    old = [("03/01/2024", "A", 50), ("03/01/2024", "A", 20), (None, "B", 5), ("0", None, 1)]
+    columns = ("snapshot_id", "report_time", "serial_number", "black_level")
+    rows = [dict(zip(columns, (number, *row))) for number, row in enumerate(old)]
+    write_table(tmp_path, "consumable_levels", rows * 2)
+    maintenance.adopt_tables(store, Tables(spark, str(tmp_path)), ["consumable_levels"], 30)
+    inbox, exports = make_inbox(tmp_path), str(tmp_path / "exports")
+    drop(inbox.levels, "monday.xlsx", level_report("03/25/2024", {"C": 10}))
+
+    def times_thinned() -> int:
+        return len(list(tmp_path.glob("store/live_snapshots/segment=*")))
+
+    with pytest.raises(Stopped):
+        runs.daily_run(store, inbox, exports, 30, MONDAY, stopping_at(runs.Step.FILES_LOADED))
+    assert times_thinned() == 0
+    for _ in range(2):
+        result = runs.daily_run(store, inbox, exports, 30, MONDAY)
+        assert listed(result.report) == [("A", None, 20), ("B", None, 5), ("C", None, 10)]
+        assert times_thinned() == 1
+
+
 def test_a_threshold_of_zero_stays_in_force_until_a_reset(store):
     with store.transaction() as transaction:
         set_threshold(transaction, 0)

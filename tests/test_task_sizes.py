@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lowmark.catalog import Catalog
+from lowmark.operators import skew
 from lowmark.operators.admission import keys_in_history
 from lowmark.operators.daily_levels import daily_snapshots
 from lowmark.operators.replay import devices_by_day, run_dates
@@ -163,6 +164,22 @@ def test_the_key_check_unites_overlapping_times(spark, tables, as_large):
     assert pushed and not any("Or(" in line for line in pushed)
 
 
+@pytest.mark.parametrize(("filter_words", "is_read_once"), [(1_000_000, True), (1, False)])
+def test_the_key_check_reads_the_history_once_unless_its_filter_is_crowded(
+    spark, tables, as_large, monkeypatch, filter_words, is_read_once
+):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", filter_words)
+    key = {"report_time": "string", "serial_number": "string"}
+    known = tuples(tables.snapshots().select(*key).dropna().distinct())[::5]
+    time, serial = known[0]
+    odd = [(time, None), (None, serial), (None, None), (time, "new"), ("never", serial)]
+    incoming = parse_report_date(frame(spark, key, [*known, *known, *odd]))
+    found = as_large(lambda: keys_in_history(incoming, tables.snapshots()))
+    assert tuples(found) == known
+    scans = plan(keys_in_history(incoming, tables.snapshots())).count("consumable_levels.parquet")
+    assert (scans == 1) == is_read_once
+
+
 def test_levels_are_stored_without_sorting_the_history(tables, as_large):
     inputs = tables.read("product_level"), tables.snapshots(), tables.catalog, RUN_DATE
     assert is_thinned(as_large(lambda: upsert_product_level(*inputs)))
