@@ -150,16 +150,17 @@ def stream_snapshot_dedup(
         )
         with scratch_folder(store.spark) as scratch:
             # Spark cannot prune the columns of a batch, so its keys are set apart once.
-            keys = parse_report_date(rows.select("ingest_order", *SNAPSHOT_KEY))
-            keys = materialize(keys, "keys", scratch)
-            seen = keys_in_history(keys, all_snapshots(transaction))
+            keys = materialize(rows.select("ingest_order", *SNAPSHOT_KEY), "keys", scratch)
+            times = parse_report_date(keys.groupBy("report_time").count())
+            times = materialize(times, "times", scratch)
+            seen = keys_in_history(keys, all_snapshots(transaction), times, scratch)
             taken = seen.withColumn("first_copy", F.lit(None))
             contested = upsert(repeated_keys(likely_repeats(keys)), taken, SNAPSHOT_KEY)
             contested = materialize(contested, "contested", scratch)
             doubtful, clear = split_by_likely_match(rows, contested.select(*SNAPSHOT_KEY))
             kept, rejected = split_repeats(materialize(doubtful, "doubtful", scratch), contested)
             accepted = parse_report_date(clear.unionByName(kept))
-            days = keys.groupBy("report_date").count()
+            days = times.groupBy("report_date").agg(F.sum("count").alias("count"))
             by_date = in_even_ranges(accepted, days, "report_date", "snapshot_id", *SNAPSHOT_KEY)
             transaction.write(
                 Append(LEVEL_HISTORY, by_date, ranged=True),

@@ -10,6 +10,7 @@ from lowmark.operators.sizing import TASK_BYTES_SETTING
 from lowmark.plans.service_tables import LEVEL_HISTORY, REPEATED_SNAPSHOTS
 from lowmark.streaming.levels import stream_snapshot_dedup
 from tests.support.frames import tuples
+from tests.support.metrics import rows_moved
 from tests.support.streams import Topic
 
 
@@ -37,6 +38,18 @@ def test_a_batch_is_not_read_again_for_a_sample(snapshots, store):
     assert tuples(store.read(LEVEL_HISTORY), "snapshot_id") == [(n,) for n in range(90)]
 
 
+def test_the_dates_of_a_batch_are_counted_once(spark, snapshots, store):
+    rows = [snapshot(n, 1, "03/01/2024", str(n)) for n in range(2000)]
+    odd = [(None, "0"), ("03/02/2024", None), (None, None), ("", ""), ("03/01/2024", "0")]
+    snapshots.send(*rows, *[snapshot(2000 + n, 1, *key) for n, key in enumerate(odd * 2)])
+    with rows_moved(spark) as moved:
+        stream_snapshot_dedup(snapshots.stream, store).awaitTermination()
+    # Three scans of the batch, three of its keys, and the small tables.
+    assert moved["read"] < 8 * len(rows)
+    assert tuples(store.read(REPEATED_SNAPSHOTS), "snapshot_id") == [(2004,), (2008,), (2009,)]
+    assert store.read(LEVEL_HISTORY).count() == 2007
+
+
 def test_first_copies_are_kept_even_if_the_filters_are_full(snapshots, store, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_ROWS", 1)
     first = [snapshot(n, 2, "03/01/2024", str(n % 100)) for n in range(200)]
